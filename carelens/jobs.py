@@ -11,7 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.plans import coverage, demographics, readmission, revenue, utilization
+from carelens.plans import (
+    coverage,
+    demographics,
+    procedures_report,
+    readmission,
+    revenue,
+    utilization,
+)
 from carelens.operators import readmission as readmission_ops
 from carelens.sources.tables import HospitalTables
 
@@ -159,3 +166,85 @@ def patients_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounters_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return demographics.encounters_with_demographics(t.encounters, t.patients)
+
+
+# Visits over time
+def encounter_stay_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.encounter_stay_hours(_t(spark, data_dir).encounters)
+
+
+def length_of_stay_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.length_of_stay_by_class(_t(spark, data_dir).encounters)
+
+
+def monthly_encounter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.monthly_encounter_volume(_t(spark, data_dir).encounters)
+
+
+def hourly_arrivals_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.hourly_arrivals_by_weekday(_t(spark, data_dir).encounters)
+
+
+def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.daily_inpatient_census(_t(spark, data_dir).encounters)
+
+
+def patient_encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.patient_encounter_summary(_t(spark, data_dir).encounters)
+
+
+def visit_sequence_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.visit_sequence_and_gaps(_t(spark, data_dir).encounters)
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.care_episodes(_t(spark, data_dir).encounters)
+
+
+def approx_patients_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.approx_patients_per_year(_t(spark, data_dir).encounters)
+
+
+def approx_stay_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.approx_stay_hours_quantiles(_t(spark, data_dir).encounters)
+
+
+# Revenue over time
+def yoy_revenue_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.yoy_revenue_by_class(_t(spark, data_dir).encounters)
+
+
+def top_patients_by_out_of_pocket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.top_patients_by_out_of_pocket(_t(spark, data_dir).encounters)
+
+
+def approx_cost_quantiles_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.approx_cost_quantiles_by_description(_t(spark, data_dir).encounters)
+
+
+def payer_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return coverage.payer_mix_by_year(t.encounters, t.payers)
+
+
+# Procedures
+def procedure_cost_by_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return procedures_report.procedure_cost_by_encounter(t.encounters, t.procedures)
+
+
+def procedure_volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return procedures_report.procedure_volume_by_year(_t(spark, data_dir).procedures)
+
+
+def procedure_cost_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    return procedures_report.procedure_cost_by_description(_t(spark, data_dir).procedures)
+
+
+def procedure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return procedures_report.procedure_pairs(_t(spark, data_dir).procedures)
+
+
+def encounters_without_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return procedures_report.encounters_without_procedures(t.encounters, t.procedures)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens.functions.columns import start_year
 from carelens.functions.numeric import ratio
 from carelens.operators.measures import coverage_split
 from carelens.plans import sqltext as q
@@ -162,3 +163,33 @@ SELECT name, total_encounter, covered_encounter,
        coalesce({q.percent_count('covered_encounter', 'total_encounter')}, 0.0) AS percent
 FROM s ORDER BY 4 DESC, 1
 """
+
+
+def payer_mix_by_year(encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """Per year, each insurer name's share of the year's distinct encounters.
+
+    Encounters are counted per (year, payer id) before the names are joined;
+    NULL and unknown payers become the NULL name.  The year totals come from
+    the same small aggregate.
+    """
+    distinct = encounters.select("id", "start", "payer").dropDuplicates(["id"])
+    per_payer = distinct.groupBy(start_year("start").alias("year"), "payer").agg(
+        F.count(F.lit(1)).alias("n"))
+    named = per_payer.join(_payer_names(payers), "payer", "left")
+    by_name = named.groupBy("year", "name").agg(F.sum("n").alias("encounters"))
+    totals = per_payer.groupBy("year").agg(F.sum("n").alias("year_total"))
+    return by_name.join(totals, "year").select(
+        "year", "name", F.col("encounters").cast("bigint"),
+        ratio("encounters", "year_total", scale=100, num="int", den="int").alias("share_percent"),
+    ).orderBy("year", F.desc("encounters"), F.asc("name"))
+
+
+PAYER_MIX_BY_YEAR_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (id) id, year(start) AS year, payer FROM encounters),
+n AS (SELECT e.year, p.name, count(*) AS encounters FROM e LEFT JOIN payers p ON p.id = e.payer
+      GROUP BY 1, 2),
+t AS (SELECT year, count(*) AS total FROM e GROUP BY 1)
+SELECT n.year, n.name, CAST(n.encounters AS BIGINT) AS encounters,
+       {q.percent_count('n.encounters', 't.total')} AS share_percent
+FROM n JOIN t ON t.year = n.year
+"""

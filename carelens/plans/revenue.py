@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.numeric import mean, money
+from carelens.functions.columns import start_year
+from carelens.functions.numeric import mean, money, ratio
 from carelens.operators.measures import revenue_summary
 from carelens.plans import sqltext as q
 
@@ -100,3 +101,83 @@ SELECT description,
        {q.mean_money('sum(payer_coverage)', 'count(payer_coverage)')} AS avg_coverage
 FROM encounters GROUP BY 1 ORDER BY 2 DESC, 1
 """
+
+
+def yoy_revenue_by_class(encounters: DataFrame) -> DataFrame:
+    """Yearly billed cost per class with the change against the previous year.
+
+    The yearly totals are small (years x classes), so the previous year is
+    found with a self-join on (class, year - 1) of the aggregate rather than
+    a window over a single partition.
+    """
+    yearly = encounters.groupBy(start_year("start").alias("year"), "encounterclass").agg(
+        F.sum("total_claim_cost").alias("c"))
+    prev = yearly.select(
+        (F.col("year") + 1).alias("prev_year"), F.col("encounterclass").alias("prev_class"),
+        F.col("c").alias("p"))
+    joined = yearly.join(prev, (F.col("year") == F.col("prev_year"))
+                         & F.col("encounterclass").eqNullSafe(F.col("prev_class")), "left")
+    return joined.select(
+        "year", "encounterclass",
+        money("c").alias("cost"),
+        money("p").alias("prev_cost"),
+        ratio(F.col("c") - F.col("p"), "p", scale=100).alias("growth_percent"),
+    ).orderBy("encounterclass", "year")
+
+
+YOY_REVENUE_BY_CLASS_SQL = f"""
+WITH y AS (SELECT year(start) AS year, encounterclass, sum(total_claim_cost) AS c
+           FROM encounters GROUP BY 1, 2)
+SELECT a.year, a.encounterclass, CAST(a.c AS DOUBLE) AS cost, CAST(b.c AS DOUBLE) AS prev_cost,
+       {q.percent_money('a.c - b.c', 'b.c')} AS growth_percent
+FROM y a LEFT JOIN y b ON b.year = a.year - 1 AND b.encounterclass IS NOT DISTINCT FROM a.encounterclass
+"""
+
+
+def top_patients_by_out_of_pocket(encounters: DataFrame, k: int = 100) -> DataFrame:
+    """The k patients who paid the most themselves, ranked 1..k without gaps.
+
+    Per-patient totals are a partial aggregate; the global top k is taken
+    with a limit over a sort, which Spark runs as a per-partition top-k
+    followed by a merge of k rows per partition, never a full sort.
+    """
+    distinct = encounters.select("id", "patient", "total_claim_cost", "payer_coverage") \
+        .filter(F.col("patient").isNotNull()).dropDuplicates(["id"])
+    totals = distinct.groupBy("patient").agg(
+        F.sum(F.col("total_claim_cost") - F.coalesce(F.col("payer_coverage"), F.lit(0)))
+        .alias("oop"),
+        F.count(F.lit(1)).alias("encounters"),
+    )
+    top = totals.orderBy(F.desc("oop"), F.asc("patient")).limit(k)
+    ranked = top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("oop"), F.asc("patient"))))
+    return ranked.select(
+        F.col("rank").cast("bigint"), "patient", money("oop").alias("out_of_pocket"),
+        "encounters").orderBy("rank")
+
+
+TOP_PATIENTS_BY_OUT_OF_POCKET_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM encounters WHERE patient IS NOT NULL),
+t AS (SELECT patient, sum(total_claim_cost - coalesce(payer_coverage, 0)) AS oop,
+             count(*) AS encounters FROM e GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY oop DESC, patient) AS BIGINT) AS rank, patient,
+       CAST(oop AS DOUBLE) AS out_of_pocket, CAST(encounters AS BIGINT) AS encounters
+FROM t ORDER BY oop DESC, patient LIMIT 100
+"""
+
+
+def approx_cost_quantiles_by_description(encounters: DataFrame,
+                                         accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th percentile of billed cost per description.
+
+    The answers are amounts that occur in the group, within a rank error of
+    1/``accuracy`` of the group's rows.
+    """
+    q_ = F.percentile_approx("total_claim_cost", [0.5, 0.95], accuracy)
+    grouped = encounters.groupBy("description").agg(
+        F.count(F.lit(1)).alias("n"), q_.alias("q"))
+    return grouped.select(
+        "description", "n",
+        F.col("q")[0].cast("double").alias("median_cost"),
+        F.col("q")[1].cast("double").alias("p95_cost"),
+    )
