@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.plans import (
     coverage,
     demographics,
+    history,
     procedures_report,
     readmission,
     revenue,
     utilization,
 )
 from carelens.operators import readmission as readmission_ops
+from carelens.session import table_location
+from carelens.sources import loaders
 from carelens.sources.tables import HospitalTables
 
 
@@ -248,3 +251,52 @@ def procedure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounters_without_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return procedures_report.encounters_without_procedures(t.encounters, t.procedures)
+
+
+# Change feed
+def merge_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    location = table_location(spark, data_dir, "encounters_current")
+    return history.merge_into_store(spark, location, t.encounters, t.encounter_changes)
+
+
+def encounter_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    location = table_location(spark, data_dir, "encounter_versions")
+    return history.write_version_history(spark, location, t.encounters, t.encounter_changes)
+
+
+def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    rollup = history.RevenueRollup(spark, table_location(spark, data_dir, "revenue_rollup"))
+    if not rollup.initialised():
+        rollup.initialise(t.encounters)
+    rollup.apply(t.encounter_changes)
+    return rollup.table()
+
+
+# Loads
+def _load(spark: SparkSession, data_dir: str, name: str, clean, bad) -> DataFrame:
+    return loaders.load(spark, clean, bad, table_location(spark, data_dir, f"clean/{name}"),
+                        table_location(spark, data_dir, f"quarantine/{name}"))
+
+
+def load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, bad = loaders.clean_encounters(_t(spark, data_dir).encounters)
+    return _load(spark, data_dir, "encounters", clean, bad)
+
+
+def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, bad = loaders.clean_patients(_t(spark, data_dir).patients)
+    return _load(spark, data_dir, "patients", clean, bad)
+
+
+def load_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, bad = loaders.clean_payers(_t(spark, data_dir).payers)
+    return _load(spark, data_dir, "payers", clean, bad)
+
+
+def load_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    clean, bad = loaders.clean_procedures(t.procedures, t.encounters)
+    return _load(spark, data_dir, "procedures", clean, bad)

@@ -64,7 +64,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], bucket: str,
     """Add, for each row, aggregates over the earlier rows of its key.
 
     ``order`` must be a total order within a key (end it with a unique id)
-    and ``bucket`` a column that never decreases along it.  With
+    and ``bucket`` a non-NULL column that never decreases along it.  With
     ``include_current`` the row itself is part of its own aggregate.  With
     ``descending`` the scan runs from the latest row backwards, giving
     aggregates over the *later* rows.
