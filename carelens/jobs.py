@@ -15,7 +15,9 @@ from carelens.plans import (
     coverage,
     demographics,
     history,
+    operations,
     procedures_report,
+    quality,
     readmission,
     revenue,
     utilization,
@@ -300,3 +302,22 @@ def load_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     clean, bad = loaders.clean_procedures(t.procedures, t.encounters)
     return _load(spark, data_dir, "procedures", clean, bad)
+
+
+# Quality, audit and identity
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.data_quality_report(t.encounters, t.patients, t.payers, t.procedures)
+
+
+def stratified_encounter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.stratified_encounter_sample(_t(spark, data_dir).encounters)
+
+
+def cost_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return operations.cost_age_regression(t.encounters, t.patients)
+
+
+def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.patient_identity_clusters(spark, _t(spark, data_dir).patients)
