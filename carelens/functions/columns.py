@@ -102,3 +102,24 @@ def patient_name(first="first", last="last") -> Column:
 def compact_name(first="first", last="last") -> Column:
     """First and last name with the other characters deleted: 'Ann ONeil'."""
     return F.concat(_clean(first, ""), F.lit(" "), _clean(last, ""))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(wall_clock="start") -> Column:
+    """Zone-less wall-clock time as the instant with the same reading in UTC.
+
+    Event-time features of Structured Streaming (watermarks, windows) need
+    zoned timestamps; this conversion does not depend on the session zone,
+    so hourly windows fall on wall-clock hours.
+    """
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(wall_clock)))
+
+
+def as_wall_clock(instant) -> Column:
+    """Inverse of :func:`as_instant`: a zoned instant back to zone-less time."""
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    seconds = (F.unix_micros(_col(instant)) / F.lit(1_000_000)).cast("decimal(38,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

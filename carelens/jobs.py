@@ -24,6 +24,7 @@ from carelens.plans import (
 )
 from carelens.operators import readmission as readmission_ops
 from carelens.session import table_location
+from carelens.streaming import jobs as streams
 from carelens.sources import loaders
 from carelens.sources.tables import HospitalTables
 
@@ -321,3 +322,46 @@ def cost_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.patient_identity_clusters(spark, _t(spark, data_dir).patients)
+
+
+# Streams over the export folder (each run picks up files not yet processed)
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = table_location(spark, data_dir, f"streams/{name}")
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _encounter_files(data_dir: str) -> streams.StreamSource:
+    return streams.StreamSource(data_dir, "encounters.parquet")
+
+
+def stream_load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, data_dir, "load_encounters")
+    return streams.load_encounters_stream(spark, _encounter_files(data_dir), f"{out}/clean",
+                                          f"{out}/quarantine", ckpt)
+
+
+def stream_daily_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, data_dir, "daily_admissions")
+    return streams.daily_admissions_stream(spark, _encounter_files(data_dir), out, ckpt)
+
+
+def stream_revenue_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, data_dir, "revenue_by_class")
+    return streams.revenue_by_class_stream(spark, _encounter_files(data_dir), out, ckpt)
+
+
+def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, data_dir, "readmission_alerts")
+    return streams.readmission_alerts_stream(spark, _encounter_files(data_dir), out, ckpt)
+
+
+def stream_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, data_dir, "encounter_changes")
+    source = streams.StreamSource(data_dir, "encounter_changes.parquet")
+    return streams.encounter_changes_stream(spark, source, out, _t(spark, data_dir).encounters,
+                                            ckpt)
+
+
+def stream_emergency_arrivals_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, data_dir, "emergency_arrivals")
+    return streams.emergency_arrivals_windowed(spark, _encounter_files(data_dir), out, ckpt)

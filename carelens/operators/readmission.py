@@ -104,3 +104,40 @@ def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
         (F.col("next_start").isNotNull()
          & (F.col("next_start") <= days_after("stop", days))).alias("readmitted_30d"),
     )
+
+
+def readmission_alerts(encounters: DataFrame, days: int = READMISSION_DAYS,
+                       bucket_seconds: int = 86_400) -> DataFrame:
+    """Admissions that start within ``days`` after another admission's discharge.
+
+    For admission A the prior stay is the other admission B of the same
+    patient with the latest stop such that B.stop <= A.start (ties to the
+    greater id); A is an alert when A.start <= B.stop + ``days``.  A forward
+    timeline scan merges discharges and starts per patient, a discharge
+    sorting before a start at the same instant.  When the latest discharge
+    is A's own (a stay that ends no later than it starts), the discharge
+    before it is taken instead.
+    """
+    adm = (admissions(encounters).select("id", "patient", "start", "stop")
+           .dropDuplicates(["id"]))
+    stays = adm.filter(F.col("stop").isNotNull()).select(
+        "patient", F.col("stop").alias("t"), F.lit(0).alias("kind"), "id",
+        F.lit(None).cast("timestamp_ntz").alias("start"),
+        F.struct(F.col("stop").alias("s"), F.col("id").alias("i")).alias("done"))
+    arrivals = adm.select(
+        "patient", F.col("start").alias("t"), F.lit(1).alias("kind"), "id", "start",
+        F.lit(None).cast("struct<s:timestamp_ntz,i:string>").alias("done"))
+    events = stays.unionByName(arrivals).withColumn("bucket", time_bucket("t", bucket_seconds))
+    scanned = prefix_scan(events, ["patient"], ["t", "kind", "id"], "bucket",
+                          [ScanAgg("prior", "max", F.col("done"))])
+    starts = scanned.filter(F.col("kind") == 1).select("id", "patient", "start", "prior")
+    before_self = scanned.filter(F.col("kind") == 0).select(
+        F.col("id").alias("self_id"), F.col("prior").alias("before_self"))
+    is_self = F.col("prior.i") == F.col("id")
+    resolved = starts.join(before_self, (F.col("id") == F.col("self_id")) & is_self, "left") \
+        .select("id", "patient", "start",
+                F.when(is_self, F.col("before_self")).otherwise(F.col("prior")).alias("b"))
+    return resolved.filter(
+        F.col("b").isNotNull() & (F.col("start") <= days_after(F.col("b.s"), days))
+    ).select("id", "patient", "start", F.col("b.i").alias("prior_id"),
+             F.col("b.s").alias("prior_stop"))

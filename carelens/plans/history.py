@@ -197,3 +197,6 @@ class RevenueRollup:
             money("cost_sum").alias("cost"),
             F.when(F.col("coverage_rows") > 0, money("coverage_sum")).alias("coverage"),
         )
+
+
+STREAM_ENCOUNTER_CHANGES_SQL = MERGE_ENCOUNTER_CHANGES_SQL

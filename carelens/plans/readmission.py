@@ -197,3 +197,21 @@ SELECT name, CAST(index_stays AS BIGINT) AS index_stays, CAST(readmitted AS BIGI
        {q.percent_count('readmitted', 'index_stays')} AS readmission_rate
 FROM s ORDER BY 4 DESC, 1
 """
+
+
+STREAM_READMISSION_ALERTS_SQL = f"""
+WITH adm AS (SELECT DISTINCT ON (id) id, patient, start, stop FROM encounters
+             WHERE {q.is_admission()} AND patient IS NOT NULL),
+c AS (SELECT a.id, a.patient, a.start, b.id AS bid, b.stop AS bstop FROM adm a JOIN adm b
+      ON b.patient = a.patient AND b.id <> a.id AND b.stop IS NOT NULL
+      AND b.stop <= a.start AND a.start <= b.stop + INTERVAL 30 DAY)
+SELECT id, patient, start, arg_max(bid, (bstop, bid)) AS prior_id, max(bstop) AS prior_stop
+FROM c GROUP BY 1, 2, 3
+"""
+
+STREAM_DAILY_ADMISSIONS_SQL = f"""
+WITH adm AS (SELECT DISTINCT ON (id) id, patient, CAST(start AS DATE) AS day FROM encounters
+             WHERE {q.is_admission()})
+SELECT day, CAST(count(*) AS BIGINT) AS admissions, CAST(count(DISTINCT patient) AS BIGINT) AS patients
+FROM adm GROUP BY 1
+"""

@@ -181,3 +181,6 @@ def approx_cost_quantiles_by_description(encounters: DataFrame,
         F.col("q")[0].cast("double").alias("median_cost"),
         F.col("q")[1].cast("double").alias("p95_cost"),
     )
+
+
+STREAM_REVENUE_BY_CLASS_SQL = REVENUE_BY_ENCOUNTER_CLASS_SQL

@@ -101,3 +101,5 @@ LOAD_PROCEDURES_SQL = """
 SELECT DISTINCT * FROM procedures p
 WHERE EXISTS (SELECT 1 FROM encounters e WHERE e.id = p.encounter)
 """
+
+STREAM_LOAD_ENCOUNTERS_SQL = LOAD_ENCOUNTERS_SQL
