@@ -15,8 +15,10 @@ from carelens.plans import (
     coverage,
     demographics,
     history,
+    modeling,
     operations,
     procedures_report,
+    publishing,
     quality,
     readmission,
     revenue,
@@ -365,3 +367,28 @@ def stream_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_emergency_arrivals_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "emergency_arrivals")
     return streams.emergency_arrivals_windowed(spark, _encounter_files(data_dir), out, ckpt)
+
+
+# Publishing and models
+def encounter_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    mart = publishing.encounter_mart(t.encounters, t.patients, t.payers, t.procedures)
+    return publishing.write_encounter_mart(
+        spark, table_location(spark, data_dir, "encounter_mart"), mart)
+
+
+def publish_hospital_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return publishing.publish_hospital_report(
+        spark, table_location(spark, data_dir, "hospital_report"),
+        t.encounters, t.patients, t.payers, t.procedures)
+
+
+def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return modeling.readmission_risk_model(t.encounters, t.patients, t.payers)
+
+
+def patient_utilization_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return modeling.patient_utilization_segments(t.encounters, t.patients)

@@ -167,7 +167,7 @@ class EncounterStore:
         )
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(merged.schema).parquet(staging)
         touched = staged.groupBy("bucket").agg(F.max("_changed").alias("hit")) \
             .filter("hit").select("bucket")
         (staged.join(touched, "bucket", "left_semi").drop("_changed")

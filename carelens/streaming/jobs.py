@@ -15,6 +15,12 @@ from carelens.sources.loaders import encounter_problems
 from carelens.sources.schemas import ENCOUNTER_COLUMNS, SCHEMAS
 
 
+ALERTS_SCHEMA = ("id string, patient string, start timestamp_ntz, prior_id string, "
+                 "prior_stop timestamp_ntz, bucket int")
+HOURLY_SCHEMA = ("hour_start timestamp_ntz, hour_end timestamp_ntz, arrivals bigint, "
+                 "total_claim_cost decimal(28,2)")
+
+
 @dataclass(frozen=True)
 class StreamSource:
     """A folder of Parquet files arriving over time, filtered by a file-name glob."""
@@ -49,6 +55,12 @@ def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] |
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*(partition or []), "batch_id").parquet(path)
+    return out.schema
+
+
+def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table written by :func:`_batch_write` (possibly with no rows yet)."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_encounters_stream(spark: SparkSession, source: StreamSource, table_path: str,
@@ -73,7 +85,7 @@ def load_encounters_stream(spark: SparkSession, source: StreamSource, table_path
               available_now)
     if not available_now:
         return q1, q2
-    return spark.read.parquet(table_path)
+    return spark.read.schema(SCHEMAS["encounters"]).parquet(table_path)
 
 
 def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str,
@@ -93,12 +105,13 @@ def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = df.dropDuplicates(["id"]).withColumn("month", F.trunc("day", "month"))
         months = fresh.select("month").distinct()
+        schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if _exists(spark, facts_path):
-            seen = spark.read.parquet(facts_path).filter(F.col("batch_id") != batch_id) \
-                .join(months, "month", "left_semi")
+            seen = _read_batches(spark, facts_path, schema) \
+                .filter(F.col("batch_id") != batch_id).join(months, "month", "left_semi")
             fresh = fresh.join(seen.select("id"), "id", "left_anti")
         _batch_write(fresh, facts_path, batch_id, ["month"])
-        facts = spark.read.parquet(facts_path).join(months, "month", "left_semi")
+        facts = _read_batches(spark, facts_path, schema).join(months, "month", "left_semi")
         daily = facts.groupBy("month", "day").agg(
             F.countDistinct("id").alias("admissions"),
             F.countDistinct("patient").alias("patients"))
@@ -109,7 +122,8 @@ def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str
                  .option("checkpointLocation", checkpoint), available_now)
     if not available_now:
         return query
-    return spark.read.parquet(daily_path).select("day", "admissions", "patients")
+    return spark.read.schema("day date, admissions bigint, patients bigint, month date") \
+        .parquet(daily_path).select("day", "admissions", "patients")
 
 
 def revenue_by_class_stream(spark: SparkSession, source: StreamSource, path: str,
@@ -162,29 +176,33 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
         fresh = df.dropDuplicates(["id"]).withColumn(
             "bucket", F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int"))
         touched = fresh.select("bucket").distinct()
+        schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if _exists(spark, state_path):
-            seen = spark.read.parquet(state_path).filter(F.col("batch_id") != batch_id) \
-                .join(touched, "bucket", "left_semi")
+            seen = _read_batches(spark, state_path, schema) \
+                .filter(F.col("batch_id") != batch_id).join(touched, "bucket", "left_semi")
             fresh = fresh.join(seen.select("id"), "id", "left_anti")
         _batch_write(fresh, state_path, batch_id, ["bucket"])
-        known = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
+        known = _read_batches(spark, state_path, schema).join(touched, "bucket", "left_semi")
         alerts = readmission_alerts(known.select("id", "patient", "start", "stop", "description"))
         alerts = alerts.withColumn(
             "bucket", F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int"))
         alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(alerts_path)
-        current = spark.read.parquet(alerts_path).join(touched, "bucket", "left_semi")
+        current = spark.read.schema(alerts.schema).parquet(alerts_path) \
+            .join(touched, "bucket", "left_semi").drop("bucket")
+        log_schema = current.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if _exists(spark, log_path):
-            raised = spark.read.parquet(log_path).filter(F.col("batch_id") != batch_id)
+            raised = _read_batches(spark, log_path, log_schema) \
+                .filter(F.col("batch_id") != batch_id)
             current = current.join(raised.select("id"), "id", "left_anti")
-        _batch_write(current.drop("bucket"), log_path, batch_id)
+        _batch_write(current, log_path, batch_id)
 
     query = _run(stream.writeStream.foreachBatch(batch)
                  .option("checkpointLocation", checkpoint), available_now)
     if not available_now:
         return query
-    return spark.read.parquet(alerts_path).select("id", "patient", "start", "prior_id",
-                                                  "prior_stop")
+    return spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path).select(
+        "id", "patient", "start", "prior_id", "prior_stop")
 
 
 def encounter_changes_stream(spark: SparkSession, source: StreamSource, store_path: str,
@@ -233,4 +251,4 @@ def emergency_arrivals_windowed(spark: SparkSession, source: StreamSource, path:
                  .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
     if not available_now:
         return query
-    return spark.read.parquet(path)
+    return spark.read.schema(HOURLY_SCHEMA).parquet(path)
