@@ -104,6 +104,9 @@ def coverage_split(frame: DataFrame, by: list[str | Column], empty_as_null: bool
     if empty_as_null:
         zero_c = F.when(zero_c > 0, zero_c)
         covered_c = F.when(covered_c > 0, covered_c)
+    else:
+        zero_c = F.coalesce(zero_c, F.lit(0))
+        covered_c = F.coalesce(covered_c, F.lit(0))
     keys = [c for c in grouped.columns if not c.startswith("_")]
     return grouped.select(
         *keys,
