@@ -392,3 +392,7 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_utilization_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return modeling.patient_utilization_segments(t.encounters, t.patients)
+
+
+def readmission_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readmission.readmission_rate_by_class(_t(spark, data_dir).encounters)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from carelens.operators.timeline import ScanAgg, prefix_scan, time_bucket
 from carelens.sources.schemas import ENCOUNTER_COLUMNS, IMAGE_COLUMNS
 
-DEFAULT_BUCKETS = 64
 
 VERSION_COLUMNS = ["_changed_at", "_change_id", "_deleted"]
 
@@ -53,7 +52,7 @@ def apply_changes(encounters: DataFrame, changes: DataFrame) -> DataFrame:
     its row; a winning delete removes the id; a winning insert or update
     gives the change's image whether or not the id existed.
     """
-    base = encounters.select(*ENCOUNTER_COLUMNS).dropDuplicates(["id"])
+    base = encounters.select(*ENCOUNTER_COLUMNS).distinct()
     winners = latest_changes(changes)
     joined = base.alias("b").join(winners.alias("w"), "id", "full_outer")
     has_change = F.col("w.change_id").isNotNull()
@@ -75,12 +74,12 @@ def encounter_versions(encounters: DataFrame, changes: DataFrame,
     closed by a delete.  Two timeline scans per id give the next change and
     the running count of versions.
     """
-    base = encounters.select(*ENCOUNTER_COLUMNS).dropDuplicates(["id"]).select(
+    base = encounters.select(*ENCOUNTER_COLUMNS).distinct().select(
         "id", F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"), F.lit("export").alias("op"),
         *IMAGE_COLUMNS)
     feed = changes.select("id", "changed_at", "change_id", "op", *IMAGE_COLUMNS) \
-        .dropDuplicates(["change_id"])
+        .distinct()
     # The export row sorts before every change; give it the lowest bucket.
     events = base.unionByName(feed).withColumn(
         "bucket", F.coalesce(time_bucket("changed_at", bucket_seconds), F.lit(EXPORT_BUCKET)))
@@ -109,10 +108,26 @@ def id_bucket(buckets: int):
 class EncounterStore:
     """The current encounters kept in place at ``path``, bucketed by id."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self._buckets = buckets
+
+    @property
+    def buckets(self) -> int:
+        """Bucket count: fixed when the table is created and stored beside it.
+
+        New tables default to the session's shuffle partition count, so a
+        bucket holds about as much as one shuffle partition of the table.
+        """
+        if self._buckets is None:
+            meta = f"{self.path}/buckets"
+            fs, jvm = self._fs()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(meta)):
+                self._buckets = self.spark.read.parquet(meta).first()["buckets"]
+            else:
+                self._buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -128,14 +143,17 @@ class EncounterStore:
 
     def initialise(self, encounters: DataFrame) -> None:
         """Write the export as the starting table (identical copies collapse)."""
-        rows = encounters.select(*ENCOUNTER_COLUMNS).dropDuplicates(["id"]).select(
+        rows = encounters.select(*ENCOUNTER_COLUMNS).distinct().select(
             *ENCOUNTER_COLUMNS,
             F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
             F.lit(None).cast("bigint").alias("_change_id"),
             F.lit(False).alias("_deleted"),
             id_bucket(self.buckets).alias("bucket"),
         )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        self.spark.createDataFrame([(self.buckets,)], "buckets int") \
+            .write.mode("overwrite").parquet(f"{self.path}/buckets")
+        rows.repartition("bucket").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static") \
             .partitionBy("bucket").parquet(f"{self.path}/table")
 
     def current(self) -> DataFrame:
@@ -166,7 +184,8 @@ class EncounterStore:
             "bucket",
         )
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(staging)
         staged = self.spark.read.schema(merged.schema).parquet(staging)
         touched = staged.groupBy("bucket").agg(F.max("_changed").alias("hit")) \
             .filter("hit").select("bucket")

@@ -72,7 +72,7 @@ def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
     is taken instead.
     """
     adm = (admissions(encounters).select("id", "patient", "start", "stop")
-           .dropDuplicates(["id"]))
+           .distinct())
     starts = adm.select(
         "patient", F.col("start").alias("t"), F.lit(1).alias("kind"), F.col("id").alias("tie"),
         "id", F.lit(None).cast("timestamp_ntz").alias("stop"),
@@ -119,7 +119,7 @@ def readmission_alerts(encounters: DataFrame, days: int = READMISSION_DAYS,
     before it is taken instead.
     """
     adm = (admissions(encounters).select("id", "patient", "start", "stop")
-           .dropDuplicates(["id"]))
+           .distinct())
     stays = adm.filter(F.col("stop").isNotNull()).select(
         "patient", F.col("stop").alias("t"), F.lit(0).alias("kind"), "id",
         F.lit(None).cast("timestamp_ntz").alias("start"),

@@ -172,7 +172,7 @@ def payer_mix_by_year(encounters: DataFrame, payers: DataFrame) -> DataFrame:
     NULL and unknown payers become the NULL name.  The year totals come from
     the same small aggregate.
     """
-    distinct = encounters.select("id", "start", "payer").dropDuplicates(["id"])
+    distinct = encounters.select("id", "start", "payer").distinct()
     per_payer = distinct.groupBy(start_year("start").alias("year"), "payer").agg(
         F.count(F.lit(1)).alias("n"))
     named = per_payer.join(_payer_names(payers), "payer", "left")

@@ -187,7 +187,7 @@ def encounters_with_demographics(encounters: DataFrame, patients: DataFrame,
     """One row per distinct encounter of a known patient, with age, band, race, gender."""
     distinct = encounters.select(
         "id", "patient", "start", "description", "total_claim_cost", "payer_coverage"
-    ).dropDuplicates(["id"])
+    ).distinct()
     return with_demographics(distinct, patients, as_of).select(
         "id", "patient", "start", "description", "total_claim_cost", "payer_coverage",
         "age", "age_group", "race", "gender")

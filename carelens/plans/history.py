@@ -143,7 +143,7 @@ class RevenueRollup:
 
     def apply(self, changes: DataFrame) -> None:
         """Apply one batch; change ids seen before are skipped."""
-        fresh = changes.dropDuplicates(["change_id"])
+        fresh = changes.distinct()
         done = self.applied()
         if done is not None:
             fresh = fresh.join(done, "change_id", "left_anti")

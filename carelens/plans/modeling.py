@@ -31,7 +31,7 @@ def admission_features(encounters: DataFrame, patients: DataFrame, payers: DataF
     """Per index admission: label (readmitted within 30 days) and raw features."""
     stays = readmissions_each_stay(encounters)
     facts = encounters.select("id", "encounterclass", "payer", "total_claim_cost") \
-        .dropDuplicates(["id"])
+        .distinct()
     ages = patients.select(F.col("id").alias("patient"),
                            patient_age("birthdate", "deathdate", as_of).alias("age"))
     names = payers.select(F.col("id").alias("payer"), F.col("name").alias("payer_name"))
@@ -73,7 +73,7 @@ def readmission_risk_model(encounters: DataFrame, patients: DataFrame, payers: D
 def utilization_features(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Per registered patient: visits, admissions, stay hours and out-of-pocket."""
     visits = encounters.select("id", "patient", "start", "stop", "description",
-                               "total_claim_cost", "payer_coverage").dropDuplicates(["id"]) \
+                               "total_claim_cost", "payer_coverage").distinct() \
         .filter(F.col("patient").isNotNull())
     per_patient = visits.groupBy("patient").agg(
         F.count(F.lit(1)).alias("visits"),

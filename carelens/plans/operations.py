@@ -23,7 +23,7 @@ def stratified_encounter_sample(encounters: DataFrame, fraction: float = 0.01,
     function of the id, every subset of the quota's size is equally likely.
     """
     distinct = encounters.select("id", "encounterclass", "start", "total_claim_cost") \
-        .dropDuplicates(["id"])
+        .distinct()
     keyed = distinct.withColumn("_k", F.xxhash64(F.col("id"), F.lit(seed))).withColumn(
         "_slice", F.floor((F.col("_k").cast("double") + 2.0 ** 63) / 2.0 ** 64 * slices)
         .cast("int"))

@@ -28,7 +28,7 @@ def procedure_cost_by_encounter(encounters: DataFrame, procedures: DataFrame) ->
         F.sum("base_cost").alias("base_cost"),
     )
     claims = encounters.select(F.col("id").alias("encounter"), "total_claim_cost") \
-        .dropDuplicates(["encounter"])
+        .distinct()
     return per_encounter.join(claims, "encounter").select(
         F.col("encounter").alias("id"), "procedure_rows", "distinct_codes", "base_cost",
         "total_claim_cost")
@@ -128,7 +128,7 @@ GROUP BY 1, 2
 
 def encounters_without_procedures(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
     """Distinct encounters that no procedure row refers to (an anti-join)."""
-    distinct = encounters.select("id", "encounterclass", "start").dropDuplicates(["id"])
+    distinct = encounters.select("id", "encounterclass", "start").distinct()
     used = procedures.select(F.col("encounter").alias("id"))
     return distinct.join(used, "id", "left_anti")
 

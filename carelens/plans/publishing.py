@@ -21,7 +21,7 @@ def encounter_mart(encounters: DataFrame, patients: DataFrame, payers: DataFrame
     """
     distinct = encounters.select(
         "id", "start", "stop", "patient", "payer", "encounterclass", "description",
-        "total_claim_cost", "payer_coverage").dropDuplicates(["id"])
+        "total_claim_cost", "payer_coverage").distinct()
     people = patient_attributes(patients, as_of).select("patient", "age_group", "race", "gender")
     insurers = payers.select(F.col("id").alias("payer"), F.col("name").alias("payer_name"))
     work = procedures.distinct().groupBy(F.col("encounter").alias("id")).agg(

@@ -28,9 +28,9 @@ def data_quality_report(encounters: DataFrame, patients: DataFrame, payers: Data
     de-duplicated key sets, so no encounter row is multiplied.
     """
     people = patients.select(F.col("id").alias("patient"), "deathdate",
-                             F.lit(True).alias("_known_patient")).dropDuplicates(["patient"])
+                             F.lit(True).alias("_known_patient")).distinct()
     insurers = payers.select(F.col("id").alias("payer"),
-                             F.lit(True).alias("_known_payer")).dropDuplicates(["payer"])
+                             F.lit(True).alias("_known_payer")).distinct()
     judged = encounters.select("patient", "payer", "start", "stop", "description",
                                "total_claim_cost", "payer_coverage") \
         .join(people, "patient", "left").join(insurers, "payer", "left")

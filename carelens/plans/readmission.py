@@ -171,7 +171,7 @@ def readmission_rate_by_payer(encounters: DataFrame, payers: DataFrame,
     Stays whose payer is NULL or unknown form the group with name NULL.
     """
     stays = readmissions_each_stay(encounters, days)
-    stay_payer = encounters.select("id", "payer").dropDuplicates(["id"])
+    stay_payer = encounters.select("id", "payer").distinct()
     names = payers.select(F.col("id").alias("payer"), "name")
     named = (stays.join(stay_payer, "id", "left")
              .join(names, "payer", "left"))
@@ -215,3 +215,35 @@ WITH adm AS (SELECT DISTINCT ON (id) id, patient, CAST(start AS DATE) AS day FRO
 SELECT day, CAST(count(*) AS BIGINT) AS admissions, CAST(count(DISTINCT patient) AS BIGINT) AS patients
 FROM adm GROUP BY 1
 """
+
+
+def readmission_rate_by_class(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Per encounter class of the index stay: index stays, readmitted, and the rate.
+
+    Built on the per-stay readmission flags; the class is the index
+    admission's own, as stored (NULL is a group).
+    """
+    stays = readmissions_each_stay(encounters, days)
+    stay_class = encounters.select("id", "encounterclass").distinct()
+    grouped = stays.join(stay_class, "id", "left").groupBy("encounterclass").agg(
+        F.count(F.lit(1)).alias("index_stays"),
+        F.count_if("readmitted_30d").alias("readmitted"),
+    )
+    return grouped.select(
+        "encounterclass", "index_stays", "readmitted",
+        ratio("readmitted", "index_stays", scale=100, num="int", den="int")
+        .alias("readmission_rate"),
+    ).orderBy(F.desc("readmission_rate"), F.asc("encounterclass"))
+
+
+READMISSION_RATE_BY_CLASS_SQL = f"""
+WITH {_EACH_STAY_CTE},
+ec AS (SELECT DISTINCT ON (id) id, encounterclass FROM encounters),
+s AS (SELECT ec.encounterclass, count(*) AS index_stays,
+             count(CASE WHEN es.readmitted_30d THEN 1 END) AS readmitted
+      FROM each_stay es LEFT JOIN ec ON ec.id = es.id GROUP BY 1)
+SELECT encounterclass, CAST(index_stays AS BIGINT) AS index_stays,
+       CAST(readmitted AS BIGINT) AS readmitted,
+       {q.percent_count('readmitted', 'index_stays')} AS readmission_rate
+FROM s ORDER BY 4 DESC, 1
+"""

@@ -142,7 +142,7 @@ def top_patients_by_out_of_pocket(encounters: DataFrame, k: int = 100) -> DataFr
     followed by a merge of k rows per partition, never a full sort.
     """
     distinct = encounters.select("id", "patient", "total_claim_cost", "payer_coverage") \
-        .filter(F.col("patient").isNotNull()).dropDuplicates(["id"])
+        .filter(F.col("patient").isNotNull()).distinct()
     totals = distinct.groupBy("patient").agg(
         F.sum(F.col("total_claim_cost") - F.coalesce(F.col("payer_coverage"), F.lit(0)))
         .alias("oop"),

@@ -93,9 +93,10 @@ FROM h
 
 
 def _distinct_encounters(encounters: DataFrame, *columns: str) -> DataFrame:
-    """One row per encounter id; identical copies collapse (partial aggregation)."""
+    """One row per encounter id: rows sharing an id are identical copies, so a
+    hash-based distinct over the projected columns collapses them."""
     cols = ["id", *[c for c in columns if c != "id"]]
-    return encounters.select(*cols).dropDuplicates(["id"])
+    return encounters.select(*cols).distinct()
 
 
 def encounter_stay_hours(encounters: DataFrame) -> DataFrame:

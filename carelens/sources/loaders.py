@@ -42,7 +42,7 @@ def clean_encounters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     raw = check_schema(raw, "encounters")
     clean, bad = _split(raw, encounter_problems())
-    return clean.dropDuplicates(["id"]), bad
+    return clean.distinct(), bad
 
 
 def clean_patients(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

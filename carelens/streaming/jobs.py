@@ -103,7 +103,7 @@ def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str
         .select("id", "patient", F.col("start").cast("date").alias("day"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.dropDuplicates(["id"]).withColumn("month", F.trunc("day", "month"))
+        fresh = df.distinct().withColumn("month", F.trunc("day", "month"))
         months = fresh.select("month").distinct()
         schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if _exists(spark, facts_path):
@@ -173,7 +173,7 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
     ).select("id", "patient", "start", "stop", "description")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.dropDuplicates(["id"]).withColumn(
+        fresh = df.distinct().withColumn(
             "bucket", F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int"))
         touched = fresh.select("bucket").distinct()
         schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema

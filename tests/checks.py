@@ -24,7 +24,7 @@ ORDERED = {
     "admissions_per_year", "readmission_rate_by_age_group", "avg_cost_by_description",
     "coverage_by_procedure", "coverage_rate_by_payer", "covered_encounters_by_payer",
     "cost_by_patient", "cost_by_age_group", "age_group_descriptions", "cost_by_race",
-    "cost_by_gender", "top_patients_by_out_of_pocket",
+    "cost_by_gender", "top_patients_by_out_of_pocket", "readmission_rate_by_class",
 }
 
 # Reports that keep stored state between runs; they are checked separately.
