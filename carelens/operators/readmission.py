@@ -44,19 +44,16 @@ def patient_readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) ->
     patient's admissions lack a stop.
     """
     adm = admissions(encounters).select("patient", "start", "stop")
-    first = adm.groupBy("patient").agg(
-        F.min("stop").alias("discharge_date"),
-        F.count(F.lit(1)).alias("admissions"),
-    )
+    first = adm.groupBy("patient").agg(F.min("stop").alias("discharge_date"))
     inside = F.col("start").between(F.col("discharge_date"),
                                     days_after("discharge_date", days))
-    counted = (
-        adm.join(first.select("patient", "discharge_date"), "patient")
-        .groupBy("patient")
-        .agg(F.count_if(inside).alias("readmissions"))
+    # discharge_date depends on patient alone, so grouping by both keeps one
+    # row per patient while carrying the date through the same aggregate.
+    return (
+        adm.join(first, "patient")
+        .groupBy("patient", "discharge_date")
+        .agg(F.count(F.lit(1)).alias("admissions"), F.count_if(inside).alias("readmissions"))
     )
-    return first.join(counted, "patient").select(
-        "patient", "discharge_date", "admissions", "readmissions")
 
 
 def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
