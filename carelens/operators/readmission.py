@@ -57,7 +57,8 @@ def patient_readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) ->
 
 
 def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
-                           bucket_seconds: int = 86_400) -> DataFrame:
+                           bucket_seconds: int = 86_400,
+                           carry: tuple[str, ...] = ()) -> DataFrame:
     """For each admission with a stop: the next other admission and the 30-day flag.
 
     Identical copies collapse to one admission per id.  The next admission
@@ -66,25 +67,30 @@ def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
     before a start at the same instant so that an admission starting exactly
     at the discharge counts.  When the earliest later start is the stay's
     own (a stay that ends no later than it starts), the admission after it
-    is taken instead.
+    is taken instead.  ``carry`` names further encounter columns to keep on
+    each index stay (for grouping the result) without joining back.
     """
-    adm = (admissions(encounters).select("id", "patient", "start", "stop")
+    extra = [c for c in carry if c not in ("id", "patient", "start", "stop")]
+    adm = (admissions(encounters).select("id", "patient", "start", "stop", *extra)
            .distinct())
+    types = dict(adm.dtypes)
     starts = adm.select(
         "patient", F.col("start").alias("t"), F.lit(1).alias("kind"), F.col("id").alias("tie"),
         "id", F.lit(None).cast("timestamp_ntz").alias("stop"),
         F.struct(F.col("start").alias("s"), F.col("id").alias("i")).alias("cand"),
+        *[F.lit(None).cast(types[c]).alias(c) for c in extra],
     )
     stops = adm.filter(F.col("stop").isNotNull()).select(
         "patient", F.col("stop").alias("t"), F.lit(0).alias("kind"), F.col("id").alias("tie"),
         "id", "stop", F.lit(None).cast("struct<s:timestamp_ntz,i:string>").alias("cand"),
+        *extra,
     )
     events = starts.unionByName(stops).withColumn("bucket", time_bucket("t", bucket_seconds))
     scanned = prefix_scan(
         events, keys=["patient"], order=["t", "kind", "tie"], bucket="bucket",
         aggs=[ScanAgg("later", "min", F.col("cand"))], descending=True,
     )
-    queries = scanned.filter(F.col("kind") == 0).select("id", "patient", "stop", "later")
+    queries = scanned.filter(F.col("kind") == 0).select("id", "patient", "stop", "later", *extra)
     after_self = scanned.filter(F.col("kind") == 1).select(
         F.col("id").alias("self_id"), F.col("later").alias("after_self"))
     needs_next = F.col("later.i") == F.col("id")
@@ -94,12 +100,14 @@ def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
             "id", "patient", "stop",
             F.when(needs_next, F.col("after_self.s")).otherwise(F.col("later.s"))
             .alias("next_start"),
+            *extra,
         )
     )
     return fixed.select(
         "id", "patient", "stop", "next_start",
         (F.col("next_start").isNotNull()
          & (F.col("next_start") <= days_after("stop", days))).alias("readmitted_30d"),
+        *extra,
     )
 
 

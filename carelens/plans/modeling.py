@@ -29,13 +29,12 @@ def _holdout(id_col: str = "id"):
 def admission_features(encounters: DataFrame, patients: DataFrame, payers: DataFrame,
                        as_of=None) -> DataFrame:
     """Per index admission: label (readmitted within 30 days) and raw features."""
-    stays = readmissions_each_stay(encounters)
-    facts = encounters.select("id", "encounterclass", "payer", "total_claim_cost") \
-        .distinct()
+    stays = readmissions_each_stay(
+        encounters, carry=("encounterclass", "payer", "total_claim_cost"))
     ages = patients.select(F.col("id").alias("patient"),
                            patient_age("birthdate", "deathdate", as_of).alias("age"))
     names = payers.select(F.col("id").alias("payer"), F.col("name").alias("payer_name"))
-    return (stays.join(facts, "id").join(ages, "patient", "left").join(names, "payer", "left")
+    return (stays.join(ages, "patient", "left").join(names, "payer", "left")
             .select("id", "patient",
                     F.col("readmitted_30d").cast("double").alias("label"),
                     F.coalesce(F.col("age"), F.lit(-1)).cast("double").alias("age"),

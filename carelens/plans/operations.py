@@ -60,13 +60,19 @@ def cost_age_regression(encounters: DataFrame, patients: DataFrame, as_of=None)
     ages = patients.select(F.col("id").alias("patient"),
                            patient_age("birthdate", "deathdate", as_of).alias("x")) \
         .filter(F.col("x").isNotNull())
-    rows = encounters.filter(F.col("patient").isNotNull()) \
-        .select("patient", "encounterclass", F.col("total_claim_cost").alias("y")) \
-        .join(ages, "patient")
+    # Age is constant per patient, so per-(patient, class) counts and cost
+    # sums carry everything the fit needs: sum x = x*n, sum x^2 = x^2*n and
+    # sum xy = x*sum y.  The join then runs at patient grain.
+    per_patient = encounters.filter(F.col("patient").isNotNull()) \
+        .groupBy("patient", "encounterclass").agg(
+            F.count(F.lit(1)).alias("m"), F.sum("total_claim_cost").alias("sy"))
+    rows = per_patient.join(ages, "patient")
     sums = rows.groupBy("encounterclass").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("x")).alias("sxy"),
+        F.sum("m").alias("n"),
+        F.sum(F.col("x") * F.col("m")).alias("sx"),
+        F.sum(F.col("x") * F.col("x") * F.col("m")).alias("sxx"),
+        F.sum("sy").alias("sy"),
+        F.sum(F.col("sy") * F.col("x")).alias("sxy"),
         F.min("x").alias("xmin"), F.max("x").alias("xmax"),
     )
     n = F.col("n").cast("decimal(20,0)")
@@ -77,7 +83,7 @@ def cost_age_regression(encounters: DataFrame, patients: DataFrame, as_of=None)
     fit = F.col("xmin") < F.col("xmax")
     slope = F.when(fit, num.cast("double") / den.cast("double"))
     return sums.select(
-        "encounterclass", "n", slope.alias("slope"),
+        "encounterclass", F.col("n").cast("bigint").alias("n"), slope.alias("slope"),
         F.when(fit, (F.col("sy").cast("double") - slope * F.col("sx").cast("double"))
                / F.col("n").cast("double")).alias("intercept"),
     )

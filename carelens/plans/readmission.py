@@ -170,11 +170,9 @@ def readmission_rate_by_payer(encounters: DataFrame, payers: DataFrame,
 
     Stays whose payer is NULL or unknown form the group with name NULL.
     """
-    stays = readmissions_each_stay(encounters, days)
-    stay_payer = encounters.select("id", "payer").distinct()
+    stays = readmissions_each_stay(encounters, days, carry=("payer",))
     names = payers.select(F.col("id").alias("payer"), "name")
-    named = (stays.join(stay_payer, "id", "left")
-             .join(names, "payer", "left"))
+    named = stays.join(names, "payer", "left")
     grouped = named.groupBy("name").agg(
         F.count(F.lit(1)).alias("index_stays"),
         F.count_if("readmitted_30d").alias("readmitted"),
@@ -223,9 +221,8 @@ def readmission_rate_by_class(encounters: DataFrame, days: int = READMISSION_DAY
     Built on the per-stay readmission flags; the class is the index
     admission's own, as stored (NULL is a group).
     """
-    stays = readmissions_each_stay(encounters, days)
-    stay_class = encounters.select("id", "encounterclass").distinct()
-    grouped = stays.join(stay_class, "id", "left").groupBy("encounterclass").agg(
+    stays = readmissions_each_stay(encounters, days, carry=("encounterclass",))
+    grouped = stays.groupBy("encounterclass").agg(
         F.count(F.lit(1)).alias("index_stays"),
         F.count_if("readmitted_30d").alias("readmitted"),
     )
