@@ -73,10 +73,13 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], bucket: str,
     end = Window.currentRow if include_current else -1
     inner = (Window.partitionBy(*keys, bucket).orderBy(*sort)
              .rowsBetween(Window.unboundedPreceding, end))
-    scanned = df.select(
+    # One exchange by (key, bucket) feeds both the in-bucket window and the
+    # bucket summaries; Spark reuses it, so the input is computed once.
+    parts = df.repartition(*keys, bucket)
+    scanned = parts.select(
         "*", *[_FOLD[a.kind](a.value).over(inner).alias(f"_in_{a.name}") for a in aggs]
     )
-    summaries = df.groupBy(*keys, bucket).agg(
+    summaries = parts.groupBy(*keys, bucket).agg(
         *[_FOLD[a.kind](a.value).alias(f"_all_{a.name}") for a in aggs]
     )
     bucket_sort = F.col(bucket).desc() if descending else F.col(bucket).asc()
