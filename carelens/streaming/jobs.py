@@ -50,6 +50,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] | None = None):
     """Write one micro-batch so that a replay of the same batch replaces it."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -162,40 +169,53 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
     """Alerts for admissions within 30 days after another admission's discharge.
 
     Admissions seen so far are kept in a state table bucketed by patient.
-    Each batch adds its new admissions, recomputes the alerts of the
-    patient buckets it touched (so an alert appears even when the earlier
-    stay arrives after the readmission), rewrites those buckets of the
-    alert table, and appends alerts never raised before to the alert log.
+    Each batch adds its new admissions and recomputes the alerts of the
+    patients it brought (so an alert appears even when the earlier stay
+    arrives after the readmission); only those patients' admissions are
+    read, through bucket pruning.  The touched buckets of the alert table
+    are rebuilt from the untouched patients' alerts plus the recomputed
+    ones, staged and swapped in, and alerts never raised before are
+    appended to the alert log.
     """
     state_path, alerts_path, log_path = f"{path}/admissions", f"{path}/alerts", f"{path}/log"
     stream = source.read(spark, "encounters").filter(
         is_admission("description") & F.col("patient").isNotNull()
     ).select("id", "patient", "start", "stop", "description")
+    bucket_of = F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.distinct().withColumn(
-            "bucket", F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int"))
+        fresh = df.distinct().withColumn("bucket", bucket_of)
         touched = fresh.select("bucket").distinct()
+        patients = fresh.select("patient").distinct()
         schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if _exists(spark, state_path):
             seen = _read_batches(spark, state_path, schema) \
                 .filter(F.col("batch_id") != batch_id).join(touched, "bucket", "left_semi")
             fresh = fresh.join(seen.select("id"), "id", "left_anti")
         _batch_write(fresh, state_path, batch_id, ["bucket"])
-        known = _read_batches(spark, state_path, schema).join(touched, "bucket", "left_semi")
-        alerts = readmission_alerts(known.select("id", "patient", "start", "stop", "description"))
-        alerts = alerts.withColumn(
-            "bucket", F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int"))
-        alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        known = _read_batches(spark, state_path, schema).join(touched, "bucket", "left_semi") \
+            .join(patients, "patient", "left_semi")
+        recomputed = readmission_alerts(
+            known.select("id", "patient", "start", "stop", "description")
+        ).withColumn("bucket", bucket_of)
+        rebuilt = recomputed
+        if _exists(spark, f"{alerts_path}/_SUCCESS"):
+            kept = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path) \
+                .join(touched, "bucket", "left_semi").join(patients, "patient", "left_anti")
+            rebuilt = kept.unionByName(recomputed)
+        staging = f"{path}/_staging/{batch_id}"
+        rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        staged = spark.read.schema(ALERTS_SCHEMA).parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(alerts_path)
-        current = spark.read.schema(alerts.schema).parquet(alerts_path) \
-            .join(touched, "bucket", "left_semi").drop("bucket")
+        current = staged.join(patients, "patient", "left_semi").drop("bucket")
         log_schema = current.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if _exists(spark, log_path):
             raised = _read_batches(spark, log_path, log_schema) \
                 .filter(F.col("batch_id") != batch_id)
             current = current.join(raised.select("id"), "id", "left_anti")
         _batch_write(current, log_path, batch_id)
+        _remove(spark, staging)
 
     query = _run(stream.writeStream.foreachBatch(batch)
                  .option("checkpointLocation", checkpoint), available_now)
