@@ -199,7 +199,7 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
             known.select("id", "patient", "start", "stop", "description")
         ).withColumn("bucket", bucket_of)
         rebuilt = recomputed
-        if _exists(spark, f"{alerts_path}/_SUCCESS"):
+        if _exists(spark, alerts_path):
             kept = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path) \
                 .join(touched, "bucket", "left_semi").join(patients, "patient", "left_anti")
             rebuilt = kept.unionByName(recomputed)
