@@ -86,3 +86,33 @@ def test_change_stream_lets_late_changes_lose(spark, sf0001, scratch):
     got = streams.encounter_changes_stream(spark, source, f"{scratch}/store", encounters,
                                            f"{scratch}/ckpt")
     assert same_rows(rows_of(got), rows_of(merge_encounter_changes(encounters, changes)))
+
+
+def test_windowed_arrivals_drop_rows_after_the_hour_closed(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from carelens.sources.schemas import ENCOUNTERS
+
+    def visit(i, when):
+        return (i, when, when, "p", "y", "emergency", 1, "Emergency room", Decimal("1.00"),
+                Decimal("1.00"), None, None)
+
+    base = dt.datetime(2023, 5, 1, 8, 0)
+    early = [visit("a", base), visit("b", base + dt.timedelta(minutes=30)),
+             visit("c", base + dt.timedelta(hours=5))]
+    late = [visit("d", base + dt.timedelta(minutes=10)),
+            visit("e", base + dt.timedelta(hours=4, minutes=5))]
+    inbox = f"{scratch}/inbox"
+    spark.createDataFrame(early, ENCOUNTERS).coalesce(1).write.parquet(f"{inbox}/one")
+    source = streams.StreamSource(f"{inbox}/*", files_per_batch=1)
+    streams.emergency_arrivals_windowed(spark, source, f"{scratch}/out", f"{scratch}/ckpt",
+                                        lateness="2 hours")
+    spark.createDataFrame(late, ENCOUNTERS).coalesce(1).write.parquet(f"{inbox}/two")
+    spark.createDataFrame([visit("f", base + dt.timedelta(hours=9))], ENCOUNTERS) \
+        .coalesce(1).write.parquet(f"{inbox}/three")
+    out = streams.emergency_arrivals_windowed(spark, source, f"{scratch}/out",
+                                              f"{scratch}/ckpt", lateness="2 hours")
+    hours = {r.hour_start.hour: r.arrivals for r in out.collect()}
+    assert hours[8] == 2
+    assert hours[12] == 1
