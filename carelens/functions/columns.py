@@ -62,9 +62,29 @@ def start_year(ts="start") -> Column:
     return F.year(_col(ts)).cast("bigint")
 
 
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def micros_between(start, stop) -> Column:
+    """Microseconds from start to stop, read as wall-clock times.
+
+    Subtracting zone-less timestamps gives a day-time interval that does not
+    depend on the session zone (``timestamp_diff`` on zone-less values does:
+    a wall-clock time inside a daylight-saving gap would shift by an hour),
+    so the interval's fields are added up instead.
+    """
+    iv = _col(stop) - _col(start)
+    days = F.extract(F.lit("DAY"), iv).cast("bigint")
+    hours = F.extract(F.lit("HOUR"), iv).cast("bigint")
+    minutes = F.extract(F.lit("MINUTE"), iv).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), iv)
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def stay_hours(start="start", stop="stop") -> Column:
     """Whole hours elapsed from start to stop, truncated toward zero."""
-    return F.timestamp_diff("HOUR", _col(start), _col(stop)).cast("bigint")
+    us = micros_between(start, stop)
+    return ((us - us % MICROS_PER_HOUR) / MICROS_PER_HOUR).cast("bigint")
 
 
 def patient_age(birthdate="birthdate", deathdate="deathdate", as_of=None) -> Column:
@@ -115,7 +135,7 @@ def as_instant(wall_clock="start") -> Column:
     so hourly windows fall on wall-clock hours.
     """
     epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(wall_clock)))
+    return F.timestamp_micros(micros_between(epoch, _col(wall_clock)))
 
 
 def as_wall_clock(instant) -> Column:

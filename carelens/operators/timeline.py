@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.functions.columns import micros_between
+
 # Default bucket width: one calendar day of the ordering timestamp.
 DAY_SECONDS = 86_400
 
@@ -46,8 +48,8 @@ def time_bucket(ts: str | Column, width_seconds: int = DAY_SECONDS) -> Column:
     """Bucket number of a zone-less timestamp: whole widths since the epoch."""
     c = F.col(ts) if isinstance(ts, str) else ts
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, c)
-    return F.floor(seconds / F.lit(width_seconds)).cast("bigint")
+    micros = micros_between(epoch, c)
+    return F.floor(micros / F.lit(width_seconds * 1_000_000)).cast("bigint")
 
 
 def _combine(kind: str, inside: Column, earlier: Column) -> Column:

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from carelens import jobs
+from carelens.functions.columns import stay_hours
 from carelens.plans.operations import patient_identity_clusters, stratified_encounter_sample
 from carelens.sources.schemas import PATIENTS
 from carelens.sources.tables import read_table
@@ -42,7 +43,7 @@ def test_approx_patients_within_two_percent(spark, sf001):
 def test_approx_quantiles_respect_rank_bounds(spark, sf001):
     hours = read_table(spark, sf001, "encounters").dropDuplicates(["id"]) \
         .filter(F.col("stop").isNotNull()) \
-        .select("encounterclass", F.timestamp_diff("HOUR", "start", "stop").alias("h"))
+        .select("encounterclass", stay_hours("start", "stop").alias("h"))
     values = {}
     for r in hours.collect():
         values.setdefault(r.encounterclass, []).append(r.h)
