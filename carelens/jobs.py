@@ -396,3 +396,12 @@ def patient_utilization_segments(spark: SparkSession, data_dir: str) -> DataFram
 
 def readmission_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission.readmission_rate_by_class(_t(spark, data_dir).encounters)
+
+
+def episode_cost_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.episode_cost_by_class(_t(spark, data_dir).encounters)
+
+
+def uncovered_cost_share_by_payer_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return coverage.uncovered_cost_share_by_payer_year(t.encounters, t.payers)

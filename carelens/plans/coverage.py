@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.functions.columns import start_year
-from carelens.functions.numeric import ratio
+from carelens.functions.numeric import money, ratio
 from carelens.operators.measures import coverage_split
 from carelens.plans import sqltext as q
 
@@ -193,3 +193,40 @@ SELECT n.year, n.name, CAST(n.encounters AS BIGINT) AS encounters,
        {q.percent_count('n.encounters', 't.total')} AS share_percent
 FROM n JOIN t ON t.year = n.year
 """
+
+
+def uncovered_cost_share_by_payer_year(encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """Per start year and insurer name: the share of billed cost on uncovered visits.
+
+    An uncovered visit has payer coverage equal to 0.  Distinct encounters
+    are summed per (year, payer id) first and then per name; NULL and
+    unknown payers form the NULL name.  ``uncovered_percent`` is NULL when
+    the billed cost sums to 0.
+    """
+    distinct = encounters.select("id", "start", "payer", "total_claim_cost",
+                                 "payer_coverage").distinct()
+    per_payer = distinct.groupBy(start_year("start").alias("year"), "payer").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_claim_cost").alias("c"),
+        F.sum(F.when(F.col("payer_coverage") == 0, F.col("total_claim_cost"))).alias("u"),
+    )
+    named = per_payer.join(_payer_names(payers), "payer", "left").groupBy("year", "name").agg(
+        F.sum("n").alias("encounters"), F.sum("c").alias("c"), F.sum("u").alias("u"))
+    return named.select(
+        "year", "name", F.col("encounters").cast("bigint"),
+        money("c").alias("billed"),
+        money(F.coalesce(F.col("u"), F.lit(0))).alias("uncovered"),
+        ratio(F.coalesce(F.col("u"), F.lit(0)), "c", scale=100).alias("uncovered_percent"),
+    ).orderBy("year", F.asc("name"))
+
+
+UNCOVERED_COST_SHARE_BY_PAYER_YEAR_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (id) id, year(start) AS year, payer, total_claim_cost,
+                  payer_coverage FROM encounters),
+n AS (SELECT e.year, p.name, count(*) AS encounters, sum(total_claim_cost) AS c,
+             coalesce(sum(CASE WHEN payer_coverage = 0 THEN total_claim_cost END), 0) AS u
+      FROM e LEFT JOIN payers p ON p.id = e.payer GROUP BY 1, 2)
+SELECT year, name, CAST(encounters AS BIGINT) AS encounters, CAST(c AS DOUBLE) AS billed,
+       CAST(u AS DOUBLE) AS uncovered, {q.percent_money('u', 'c')} AS uncovered_percent
+FROM n ORDER BY 1, 2
+"""

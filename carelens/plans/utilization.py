@@ -348,17 +348,56 @@ def approx_stay_hours_quantiles(encounters: DataFrame, accuracy: int = 10_000) -
     )
 
 
-CARE_EPISODES_SQL = """
-WITH v AS (SELECT DISTINCT ON (id) id, patient, start, stop, total_claim_cost FROM encounters
-           WHERE patient IS NOT NULL AND stop IS NOT NULL AND stop >= start),
+_EPISODES_CTE = """
+v AS (SELECT DISTINCT ON (id) id, patient, start, stop, total_claim_cost FROM encounters
+      WHERE patient IS NOT NULL AND stop IS NOT NULL AND stop >= start),
 r AS (SELECT *, max(stop) OVER (PARTITION BY patient ORDER BY start, id
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM v),
 o AS (SELECT *, CASE WHEN reach IS NULL OR start > reach + INTERVAL 24 HOUR THEN 1 ELSE 0 END
                 AS opens FROM r),
 g AS (SELECT *, sum(opens) OVER (PARTITION BY patient ORDER BY start, id
                                  ROWS UNBOUNDED PRECEDING) AS ep FROM o)
+"""
+
+CARE_EPISODES_SQL = f"""
+WITH {_EPISODES_CTE}
 SELECT arg_min(id, (start, id)) AS episode_id, patient, min(start) AS episode_start,
        max(stop) AS episode_end, CAST(count(*) AS BIGINT) AS encounters,
        sum(total_claim_cost) AS total_cost
 FROM g GROUP BY patient, ep
 """
+
+
+def episode_cost_by_class(encounters: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Per encounter class of an episode's opening visit: episodes, visits, cost, length.
+
+    ``mean_cost`` is the exact mean of the episodes' summed billed cost and
+    ``mean_hours`` the mean whole-hour span from episode start to end, both
+    rounded half away from zero to 2 places.
+    """
+    episodes = care_episodes(encounters, gap_hours)
+    openers = _distinct_encounters(encounters, "encounterclass").select(
+        F.col("id").alias("episode_id"), "encounterclass")
+    grouped = episodes.join(openers, "episode_id").groupBy("encounterclass").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("encounters").alias("visits"),
+        F.sum("total_cost").alias("c"),
+        F.sum(stay_hours("episode_start", "episode_end")).alias("h"),
+    )
+    return grouped.select(
+        "encounterclass", "episodes", F.col("visits").cast("bigint"),
+        mean("c", "episodes").alias("mean_cost"),
+        mean("h", "episodes", total_kind="int").alias("mean_hours"),
+    ).orderBy(F.desc("episodes"), F.asc("encounterclass"))
+
+
+EPISODE_COST_BY_CLASS_SQL = f"""
+WITH {_EPISODES_CTE},
+ep AS (SELECT arg_min(id, (start, id)) AS episode_id, min(start) AS s, max(stop) AS t,
+              count(*) AS n, sum(total_claim_cost) AS c FROM g GROUP BY patient, ep),
+cls AS (SELECT DISTINCT ON (id) id, encounterclass FROM encounters)
+SELECT cls.encounterclass, CAST(count(*) AS BIGINT) AS episodes, CAST(sum(n) AS BIGINT) AS visits,
+       {q.mean_money('sum(c)', 'count(*)')} AS mean_cost,
+       {q.half_up('CAST(sum(' + q.hours('s', 't') + ') AS HUGEINT) * 100', 'count(*)')} AS mean_hours
+FROM ep JOIN cls ON cls.id = ep.episode_id GROUP BY 1 ORDER BY 2 DESC, 1
+"""
