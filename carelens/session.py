@@ -48,13 +48,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster the folder must be shared storage named by the cluster in
     ``spark.checkpoint.dir``; a missing setting is an error there.  In local
-    mode (tests, laptops) a fresh private folder is created.
+    mode (tests, laptops) a fresh private folder is created.  The configured
+    folder is returned (Spark itself checkpoints into a per-application
+    subfolder of it), so locations derived from it are stable across runs.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
         return current
     if not sc.master.startswith("local"):
         raise RuntimeError(
