@@ -40,7 +40,8 @@ s AS (SELECT encounter, count(*) AS procedure_rows, count(DISTINCT code) AS dist
              sum(base_cost) AS base_cost FROM p GROUP BY 1),
 e AS (SELECT DISTINCT ON (id) id, total_claim_cost FROM encounters)
 SELECT e.id, CAST(s.procedure_rows AS BIGINT) AS procedure_rows,
-       CAST(s.distinct_codes AS BIGINT) AS distinct_codes, s.base_cost, e.total_claim_cost
+       CAST(s.distinct_codes AS BIGINT) AS distinct_codes,
+       CAST(s.base_cost AS DECIMAL(28,2)) AS base_cost, e.total_claim_cost
 FROM s JOIN e ON e.id = s.encounter
 """
 
@@ -62,7 +63,8 @@ PROCEDURE_VOLUME_BY_YEAR_SQL = """
 WITH p AS (SELECT DISTINCT * FROM procedures)
 SELECT year(start) AS year, code, CAST(count(*) AS BIGINT) AS procedures,
        CAST(count(DISTINCT encounter) AS BIGINT) AS encounters,
-       CAST(count(DISTINCT patient) AS BIGINT) AS patients, sum(base_cost) AS base_cost
+       CAST(count(DISTINCT patient) AS BIGINT) AS patients,
+       CAST(sum(base_cost) AS DECIMAL(28,2)) AS base_cost
 FROM p GROUP BY 1, 2 ORDER BY 1, 2
 """
 

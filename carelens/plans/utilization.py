@@ -363,7 +363,7 @@ CARE_EPISODES_SQL = f"""
 WITH {_EPISODES_CTE}
 SELECT arg_min(id, (start, id)) AS episode_id, patient, min(start) AS episode_start,
        max(stop) AS episode_end, CAST(count(*) AS BIGINT) AS encounters,
-       sum(total_claim_cost) AS total_cost
+       CAST(sum(total_claim_cost) AS DECIMAL(28,2)) AS total_cost
 FROM g GROUP BY patient, ep
 """
 
