@@ -9,14 +9,12 @@ hash-partitioned by id into a fixed number of buckets.  Each stored row
 carries the version of the change that produced it, and deletes stay as
 tombstones, so a change that arrives after a newer one loses.  A merge
 rewrites only the buckets that a batch touches: the affected buckets are
-pruned at the scan (dynamic partition pruning), merged, staged, and swapped
-in with a dynamic partition overwrite.
+pruned at the scan (dynamic partition pruning), merged, and written back
+with a dynamic partition overwrite that swaps them in at commit.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,18 +178,12 @@ class EncounterStore:
             .alias("_change_id"),
             F.when(newer, F.col("w.op") == "delete").otherwise(F.col("s._deleted"))
             .alias("_deleted"),
-            newer.alias("_changed"),
             "bucket",
         )
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
-            .parquet(staging)
-        staged = self.spark.read.schema(merged.schema).parquet(staging)
-        touched = staged.groupBy("bucket").agg(F.max("_changed").alias("hit")) \
-            .filter("hit").select("bucket")
-        (staged.join(touched, "bucket", "left_semi").drop("_changed")
-         .select(*ENCOUNTER_COLUMNS, *VERSION_COLUMNS, "bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A dynamic overwrite replaces exactly the buckets written, and only
+        # when the job commits, so the stored rows read above stay readable
+        # for every task (and every retried task) of this job.
+        (merged.select(*ENCOUNTER_COLUMNS, *VERSION_COLUMNS, "bucket")
+         .repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(f"{self.path}/table"))
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
