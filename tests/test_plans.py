@@ -43,3 +43,20 @@ def test_payer_reports_join_after_aggregating(spark, sf0001):
     join_at = min(i for i in (text.find("BroadcastHashJoin"), text.find("SortMergeJoin"))
                   if i >= 0)
     assert "partial_sum" in text[join_at:]
+
+
+@pytest.mark.parametrize("name", ["readmission_rate_30d", "readmission_rate_by_age_group",
+                                  "patient_readmissions", "cost_by_patient", "cost_by_age_group"])
+def test_patient_keyed_reports_use_no_per_patient_window(spark, sf0001, name):
+    """These reports aggregate and join on patient; none holds a patient's rows in one window."""
+    assert "Window" not in plan_text(getattr(jobs, name)(spark, sf0001))
+
+
+def test_timeline_windows_partition_by_time_bucket(spark, sf0001):
+    text = plan_text(jobs.readmissions_each_stay(spark, sf0001))
+    assert "hashpartitioning(patient" in text and "bucket" in text
+    window_specs = [line for line in text.splitlines() if "windowspecdefinition(patient" in line]
+    assert window_specs
+    for line in window_specs:
+        spec = line.split("windowspecdefinition(")[1]
+        assert spec.split(",")[1].strip().startswith("bucket"), line
