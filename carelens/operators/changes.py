@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.timeline import ScanAgg, prefix_scan, time_bucket
 from carelens.sources.schemas import ENCOUNTER_COLUMNS, IMAGE_COLUMNS
+from carelens.sources.storage import path_exists
 
 
 VERSION_COLUMNS = ["_changed_at", "_change_id", "_deleted"]
@@ -120,23 +121,17 @@ class EncounterStore:
         """
         if self._buckets is None:
             meta = f"{self.path}/buckets"
-            fs, jvm = self._fs()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(meta)):
+            if path_exists(self.spark, meta):
                 self._buckets = self.spark.read.parquet(meta).first()["buckets"]
             else:
                 self._buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return self._buckets
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def exists(self) -> bool:
-        fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/table/_SUCCESS"))
+        return path_exists(self.spark, f"{self.path}/table/_SUCCESS")
 
-    def _stored(self) -> DataFrame:
+    def stored(self) -> DataFrame:
+        """Every stored row, tombstones and version columns included."""
         return self.spark.read.parquet(f"{self.path}/table")
 
     def initialise(self, encounters: DataFrame) -> None:
@@ -156,13 +151,13 @@ class EncounterStore:
 
     def current(self) -> DataFrame:
         """The live encounters: stored rows that are not tombstones."""
-        return self._stored().filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
+        return self.stored().filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes; older or redelivered changes have no effect."""
         winners = latest_changes(changes).withColumn("bucket", id_bucket(self.buckets))
         affected = winners.select("bucket").distinct()
-        stored = self._stored().join(affected, "bucket", "left_semi")
+        stored = self.stored().join(affected, "bucket", "left_semi")
         joined = stored.alias("s").join(winners.alias("w"), ["id", "bucket"], "full_outer")
         newer = F.col("w.change_id").isNotNull() & (
             F.col("s._change_id").isNull()

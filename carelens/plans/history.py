@@ -16,6 +16,7 @@ from carelens.operators.changes import (
     latest_changes,
 )
 from carelens.sources.schemas import ENCOUNTER_COLUMNS
+from carelens.sources.storage import path_exists, remove_path
 
 _MERGED_CTE = """
 base AS (SELECT DISTINCT ON (id) * FROM encounters),
@@ -122,12 +123,8 @@ class RevenueRollup:
         self.path = path.rstrip("/")
         self.store = EncounterStore(spark, f"{self.path}/store")
 
-    def _fs(self):
-        return self.store._fs()
-
     def initialised(self) -> bool:
-        fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/rollup/_SUCCESS"))
+        return path_exists(self.spark, f"{self.path}/rollup/_SUCCESS")
 
     def initialise(self, encounters: DataFrame) -> None:
         self.store.initialise(encounters)
@@ -136,8 +133,7 @@ class RevenueRollup:
             .parquet(f"{self.path}/rollup")
 
     def applied(self) -> DataFrame | None:
-        fs, jvm = self._fs()
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/applied")):
+        if not path_exists(self.spark, f"{self.path}/applied"):
             return None
         return self.spark.read.parquet(f"{self.path}/applied")
 
@@ -152,7 +148,7 @@ class RevenueRollup:
         batch = self.spark.read.parquet(f"{staging}/batch")
 
         winners = latest_changes(batch)
-        stored = self.store._stored().join(
+        stored = self.store.stored().join(
             winners.select("id"), "id", "left_semi").alias("s")
         paired = winners.alias("w").join(stored, "id", "left")
         newer = F.col("s._change_id").isNull() | (
@@ -186,8 +182,7 @@ class RevenueRollup:
         next_rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("year").parquet(f"{self.path}/rollup")
         batch.select("change_id").write.mode("append").parquet(f"{self.path}/applied")
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        remove_path(self.spark, staging)
 
     def table(self) -> DataFrame:
         """The maintained report: counts and rounded sums per year and class."""

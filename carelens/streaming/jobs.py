@@ -13,6 +13,7 @@ from carelens.operators.changes import EncounterStore
 from carelens.operators.readmission import readmission_alerts
 from carelens.sources.loaders import encounter_problems
 from carelens.sources.schemas import ENCOUNTER_COLUMNS, SCHEMAS
+from carelens.sources.storage import path_exists, remove_path
 
 
 ALERTS_SCHEMA = ("id string, patient string, start timestamp_ntz, prior_id string, "
@@ -44,19 +45,6 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] | None = None):
     """Write one micro-batch so that a replay of the same batch replaces it."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -113,7 +101,7 @@ def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str
         fresh = df.distinct().withColumn("month", F.trunc("day", "month"))
         months = fresh.select("month").distinct()
         schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        if _exists(spark, facts_path):
+        if path_exists(spark, facts_path):
             seen = _read_batches(spark, facts_path, schema) \
                 .filter(F.col("batch_id") != batch_id).join(months, "month", "left_semi")
             fresh = fresh.join(seen.select("id"), "id", "left_anti")
@@ -188,7 +176,7 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
         touched = fresh.select("bucket").distinct()
         patients = fresh.select("patient").distinct()
         schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        if _exists(spark, state_path):
+        if path_exists(spark, state_path):
             seen = _read_batches(spark, state_path, schema) \
                 .filter(F.col("batch_id") != batch_id).join(touched, "bucket", "left_semi")
             fresh = fresh.join(seen.select("id"), "id", "left_anti")
@@ -199,7 +187,7 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
             known.select("id", "patient", "start", "stop", "description")
         ).withColumn("bucket", bucket_of)
         rebuilt = recomputed
-        if _exists(spark, alerts_path):
+        if path_exists(spark, alerts_path):
             kept = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path) \
                 .join(touched, "bucket", "left_semi").join(patients, "patient", "left_anti")
             rebuilt = kept.unionByName(recomputed)
@@ -210,12 +198,12 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
             .partitionBy("bucket").parquet(alerts_path)
         current = staged.join(patients, "patient", "left_semi").drop("bucket")
         log_schema = current.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        if _exists(spark, log_path):
+        if path_exists(spark, log_path):
             raised = _read_batches(spark, log_path, log_schema) \
                 .filter(F.col("batch_id") != batch_id)
             current = current.join(raised.select("id"), "id", "left_anti")
         _batch_write(current, log_path, batch_id)
-        _remove(spark, staging)
+        remove_path(spark, staging)
 
     query = _run(stream.writeStream.foreachBatch(batch)
                  .option("checkpointLocation", checkpoint), available_now)
