@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,18 +100,24 @@ def hospital_analyses(encounters: DataFrame, patients: DataFrame, payers: DataFr
 
 def publish_hospital_report(spark: SparkSession, root: str, encounters: DataFrame,
                             patients: DataFrame, payers: DataFrame, procedures: DataFrame,
-                            as_of=None) -> DataFrame:
+                            as_of=None, parallel: int = 4) -> DataFrame:
     """Write every analysis to ``<root>/<analysis>`` and list the row counts.
 
     All analyses are planned over the same input DataFrames, whose file
     listings are fixed when they are created, so they read one snapshot;
-    each write replaces the previous run's table.  The returned counts are
+    each write replaces the previous run's table.  Up to ``parallel``
+    analyses are submitted at once from separate threads, so the cluster
+    runs their (independent) jobs side by side.  The returned counts are
     read back from the written tables.
     """
-    counts = []
-    for name, result in hospital_analyses(encounters, patients, payers, procedures,
-                                          as_of).items():
+    analyses = hospital_analyses(encounters, patients, payers, procedures, as_of)
+
+    def publish(item):
+        name, result = item
         path = f"{root.rstrip('/')}/{name}"
         result.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(publish, analyses.items()))
     return spark.createDataFrame(counts, "analysis string, row_count bigint")

@@ -97,3 +97,11 @@ def test_segments_cover_all_patients(spark, sf001):
            .agg(F.avg("visits").alias("m")).collect()}
     assert sorted(per) == list(range(len(per)))
     assert [per[s] for s in sorted(per)] == sorted(per.values())
+
+
+def test_published_report_counts_match_each_analysis(spark, sf0001):
+    published = {r.analysis: r.row_count
+                 for r in jobs.publish_hospital_report(spark, sf0001).collect()}
+    assert len(published) == 22
+    for name, count in published.items():
+        assert getattr(jobs, name)(spark, sf0001).count() == count, name
