@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelens.functions.columns import age_group as band_of
 from carelens.functions.columns import patient_age
@@ -56,11 +55,12 @@ def cost_by_patient(encounters: DataFrame, patients: DataFrame, as_of=None) -> D
         F.sum("visits").alias("n"), F.sum("cost_sum").alias("c"),
         F.sum("coverage_sum").alias("v"), F.sum("coverage_rows").alias("vn"),
     )
-    exact_age = F.try_divide(F.col("age_sum").cast(T.DecimalType(20, 0)),
-                             F.col("age_n").cast(T.DecimalType(20, 0)))
+    # The mean age is reported unrounded: one double division of the exact
+    # integer sum by the count, the correctly rounded value of the mean.
+    mean_age = F.try_divide(F.col("age_sum").cast("double"), F.col("age_n").cast("double"))
     return grouped.select(
         "patient_name",
-        exact_age.cast("double").alias("age"),
+        mean_age.alias("age"),
         mean("c", "n").alias("avg_cost"),
         mean("v", "vn").alias("avg_coverage"),
     ).orderBy(F.desc("avg_cost"), F.asc("patient_name"))

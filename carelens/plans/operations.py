@@ -89,6 +89,8 @@ def cost_age_regression(encounters: DataFrame, patients: DataFrame, as_of=None)
     )
 
 
+# DuckDB fits the line with its own floating-point formula, so the check
+# agrees with the exact-sum fit to about 1e-12 relative, not bit for bit.
 COST_AGE_REGRESSION_SQL = """
 WITH a AS (SELECT id, year(coalesce(deathdate, DATE '2024-06-30')) - year(birthdate) AS x
            FROM patients WHERE birthdate IS NOT NULL),
