@@ -84,3 +84,27 @@ def test_exact_half_cent_means_round_away_from_zero(spark):
                                  "a decimal(18,2), b decimal(18,2)")
     assert zero.select(ratio("a", "b", scale=100)).first()[0] is None
     assert zero.select(F.lit(1)).count() == 1
+
+
+def test_rounded_ratios_agree_with_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(13)
+    rows = []
+    for _ in range(400):
+        n = rnd.choice([1, 2, 3, 4, 8, 200, 10_007])
+        cents = rnd.randrange(-10**9, 10**9)
+        if rnd.random() < 0.3:
+            cents = n * rnd.randrange(-10**6, 10**6) + n // 2
+        part = rnd.randrange(0, 10**9)
+        whole = rnd.randrange(1, 10**9)
+        rows.append((Decimal(cents) / 100, n, Decimal(part) / 100, Decimal(whole) / 100))
+    df = spark.createDataFrame(rows, "total decimal(28,2), n bigint, part decimal(28,2), "
+                                     "whole decimal(28,2)")
+    got = df.select(mean("total", "n").alias("m"),
+                    ratio("part", "whole", scale=100).alias("p")).collect()
+    cent = Decimal("0.01")
+    for (total, n, part, whole), r in zip(rows, got):
+        assert r.m == float((total / n).quantize(cent, rounding=ROUND_HALF_UP))
+        assert r.p == float((part * 100 / whole).quantize(cent, rounding=ROUND_HALF_UP))
