@@ -93,16 +93,16 @@ def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
     queries = scanned.filter(F.col("kind") == 0).select("id", "patient", "stop", "later", *extra)
     after_self = scanned.filter(F.col("kind") == 1).select(
         F.col("id").alias("self_id"), F.col("later").alias("after_self"))
-    needs_next = F.col("later.i") == F.col("id")
-    fixed = (
-        queries.join(after_self, (F.col("id") == F.col("self_id")) & needs_next, "left")
-        .select(
-            "id", "patient", "stop",
-            F.when(needs_next, F.col("after_self.s")).otherwise(F.col("later.s"))
-            .alias("next_start"),
-            *extra,
-        )
-    )
+    # Only stays that end no later than they start can find themselves; they
+    # are few, so they alone are joined to their own start's successor (an
+    # inner join: every admission has a start event), which lets adaptive
+    # execution broadcast them instead of shuffling every stay by id.
+    own = F.coalesce(F.col("later.i") == F.col("id"), F.lit(False))
+    plain = queries.filter(~own).select(
+        "id", "patient", "stop", F.col("later.s").alias("next_start"), *extra)
+    rare = queries.filter(own).join(after_self, F.col("id") == F.col("self_id")).select(
+        "id", "patient", "stop", F.col("after_self.s").alias("next_start"), *extra)
+    fixed = plain.unionByName(rare)
     return fixed.select(
         "id", "patient", "stop", "next_start",
         (F.col("next_start").isNotNull()
@@ -138,10 +138,14 @@ def readmission_alerts(encounters: DataFrame, days: int = READMISSION_DAYS,
     starts = scanned.filter(F.col("kind") == 1).select("id", "patient", "start", "prior")
     before_self = scanned.filter(F.col("kind") == 0).select(
         F.col("id").alias("self_id"), F.col("prior").alias("before_self"))
-    is_self = F.col("prior.i") == F.col("id")
-    resolved = starts.join(before_self, (F.col("id") == F.col("self_id")) & is_self, "left") \
-        .select("id", "patient", "start",
-                F.when(is_self, F.col("before_self")).otherwise(F.col("prior")).alias("b"))
+    # As in readmissions_each_stay, only the few admissions whose own
+    # discharge is the latest one are joined (inner: such an admission has a
+    # discharge event) to the discharge before it.
+    own = F.coalesce(F.col("prior.i") == F.col("id"), F.lit(False))
+    plain = starts.filter(~own).select("id", "patient", "start", F.col("prior").alias("b"))
+    rare = starts.filter(own).join(before_self, F.col("id") == F.col("self_id")).select(
+        "id", "patient", "start", F.col("before_self").alias("b"))
+    resolved = plain.unionByName(rare)
     return resolved.filter(
         F.col("b").isNotNull() & (F.col("start") <= days_after(F.col("b.s"), days))
     ).select("id", "patient", "start", F.col("b.i").alias("prior_id"),
