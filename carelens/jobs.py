@@ -28,6 +28,7 @@ from carelens.operators import readmission as readmission_ops
 from carelens.session import table_location
 from carelens.streaming import jobs as streams
 from carelens.sources import loaders
+from carelens.sources.storage import is_directory
 from carelens.sources.tables import HospitalTables
 
 
@@ -332,41 +333,49 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _encounter_files(data_dir: str) -> streams.StreamSource:
-    return streams.StreamSource(data_dir, "encounters.parquet")
+def _table_files(spark: SparkSession, data_dir: str, table: str) -> streams.StreamSource:
+    """Watch a table stored as one Parquet file, or as a folder of files."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return streams.StreamSource(path)
+    return streams.StreamSource(data_dir, f"{table}.parquet")
+
+
+def _encounter_files(spark: SparkSession, data_dir: str) -> streams.StreamSource:
+    return _table_files(spark, data_dir, "encounters")
 
 
 def stream_load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "load_encounters")
-    return streams.load_encounters_stream(spark, _encounter_files(data_dir), f"{out}/clean",
+    return streams.load_encounters_stream(spark, _encounter_files(spark, data_dir), f"{out}/clean",
                                           f"{out}/quarantine", ckpt)
 
 
 def stream_daily_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "daily_admissions")
-    return streams.daily_admissions_stream(spark, _encounter_files(data_dir), out, ckpt)
+    return streams.daily_admissions_stream(spark, _encounter_files(spark, data_dir), out, ckpt)
 
 
 def stream_revenue_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "revenue_by_class")
-    return streams.revenue_by_class_stream(spark, _encounter_files(data_dir), out, ckpt)
+    return streams.revenue_by_class_stream(spark, _encounter_files(spark, data_dir), out, ckpt)
 
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "readmission_alerts")
-    return streams.readmission_alerts_stream(spark, _encounter_files(data_dir), out, ckpt)
+    return streams.readmission_alerts_stream(spark, _encounter_files(spark, data_dir), out, ckpt)
 
 
 def stream_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "encounter_changes")
-    source = streams.StreamSource(data_dir, "encounter_changes.parquet")
+    source = _table_files(spark, data_dir, "encounter_changes")
     return streams.encounter_changes_stream(spark, source, out, _t(spark, data_dir).encounters,
                                             ckpt)
 
 
 def stream_emergency_arrivals_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, data_dir, "emergency_arrivals")
-    return streams.emergency_arrivals_windowed(spark, _encounter_files(data_dir), out, ckpt)
+    return streams.emergency_arrivals_windowed(spark, _encounter_files(spark, data_dir), out, ckpt)
 
 
 # Publishing and models
