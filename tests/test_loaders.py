@@ -15,6 +15,9 @@ from carelens.sources.tables import SchemaMismatch, check_schema
 T0 = dt.datetime(2022, 3, 1, 8, 0)
 
 
+# All rows below are made up for the tests, some of them broken on purpose.
+
+
 def encounter(i, start=T0, stop=T0 + dt.timedelta(hours=1), patient="p", payer="y",
               cost="10.00", cov="5.00"):
     return (i, start, stop, patient, payer, "ambulatory", 1, "Check up",

@@ -94,6 +94,7 @@ def test_windowed_arrivals_drop_rows_after_the_hour_closed(spark, scratch):
 
     from carelens.sources.schemas import ENCOUNTERS
 
+    # Made-up emergency visits at chosen times.
     def visit(i, when):
         return (i, when, when, "p", "y", "emergency", 1, "Emergency room", Decimal("1.00"),
                 Decimal("1.00"), None, None)
