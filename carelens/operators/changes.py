@@ -89,7 +89,7 @@ def encounter_versions(encounters: DataFrame, changes: DataFrame,
     opens = with_next.filter(F.col("op") != "delete")
     numbered = prefix_scan(opens, ["id"], ["changed_at", "change_id"], "bucket",
                            [ScanAgg("version", "sum", F.lit(1).cast("bigint"))],
-                           include_current=True)
+                           include_current=True, repartition=False)
     return numbered.select(
         "id", "version",
         F.col("changed_at").alias("valid_from"),

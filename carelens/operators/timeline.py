@@ -62,14 +62,16 @@ def _combine(kind: str, inside: Column, earlier: Column) -> Column:
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str], bucket: str,
                 aggs: list[ScanAgg], include_current: bool = False,
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, repartition: bool = True) -> DataFrame:
     """Add, for each row, aggregates over the earlier rows of its key.
 
     ``order`` must be a total order within a key (end it with a unique id)
     and ``bucket`` a non-NULL column that never decreases along it.  With
     ``include_current`` the row itself is part of its own aggregate.  With
     ``descending`` the scan runs from the latest row backwards, giving
-    aggregates over the *later* rows.
+    aggregates over the *later* rows.  Pass ``repartition=False`` when
+    ``df`` is the output of another scan over the same keys and buckets: it
+    is then already hash-partitioned by them and needs no new shuffle.
     """
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     end = Window.currentRow if include_current else -1
@@ -77,7 +79,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], bucket: str,
              .rowsBetween(Window.unboundedPreceding, end))
     # One exchange by (key, bucket) feeds both the in-bucket window and the
     # bucket summaries; Spark reuses it, so the input is computed once.
-    parts = df.repartition(*keys, bucket)
+    parts = df.repartition(*keys, bucket) if repartition else df
     scanned = parts.select(
         "*", *[_FOLD[a.kind](a.value).over(inner).alias(f"_in_{a.name}") for a in aggs]
     )

@@ -305,7 +305,8 @@ def care_episodes(encounters: DataFrame, gap_hours: int = 24,
         "opens", F.col("reach").isNull() | (F.col("start") > F.col("reach") + gap))
     opener = F.when(F.col("opens"), F.struct(F.col("start").alias("s"), F.col("id").alias("i")))
     labelled = prefix_scan(opens.drop("reach"), ["patient"], ["start", "id"], "bucket",
-                           [ScanAgg("episode", "max", opener)], include_current=True)
+                           [ScanAgg("episode", "max", opener)], include_current=True,
+                           repartition=False)
     return labelled.groupBy(F.col("episode.i").alias("episode_id"), "patient").agg(
         F.min("start").alias("episode_start"),
         F.max("stop").alias("episode_end"),
