@@ -315,12 +315,13 @@ def care_episodes(encounters: DataFrame, gap_hours: int = 24,
     )
 
 
-def approx_patients_per_year(encounters: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_patients_per_year(encounters: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Approximate distinct patients per start year with a HyperLogLog++ sketch.
 
-    Each task builds a fixed-size sketch, so the shuffle carries a few
-    kilobytes per year whatever the table size.  ``relative_error`` is the
-    sketch's target standard error.
+    Each task builds a fixed-size sketch (2^16 registers, about 48 KB), so
+    the shuffle carries that much per year whatever the table size.
+    ``relative_error`` is the sketch's standard error: at 0.5% an error
+    beyond 2% is a four-sigma event.
     """
     return (
         encounters.groupBy(start_year("start").alias("year"))
