@@ -105,3 +105,17 @@ def test_published_report_counts_match_each_analysis(spark, sf0001):
     assert len(published) == 22
     for name, count in published.items():
         assert getattr(jobs, name)(spark, sf0001).count() == count, name
+
+
+def test_approx_cost_quantiles_are_data_values_within_rank_bounds(spark, sf001):
+    costs = {}
+    for r in read_table(spark, sf001, "encounters").select("description",
+                                                           "total_claim_cost").collect():
+        costs.setdefault(r.description, []).append(float(r.total_claim_cost))
+    for r in jobs.approx_cost_quantiles_by_description(spark, sf001).collect():
+        xs = costs[r.description]
+        assert r.n == len(xs)
+        for q, v in [(0.5, r.median_cost), (0.95, r.p95_cost)]:
+            assert v in xs
+            assert sum(x <= v for x in xs) >= (q - 0.01) * len(xs)
+            assert sum(x >= v for x in xs) >= (1 - q - 0.01) * len(xs)
