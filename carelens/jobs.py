@@ -327,7 +327,7 @@ def encounter_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue by class, maintained incrementally from change batches."""
     t = _t(spark, data_dir)
-    rollup = history.RevenueRollup(spark, table_location(spark, data_dir, "revenue_rollup"))
+    rollup = history.RevenueRollup(spark, table_location(spark, data_dir, "yearly_revenue_rollup"))
     if not rollup.initialised():
         rollup.initialise(t.encounters)
     rollup.apply(t.encounter_changes)

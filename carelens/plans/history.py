@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from carelens.operators.changes import (
     latest_changes,
 )
 from carelens.sources.schemas import ENCOUNTER_COLUMNS
-from carelens.sources.storage import path_exists, remove_path
+from carelens.sources.storage import child_folders, make_marker, path_exists
 
 _MERGED_CTE = """
 base AS (SELECT DISTINCT ON (id) * FROM encounters),
@@ -114,8 +115,18 @@ class RevenueRollup:
 
     Layout under ``path``: ``store`` (the current encounters, see
     :class:`EncounterStore`), ``rollup`` (sums per year and class,
-    partitioned by year) and ``applied`` (change ids already applied).  A
-    batch only rewrites the year partitions whose groups it changes.
+    partitioned by year), ``applied`` (change ids already applied, one
+    folder per batch) and ``batches`` (one staging folder per batch).
+
+    A batch is applied in two phases.  *Prepare* stages the new changes,
+    their effect on the sums (old rows subtracted, new rows added) and the
+    next state of the touched years, then marks the batch prepared.
+    *Commit* merges the changes into the store, swaps the touched year
+    partitions in, records the change ids and marks the batch committed;
+    each of these steps can be repeated without changing the result.  A run
+    first commits any batch an interrupted run left prepared, so a crash at
+    any point neither loses nor double-counts a change.  Only the year
+    partitions a batch changes are rewritten.  One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -133,19 +144,37 @@ class RevenueRollup:
             .parquet(f"{self.path}/rollup")
 
     def applied(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.path}/applied"):
+        if not child_folders(self.spark, f"{self.path}/applied"):
             return None
-        return self.spark.read.parquet(f"{self.path}/applied")
+        return self.spark.read.schema("change_id bigint, batch string") \
+            .parquet(f"{self.path}/applied")
+
+    def _batch_folder(self, name: str) -> str:
+        return f"{self.path}/batches/{name}"
+
+    def pending(self) -> list[str]:
+        """Prepared batches whose commit has not finished, oldest first."""
+        names = child_folders(self.spark, f"{self.path}/batches")
+        return [n for n in names
+                if path_exists(self.spark, f"{self._batch_folder(n)}/prepared")
+                and not path_exists(self.spark, f"{self._batch_folder(n)}/committed")]
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply one batch; change ids seen before are skipped."""
+        """Apply one batch; change ids applied before are skipped."""
+        for name in self.pending():
+            self.commit(name)
+        self.commit(self.prepare(changes))
+
+    def prepare(self, changes: DataFrame) -> str:
+        """Stage a batch and its effect on the touched years; return its name."""
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        folder = self._batch_folder(name)
         fresh = changes.distinct()
         done = self.applied()
         if done is not None:
-            fresh = fresh.join(done, "change_id", "left_anti")
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        fresh.write.mode("overwrite").parquet(f"{staging}/batch")
-        batch = self.spark.read.parquet(f"{staging}/batch")
+            fresh = fresh.join(done.select("change_id"), "change_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{folder}/batch")
+        batch = self.spark.read.parquet(f"{folder}/batch")
 
         winners = latest_changes(batch)
         stored = self.store.stored().join(
@@ -160,8 +189,8 @@ class RevenueRollup:
         new_rows = effective.filter(F.col("w.op") != "delete") \
             .select("id", *[F.col(f"w.{c}").alias(c) for c in ENCOUNTER_COLUMNS if c != "id"])
         delta = _rollup(old_rows, -1).unionByName(_rollup(new_rows, 1))
-        delta.write.mode("overwrite").parquet(f"{staging}/delta")
-        delta = self.spark.read.parquet(f"{staging}/delta")
+        delta.write.mode("overwrite").parquet(f"{folder}/delta")
+        delta = self.spark.read.parquet(f"{folder}/delta")
 
         current = self.spark.read.parquet(f"{self.path}/rollup")
         years = delta.select("year").distinct()
@@ -173,16 +202,23 @@ class RevenueRollup:
             F.sum("coverage_rows").cast("bigint").alias("coverage_rows"),
         )
         combined.select(*current.columns).write.mode("overwrite") \
-            .parquet(f"{staging}/rollup")
-        next_rollup = self.spark.read.parquet(f"{staging}/rollup")
-
+            .parquet(f"{folder}/rollup")
+        make_marker(self.spark, f"{folder}/prepared")
+        return name
+
+    def commit(self, name: str) -> None:
+        """Make a prepared batch visible; safe to repeat after an interruption."""
+        folder = self._batch_folder(name)
+        batch = self.spark.read.parquet(f"{folder}/batch")
         self.store.merge(batch)
         # Groups emptied by the batch stay as zero rows so that their year
         # partition is still rewritten; readers skip them.
-        next_rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        self.spark.read.parquet(f"{folder}/rollup").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic") \
             .partitionBy("year").parquet(f"{self.path}/rollup")
-        batch.select("change_id").write.mode("append").parquet(f"{self.path}/applied")
-        remove_path(self.spark, staging)
+        batch.select("change_id").write.mode("overwrite") \
+            .parquet(f"{self.path}/applied/batch={name}")
+        make_marker(self.spark, f"{folder}/committed")
 
     def table(self) -> DataFrame:
         """The maintained report: counts and rounded sums per year and class."""

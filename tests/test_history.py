@@ -70,3 +70,27 @@ def test_revenue_after_merge_matches_a_fresh_computation(spark, sf001, scratch):
     store.merge(changes)
     assert same_rows(rows_of(revenue_by_encounter_class(store.current())),
                      rows_of(revenue_by_encounter_class(apply_changes(encounters, changes))))
+
+
+def test_rollup_finishes_a_batch_left_prepared(spark, sf001, scratch):
+    """A run stopped after preparing a batch is completed by the next run, once."""
+    encounters = read_table(spark, sf001, "encounters")
+    changes = read_table(spark, sf001, "encounter_changes")
+    parts = batches(changes)
+    rollup = RevenueRollup(spark, f"{scratch}/rollup")
+    rollup.initialise(encounters)
+    rollup.apply(parts[0])
+    name = rollup.prepare(parts[1])
+    assert rollup.pending() == [name]
+    # The interrupted run got as far as merging the store, no further.
+    rollup.store.merge(spark.read.parquet(f"{scratch}/rollup/batches/{name}/batch"))
+    again = RevenueRollup(spark, f"{scratch}/rollup")
+    again.apply(parts[1])
+    again.apply(parts[2])
+    assert again.pending() == []
+    current = apply_changes(encounters, changes)
+    expected = current.groupBy(F.year("start").cast("bigint").alias("year"), "encounterclass") \
+        .agg(F.count(F.lit(1)).alias("num_encounter"),
+             F.round(F.sum("total_claim_cost"), 2).cast("double").alias("cost"),
+             F.round(F.sum("payer_coverage"), 2).cast("double").alias("coverage"))
+    assert same_rows(rows_of(again.table()), rows_of(expected))
