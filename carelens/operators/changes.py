@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.timeline import ScanAgg, prefix_scan, time_bucket
 from carelens.sources.schemas import ENCOUNTER_COLUMNS, IMAGE_COLUMNS
-from carelens.sources.storage import path_exists
+from carelens.sources.storage import child_folders, make_marker, path_exists
 
 
 VERSION_COLUMNS = ["_changed_at", "_change_id", "_deleted"]
@@ -120,9 +120,14 @@ class EncounterStore:
         bucket holds about as much as one shuffle partition of the table.
         """
         if self._buckets is None:
-            meta = f"{self.path}/buckets"
-            if path_exists(self.spark, meta):
-                self._buckets = self.spark.read.parquet(meta).first()["buckets"]
+            marks = [n for n in child_folders(self.spark, f"{self.path}/meta")
+                     if n.startswith("buckets-")]
+            if marks:
+                self._buckets = int(marks[0].split("-", 1)[1])
+            elif path_exists(self.spark, f"{self.path}/buckets"):
+                # Stores written before the marker kept the count in a table.
+                self._buckets = int(self.spark.read.parquet(f"{self.path}/buckets")
+                                    .first()["buckets"])
             else:
                 self._buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return self._buckets
@@ -143,8 +148,7 @@ class EncounterStore:
             F.lit(False).alias("_deleted"),
             id_bucket(self.buckets).alias("bucket"),
         )
-        self.spark.createDataFrame([(self.buckets,)], "buckets int") \
-            .write.mode("overwrite").parquet(f"{self.path}/buckets")
+        make_marker(self.spark, f"{self.path}/meta/buckets-{self.buckets}")
         rows.repartition("bucket").write.mode("overwrite") \
             .option("partitionOverwriteMode", "static") \
             .partitionBy("bucket").parquet(f"{self.path}/table")
