@@ -488,3 +488,8 @@ def uncovered_cost_share_by_payer_year(spark: SparkSession, data_dir: str) -> Da
     """Per start year and insurer name: the share of billed cost on uncovered visits."""
     t = _t(spark, data_dir)
     return coverage.uncovered_cost_share_by_payer_year(t.encounters, t.payers)
+
+
+def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters whose whole-hour stay exceeds their class's 99th percentile."""
+    return utilization.length_of_stay_outliers(_t(spark, data_dir).encounters)

@@ -403,3 +403,22 @@ SELECT cls.encounterclass, CAST(count(*) AS BIGINT) AS episodes, CAST(sum(n) AS
        {q.half_up('CAST(sum(' + q.hours('s', 't') + ') AS HUGEINT) * 100', 'count(*)')} AS mean_hours
 FROM ep JOIN cls ON cls.id = ep.episode_id GROUP BY 1 ORDER BY 2 DESC, 1
 """
+
+
+def length_of_stay_outliers(encounters: DataFrame, q: float = 0.99,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Distinct encounters whose whole-hour stay exceeds their class's q-quantile.
+
+    The threshold per class comes from ``percentile_approx`` (a bounded
+    summary per class and task, rank error 1/``accuracy``); it is one row
+    per class, so joining it back is a small-side join.  Stays without a
+    stop are not judged.
+    """
+    stays = _distinct_encounters(encounters, "encounterclass", "start", "stop", "patient") \
+        .filter(F.col("stop").isNotNull()) \
+        .withColumn("stay_hours", stay_hours("start", "stop"))
+    limits = stays.groupBy(F.col("encounterclass").alias("limit_class")).agg(
+        F.percentile_approx("stay_hours", q, accuracy).alias("threshold_hours"))
+    return stays.join(limits, F.col("encounterclass").eqNullSafe(F.col("limit_class"))) \
+        .filter(F.col("stay_hours") > F.col("threshold_hours")) \
+        .select("id", "encounterclass", "patient", "start", "stay_hours", "threshold_hours")

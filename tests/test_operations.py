@@ -119,3 +119,24 @@ def test_approx_cost_quantiles_are_data_values_within_rank_bounds(spark, sf001):
             assert v in xs
             assert sum(x <= v for x in xs) >= (q - 0.01) * len(xs)
             assert sum(x >= v for x in xs) >= (1 - q - 0.01) * len(xs)
+
+
+def test_stay_outliers_lie_above_a_high_rank_threshold(spark, sf001):
+    from carelens.functions.columns import stay_hours as hours_of
+    stays = read_table(spark, sf001, "encounters").distinct() \
+        .filter(F.col("stop").isNotNull()) \
+        .select("id", "encounterclass", hours_of("start", "stop").alias("h")).collect()
+    by_class = {}
+    for r in stays:
+        by_class.setdefault(r.encounterclass, []).append(r.h)
+    outliers = jobs.length_of_stay_outliers(spark, sf001).collect()
+    assert len({r.id for r in outliers}) == len(outliers)
+    thresholds = {}
+    for r in outliers:
+        assert r.stay_hours > r.threshold_hours
+        thresholds[r.encounterclass] = r.threshold_hours
+    for cls, t in thresholds.items():
+        xs = by_class[cls]
+        assert sum(x <= t for x in xs) >= 0.98 * len(xs)
+        flagged = sum(1 for r in outliers if r.encounterclass == cls)
+        assert flagged == sum(x > t for x in xs)
