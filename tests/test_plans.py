@@ -10,6 +10,7 @@ from tests.checks import STATEFUL, statements
 PURE = sorted(n for n in statements() if n not in STATEFUL and hasattr(jobs, n)) + [
     "approx_patients_per_year", "approx_stay_hours_quantiles",
     "approx_cost_quantiles_by_description", "stratified_encounter_sample",
+    "length_of_stay_outliers", "patient_identity_clusters",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
