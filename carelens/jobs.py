@@ -493,3 +493,14 @@ def uncovered_cost_share_by_payer_year(spark: SparkSession, data_dir: str) -> Da
 def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters whose whole-hour stay exceeds their class's 99th percentile."""
     return utilization.length_of_stay_outliers(_t(spark, data_dir).encounters)
+
+
+def readmission_rate_by_month_of_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month of discharge: index stays, readmitted within 30 days, rate."""
+    return readmission.readmission_rate_by_month_of_discharge(_t(spark, data_dir).encounters)
+
+
+def procedure_cost_share_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per encounter class: billed cost, procedure list cost, and the list cost's share."""
+    t = _t(spark, data_dir)
+    return procedures_report.procedure_cost_share_by_class(t.encounters, t.procedures)

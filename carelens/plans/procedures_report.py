@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import start_year
-from carelens.functions.numeric import mean, money
+from carelens.functions.numeric import mean, money, ratio
 from carelens.plans import sqltext as q
 
 
@@ -139,3 +139,41 @@ ENCOUNTERS_WITHOUT_PROCEDURES_SQL = """
 SELECT DISTINCT ON (id) id, encounterclass, start FROM encounters e
 WHERE NOT EXISTS (SELECT 1 FROM procedures p WHERE p.encounter = e.id)
 """
+
+
+def procedure_cost_share_by_class(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Per encounter class: billed cost, procedure list cost, and the list cost's share.
+
+    Procedures (identical copies collapsed) are summed per encounter first,
+    then joined to the distinct encounters, so the join is one row per
+    encounter on each side.  Encounters without procedures add billed cost
+    and no list cost; procedures of unknown encounters are ignored.
+    ``procedure_share_percent`` is NULL when the billed cost sums to 0.
+    """
+    work = _distinct_procedures(procedures).groupBy(F.col("encounter").alias("id")).agg(
+        F.sum("base_cost").alias("list_cost"))
+    visits = encounters.select("id", "encounterclass", "total_claim_cost").distinct()
+    grouped = visits.join(work, "id", "left").groupBy("encounterclass").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum("total_claim_cost").alias("billed"),
+        F.sum(F.coalesce(F.col("list_cost"), F.lit(0))).alias("listed"),
+    )
+    return grouped.select(
+        "encounterclass", "encounters", money("billed").alias("billed_cost"),
+        money("listed").alias("procedure_list_cost"),
+        ratio("listed", "billed", scale=100).alias("procedure_share_percent"),
+    ).orderBy(F.desc("billed_cost"), F.asc("encounterclass"))
+
+
+PROCEDURE_COST_SHARE_BY_CLASS_SQL = f"""
+WITH w AS (SELECT encounter, sum(base_cost) AS list_cost FROM (SELECT DISTINCT * FROM procedures)
+           GROUP BY 1),
+v AS (SELECT DISTINCT ON (id) id, encounterclass, total_claim_cost FROM encounters),
+g AS (SELECT v.encounterclass, count(*) AS encounters, sum(v.total_claim_cost) AS billed,
+             sum(coalesce(w.list_cost, 0)) AS listed
+      FROM v LEFT JOIN w ON w.encounter = v.id GROUP BY 1)
+SELECT encounterclass, CAST(encounters AS BIGINT) AS encounters, CAST(billed AS DOUBLE) AS billed_cost,
+       CAST(listed AS DOUBLE) AS procedure_list_cost,
+       {q.percent_money('listed', 'billed')} AS procedure_share_percent
+FROM g ORDER BY 3 DESC, 1
+"""

@@ -244,3 +244,28 @@ SELECT encounterclass, CAST(index_stays AS BIGINT) AS index_stays,
        {q.percent_count('readmitted', 'index_stays')} AS readmission_rate
 FROM s ORDER BY 4 DESC, 1
 """
+
+
+def readmission_rate_by_month_of_discharge(encounters: DataFrame,
+                                           days: int = READMISSION_DAYS) -> DataFrame:
+    """Per calendar month of discharge: index stays, readmitted within 30 days, rate."""
+    stays = readmissions_each_stay(encounters, days)
+    grouped = stays.groupBy(F.trunc(F.col("stop").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("index_stays"),
+        F.count_if("readmitted_30d").alias("readmitted"),
+    )
+    return grouped.select(
+        "month", "index_stays", "readmitted",
+        ratio("readmitted", "index_stays", scale=100, num="int", den="int")
+        .alias("readmission_rate"),
+    ).orderBy("month")
+
+
+READMISSION_RATE_BY_MONTH_OF_DISCHARGE_SQL = f"""
+WITH {_EACH_STAY_CTE},
+s AS (SELECT CAST(date_trunc('month', stop) AS DATE) AS month, count(*) AS index_stays,
+             count(CASE WHEN readmitted_30d THEN 1 END) AS readmitted FROM each_stay GROUP BY 1)
+SELECT month, CAST(index_stays AS BIGINT) AS index_stays, CAST(readmitted AS BIGINT) AS readmitted,
+       {q.percent_count('readmitted', 'index_stays')} AS readmission_rate
+FROM s ORDER BY 1
+"""
