@@ -25,7 +25,8 @@ ORDERED = {
     "coverage_by_procedure", "coverage_rate_by_payer", "covered_encounters_by_payer",
     "cost_by_patient", "cost_by_age_group", "age_group_descriptions", "cost_by_race",
     "cost_by_gender", "top_patients_by_out_of_pocket", "readmission_rate_by_class",
-    "episode_cost_by_class", "readmission_rate_by_month_of_discharge", "procedure_cost_share_by_class",
+    "episode_cost_by_class", "readmission_rate_by_month_of_discharge",
+    "procedure_cost_share_by_class",
 }
 
 # Reports that keep stored state between runs; they are checked separately.
