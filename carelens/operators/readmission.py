@@ -74,18 +74,22 @@ def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,
     adm = (admissions(encounters).select("id", "patient", "start", "stop", *extra)
            .distinct())
     types = dict(adm.dtypes)
-    starts = adm.select(
-        "patient", F.col("start").alias("t"), F.lit(1).alias("kind"), F.col("id").alias("tie"),
-        "id", F.lit(None).cast("timestamp_ntz").alias("stop"),
+    cand_type = "struct<s:timestamp_ntz,i:string>"
+    start_event = F.struct(
+        F.col("patient").alias("patient"), F.col("start").alias("t"), F.lit(1).alias("kind"),
+        F.col("id").alias("tie"), F.col("id").alias("id"),
+        F.lit(None).cast("timestamp_ntz").alias("stop"),
         F.struct(F.col("start").alias("s"), F.col("id").alias("i")).alias("cand"),
-        *[F.lit(None).cast(types[c]).alias(c) for c in extra],
-    )
-    stops = adm.filter(F.col("stop").isNotNull()).select(
-        "patient", F.col("stop").alias("t"), F.lit(0).alias("kind"), F.col("id").alias("tie"),
-        "id", "stop", F.lit(None).cast("struct<s:timestamp_ntz,i:string>").alias("cand"),
-        *extra,
-    )
-    events = starts.unionByName(stops).withColumn("bucket", time_bucket("t", bucket_seconds))
+        *[F.lit(None).cast(types[c]).alias(c) for c in extra])
+    stop_event = F.struct(
+        F.col("patient").alias("patient"), F.col("stop").alias("t"), F.lit(0).alias("kind"),
+        F.col("id").alias("tie"), F.col("id").alias("id"), F.col("stop").alias("stop"),
+        F.lit(None).cast(cand_type).alias("cand"), *[F.col(c).alias(c) for c in extra])
+    # Both events of an admission come from one pass over the de-duplicated
+    # admissions; a stay without a discharge has no discharge event.
+    events = adm.select(F.explode(F.array(start_event, stop_event)).alias("e")) \
+        .select("e.*").filter(F.col("t").isNotNull())
+    events = events.withColumn("bucket", time_bucket("t", bucket_seconds))
     scanned = prefix_scan(
         events, keys=["patient"], order=["t", "kind", "tie"], bucket="bucket",
         aggs=[ScanAgg("later", "min", F.col("cand"))], descending=True,
@@ -125,14 +129,18 @@ def readmission_alerts(encounters: DataFrame, days: int = READMISSION_DAYS,
     """
     adm = (admissions(encounters).select("id", "patient", "start", "stop")
            .distinct())
-    stays = adm.filter(F.col("stop").isNotNull()).select(
-        "patient", F.col("stop").alias("t"), F.lit(0).alias("kind"), "id",
-        F.lit(None).cast("timestamp_ntz").alias("start"),
+    done_type = "struct<s:timestamp_ntz,i:string>"
+    discharge = F.struct(
+        F.col("patient").alias("patient"), F.col("stop").alias("t"), F.lit(0).alias("kind"),
+        F.col("id").alias("id"), F.lit(None).cast("timestamp_ntz").alias("start"),
         F.struct(F.col("stop").alias("s"), F.col("id").alias("i")).alias("done"))
-    arrivals = adm.select(
-        "patient", F.col("start").alias("t"), F.lit(1).alias("kind"), "id", "start",
-        F.lit(None).cast("struct<s:timestamp_ntz,i:string>").alias("done"))
-    events = stays.unionByName(arrivals).withColumn("bucket", time_bucket("t", bucket_seconds))
+    arrival = F.struct(
+        F.col("patient").alias("patient"), F.col("start").alias("t"), F.lit(1).alias("kind"),
+        F.col("id").alias("id"), F.col("start").alias("start"),
+        F.lit(None).cast(done_type).alias("done"))
+    events = adm.select(F.explode(F.array(discharge, arrival)).alias("e")).select("e.*") \
+        .filter(F.col("t").isNotNull()) \
+        .withColumn("bucket", time_bucket("t", bucket_seconds))
     scanned = prefix_scan(events, ["patient"], ["t", "kind", "id"], "bucket",
                           [ScanAgg("prior", "max", F.col("done"))])
     starts = scanned.filter(F.col("kind") == 1).select("id", "patient", "start", "prior")
