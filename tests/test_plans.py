@@ -61,3 +61,11 @@ def test_timeline_windows_partition_by_time_bucket(spark, sf0001):
     for line in window_specs:
         spec = line.split("windowspecdefinition(")[1]
         assert spec.split(",")[1].strip().startswith("bucket"), line
+
+
+@pytest.mark.parametrize("name", ["readmissions_each_stay", "readmission_rate_by_year"])
+def test_stay_scans_read_encounters_once(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    df.collect()
+    final_plan = plan_text(df).split("Initial Plan")[0]
+    assert final_plan.count("FileScan parquet") == 1
