@@ -13,71 +13,68 @@ ENCOUNTER_RULES = [
 PROCEDURE_RULES = ["extra_copy", "unknown_encounter"]
 
 
-def _extra_copies(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each set of identical rows (exact, one shuffle)."""
-    return df.groupBy(*df.columns).count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("bad_rows"))
+def _copies(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with ``_n`` = how many identical rows it stands for.
+
+    Grouping by every column is exact; the map-side combine collapses
+    copies before the shuffle, so a large group of copies costs one row
+    per task.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def data_quality_report(encounters: DataFrame, patients: DataFrame, payers: DataFrame,
                         procedures: DataFrame) -> DataFrame:
     """Fourteen (table, rule, bad_rows) rows, every rule present even when 0.
 
-    Encounter rules are counted in one pass over encounters joined to the
-    patient and payer ids; the unknown-id checks use left joins to the
-    de-duplicated key sets, so no encounter row is multiplied.
+    Identical rows break the same rules, so each table is grouped into
+    distinct rows with their copy counts once; every rule is then a count
+    weighted by copies, and the surplus copies are ``sum(n - 1)``.  The
+    unknown-id checks use left joins to de-duplicated key sets, so no row is
+    multiplied.
     """
     people = patients.select(F.col("id").alias("patient"), "deathdate",
                              F.lit(True).alias("_known_patient")).distinct()
     insurers = payers.select(F.col("id").alias("payer"),
                              F.lit(True).alias("_known_payer")).distinct()
-    judged = encounters.select("patient", "payer", "start", "stop", "description",
-                               "total_claim_cost", "payer_coverage") \
-        .join(people, "patient", "left").join(insurers, "payer", "left")
+    enc_rows = _copies(encounters)
+    judged = enc_rows.join(people, "patient", "left").join(insurers, "payer", "left")
+    n = F.col("_n")
+
+    def weighted(condition):
+        return F.sum(F.when(condition, n).otherwise(0)).cast("bigint")
+
     counts = judged.agg(
-        F.count_if(F.col("stop").isNull()).alias("null_stop"),
-        F.count_if(F.col("stop") < F.col("start")).alias("stop_before_start"),
-        F.count_if(F.col("patient").isNull()).alias("null_patient"),
-        F.count_if(F.col("patient").isNotNull() & F.col("_known_patient").isNull())
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("extra_copy"),
+        weighted(F.col("stop").isNull()).alias("null_stop"),
+        weighted(F.col("stop") < F.col("start")).alias("stop_before_start"),
+        weighted(F.col("patient").isNull()).alias("null_patient"),
+        weighted(F.col("patient").isNotNull() & F.col("_known_patient").isNull())
         .alias("unknown_patient"),
-        F.count_if(F.col("payer").isNull()).alias("null_payer"),
-        F.count_if(F.col("payer").isNotNull() & F.col("_known_payer").isNull())
+        weighted(F.col("payer").isNull()).alias("null_payer"),
+        weighted(F.col("payer").isNotNull() & F.col("_known_payer").isNull())
         .alias("unknown_payer"),
-        F.count_if(F.col("description").isNull()).alias("null_description"),
-        F.count_if(F.col("payer_coverage").isNull()).alias("null_coverage"),
-        F.count_if(F.col("payer_coverage") < 0).alias("negative_coverage"),
-        F.count_if(F.col("payer_coverage") > F.col("total_claim_cost"))
+        weighted(F.col("description").isNull()).alias("null_description"),
+        weighted(F.col("payer_coverage").isNull()).alias("null_coverage"),
+        weighted(F.col("payer_coverage") < 0).alias("negative_coverage"),
+        weighted(F.col("payer_coverage") > F.col("total_claim_cost"))
         .alias("coverage_above_cost"),
-        F.count_if(F.col("start").cast("date") > F.col("deathdate")).alias("after_death"),
+        weighted(F.col("start").cast("date") > F.col("deathdate")).alias("after_death"),
     )
-    enc_copies = _extra_copies(encounters)
-    known_encounters = encounters.select(F.col("id").alias("encounter")).distinct() \
+    known_encounters = enc_rows.select(F.col("id").alias("encounter")).distinct() \
         .withColumn("_known", F.lit(True))
-    orphans = procedures.select("encounter").join(known_encounters, "encounter", "left") \
-        .agg(F.count_if(F.col("_known").isNull()).alias("unknown_encounter"))
-    proc_copies = _extra_copies(procedures)
+    proc_counts = _copies(procedures).join(known_encounters, "encounter", "left").agg(
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("extra_copy"),
+        weighted(F.col("_known").isNull()).alias("unknown_encounter"),
+    )
+
+    def stacked(frame: DataFrame, table: str, rules: list[str]) -> DataFrame:
+        return frame.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
+                     F.col(r).alias("bad_rows")) for r in rules])).alias("r")).select("r.*")
 
-    rules = [r for r in ENCOUNTER_RULES if r != "extra_copy"]
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit("encounters").alias("table_name"), F.lit(r).alias("rule"),
-                 F.col(r).cast("bigint").alias("bad_rows")) for r in rules])).alias("r")
-    ).select("r.*")
-    parts = [
-        enc_copies.select(F.lit("encounters").alias("table_name"),
-                          F.lit("extra_copy").alias("rule"),
-                          F.col("bad_rows").cast("bigint")),
-        stacked,
-        proc_copies.select(F.lit("procedures").alias("table_name"),
-                           F.lit("extra_copy").alias("rule"),
-                           F.col("bad_rows").cast("bigint")),
-        orphans.select(F.lit("procedures").alias("table_name"),
-                       F.lit("unknown_encounter").alias("rule"),
-                       F.col("unknown_encounter").cast("bigint").alias("bad_rows")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stacked(counts, "encounters", ENCOUNTER_RULES).unionByName(
+        stacked(proc_counts, "procedures", PROCEDURE_RULES))
 
 
 DATA_QUALITY_REPORT_SQL = """
