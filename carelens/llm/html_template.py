@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 #: An opening tag of the first ends an open element of the others.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = ("article", "main")
+#: Elements that are text blocks and not regions of a page.
+TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption".split())
 NEVER = set("head script style textarea title noscript iframe template nav footer aside form button select svg canvas object menu dialog".split())
 #: Words in a class, id or role that tell what isn't part of an article.
 ASIDE = set("ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
@@ -115,33 +118,33 @@ def is_aside(path: str) -> bool:
     return False
 
 
-def content_slots(template: dict[str, int]) -> list[str]:
-    """Template elements that hold the article, given the characters in each
-    element's own blocks: those named so, else the innermost element with more
-    than half of the text that could belong to an article."""
-    usable = {path: size for path, size in template.items() if not is_aside(path)}
-    named = [path for path in usable if path.rpartition("/")[2].split(".")[0] in MAIN]
+def content_slots(template: list[tuple[str, int, bool]]) -> list[str]:
+    """Template elements that hold the article, from the path of each element,
+    the characters in its own blocks, and whether it stands once on a page:
+    those named so, else the innermost one that stands once and holds more than
+    half of the text that could belong to an article."""
+    usable = [element for element in template if not is_aside(element[0])]
+    name = lambda path: path.rpartition("/")[2].split(".")[0]
+    named = [path for path, _, _ in usable if name(path) in MAIN]
     if named:
         return [path for path in named if not any(path.startswith(other + "/") for other in named)]
-    total = sum(usable.values())
-    inside = {path: sum(n for other, n in usable.items() if (other + "/").startswith(path + "/")) for path in usable}
-    large = [path for path, size in inside.items() if 2 * size > total]
+    inside = lambda path: sum(size for other, size, _ in usable if (other + "/").startswith(path + "/"))
+    total = sum(size for _, size, _ in usable)
+    large = [path for path, _, once in usable if once and name(path) not in TEXT and 2 * inside(path) > total]
     return [max(large, key=lambda path: (path.count("/"), path))] if large else [""]
 
 
-def article(page: str, template: list[tuple[str, int]], fixed: set[int]) -> str:
+def article(page: str, template: list[tuple[str, int, bool]], fixed: set[int]) -> str:
     """The text in the content slots of a page.  A page without any of them
     has a template of its own."""
-    _, blocks = page_blocks(page)
-    slots = content_slots(dict(template))
+    paths, blocks = page_blocks(page)
+    slots = content_slots(template)
     inside = lambda path: any((path + "/").startswith(slot + "/") for slot in slots)
     if not any(inside(path) for path, _ in blocks):
-        sizes: dict[str, int] = {}
+        times, sizes = Counter(paths), Counter()
         for path, text in blocks:
-            for depth in range(1, path.count("/") + 1):
-                sizes.setdefault("/".join(path.split("/")[:depth + 1]), 0)
-            sizes[path] = sizes.get(path, 0) + len(text)
-        slots = content_slots(sizes)
+            sizes[path] += len(text)
+        slots = content_slots([(path, sizes[path], n == 1) for path, n in times.items()])
     named = any(slot.rpartition("/")[2].split(".")[0] in MAIN for slot in slots)
     return "\n\n".join(text for path, text in blocks if inside(path) and not is_aside(path) and (named or token_hash(text) not in fixed))
 
@@ -177,17 +180,19 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
                  pa.array(times, pa.int64()), pa.array(size, pa.int64())], ["host", "page", "path", "fixed", "times", "size"])
 
     page_hash = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 32))
-    vectors = (
+    vectors = stored(
         pages.select(host_of().alias("host"), page_hash.alias("page"), "html")
         .mapInArrow(tokens, "host string, page long, path string, fixed long, times long, size long")
         .groupBy("host", "path", "fixed").agg(
             F.sum(F.col("page") * F.col("times")).alias("vector"), F.sum("times").alias("times"), F.count("*").alias("pages"), F.sum("size").alias("size"))
-    )
-    classes = vectors.groupBy("host", "vector", "times", "pages").agg(
-        F.collect_list(F.when(F.col("path").isNotNull(), F.struct("path", F.ceil(F.col("size") / F.col("pages")).alias("size")))).alias("elements"),
-        F.collect_list(F.when(F.col("pages") >= least_pages, F.col("fixed"))).alias("texts"))
-    # The page itself has the empty path; its class is the outer template.
-    return classes.filter(F.exists("elements", lambda e: e["path"] == "")).select("host", "elements", "texts")
+        .filter(F.col("path").isNotNull() | (F.col("pages") >= least_pages)), "page-tokens")
+    # The page itself has the empty path; its class is the outer template, and
+    # elements that stand on every page more often nest inside.
+    whole = vectors.filter("path = ''").select("host", F.struct("vector", "times").alias("once"), F.col("pages").alias("all_pages"))
+    once = F.struct("vector", "times") == F.col("once")
+    return vectors.join(whole, "host").filter(F.col("pages") == F.col("all_pages")).groupBy("host").agg(
+        F.collect_list(F.when(F.col("path").isNotNull(), F.struct("path", F.ceil(F.col("size") / F.col("pages")).alias("size"), once.alias("once")))).alias("elements"),
+        F.collect_list(F.when(once, F.col("fixed"))).alias("texts"))
 
 
 def host_of() -> Column:
@@ -206,7 +211,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, elements, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "elements", "texts")), strict=True):
-                texts.append(article(page or "", [(e["path"], e["size"]) for e in elements or []], set(fixed or [])))
+                texts.append(article(page or "", [tuple(e.values()) for e in elements or []], set(fixed or [])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])

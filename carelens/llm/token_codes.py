@@ -32,14 +32,16 @@ FILE_TOKENS = 8_000_000
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 800_000
 RANK_BLOCK = 512
+SIGNS = b"!#$%&()*+,-./0123456789:;=?@[]^_{}~"
 MAGIC = b"CLTOKEN1"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space.
+    """Encodes texts with a tokenizer that ignores case and drops white space.
 
     Such a tokenizer treats every piece between ASCII white space on its own,
-    so the ids of a piece are worked out once and remembered.
+    and signs or digits after a letter apart from it.  So the ids of each word
+    are worked out once, without the signs at its end, and remembered.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,18 +49,34 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        data = text.encode()
+        return (data if b"<|" in data else data.lower()).split()  # names of special tokens keep their case
+
+    @staticmethod
+    def _cut(word: bytes) -> tuple[bytes, bytes]:
+        """A word and the signs at its end, where they are encoded apart."""
+        bare = word.rstrip(SIGNS)
+        if not bare or b"<|" in word or not bare.decode()[-1].isalpha():
+            return word, b""
+        return bare, word[len(bare):]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.encode().split() for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known = {b"": b""}
         known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
+        cuts = {word: self._cut(word) for words in split for word in words if word not in known}
+        new = list({part for cut in cuts.values() for part in cut if part not in known})
+        found = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
+        for part, encoding in zip(new, found, strict=True):
+            known[part] = np.array(encoding.ids, "<u4").tobytes()
+        for word, (bare, signs) in cuts.items():
+            known[word] = known[bare] + known[signs]
         return [b"".join([known[word] for word in words]) for words in split]
 
 
