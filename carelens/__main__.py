@@ -1,9 +1,11 @@
 """Command line: run one report over a folder of hospital tables.
 
     python -m carelens <report> <data_dir> [--out PATH] [--show N] [--master URL]
+                       [--as-of DATE] [--age-group BAND]
 
 Without ``--out`` the first rows are printed; with it the report is written
-as Parquet (replacing what was there).  ``python -m carelens --list`` names
+as Parquet (replacing what was there).  ``--as-of`` and ``--age-group`` set
+the date and the age band of reports that use them.  ``python -m carelens --list`` names
 the available reports.
 """
 
@@ -30,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--as-of", help="date at which ages are measured, such as 2024-06-30")
+    parser.add_argument("--age-group", help="age band, such as 31-40")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.report:
@@ -37,8 +41,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.data_dir:
         parser.error("data_dir is required")
+    options = {name: value for name in ("as_of", "age_group") if (value := getattr(args, name)) is not None}
+    for name in options:
+        if name not in inspect.signature(reports[args.report]).parameters:
+            parser.error(f"{args.report} does not use --{name.replace('_', '-')}")
     spark = build_session(master=args.master)
-    result = reports[args.report](spark, args.data_dir)
+    result = reports[args.report](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -3,7 +3,8 @@
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``encounters.parquet``, ``patients.parquet``, ``payers.parquet``,
 ``procedures.parquet`` and ``encounter_changes.parquet``, and returns the
-report as a lazy DataFrame.  Jobs that maintain stored tables write them
+report as a lazy DataFrame.  Reports that depend on ages also take the date
+``as_of`` which they are measured at.  Jobs that maintain stored tables write them
 under :func:`carelens.session.table_location`.
 """
 
@@ -123,10 +124,10 @@ def readmission_rate_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission.readmission_rate_30d(_t(spark, data_dir).encounters)
 
 
-def readmission_rate_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_rate_by_age_group(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Readmission rate per age band, counting distinct patients."""
     t = _t(spark, data_dir)
-    return readmission.readmission_rate_by_age_group(t.encounters, t.patients)
+    return readmission.readmission_rate_by_age_group(t.encounters, t.patients, as_of)
 
 
 def patient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,22 +152,22 @@ def readmission_rate_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Demographics
-def cost_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_by_patient(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per cleaned patient name: mean age over visits, mean cost and mean coverage."""
     t = _t(spark, data_dir)
-    return demographics.cost_by_patient(t.encounters, t.patients)
+    return demographics.cost_by_patient(t.encounters, t.patients, as_of)
 
 
-def cost_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_by_age_group(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per age band: distinct patients, mean cost, mean coverage, covered fraction."""
     t = _t(spark, data_dir)
-    return demographics.cost_by_age_group(t.encounters, t.patients)
+    return demographics.cost_by_age_group(t.encounters, t.patients, as_of)
 
 
-def age_group_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_descriptions(spark: SparkSession, data_dir: str, as_of=None, age_group: str = "31-40") -> DataFrame:
     """Within one age band, per encounter description: patients, means, fraction."""
     t = _t(spark, data_dir)
-    return demographics.age_group_descriptions(t.encounters, t.patients)
+    return demographics.age_group_descriptions(t.encounters, t.patients, as_of, age_group)
 
 
 def cost_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +188,9 @@ def cost_by_race_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.cost_by_race_and_gender(t.encounters, t.patients)
 
 
-def patient_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_age_groups(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every patient's calendar-year age and age band as of a date."""
-    return demographics.patient_age_groups(_t(spark, data_dir).patients)
+    return demographics.patient_age_groups(_t(spark, data_dir).patients, as_of)
 
 
 def patient_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,15 +198,15 @@ def patient_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.patient_display_names(_t(spark, data_dir).patients)
 
 
-def patients_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def patients_by_age_group(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Registered patients per age band, split into living and deceased."""
-    return demographics.patients_by_age_group(_t(spark, data_dir).patients)
+    return demographics.patients_by_age_group(_t(spark, data_dir).patients, as_of)
 
 
-def encounters_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_with_demographics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One row per distinct encounter of a known patient, with age, band, race, gender."""
     t = _t(spark, data_dir)
-    return demographics.encounters_with_demographics(t.encounters, t.patients)
+    return demographics.encounters_with_demographics(t.encounters, t.patients, as_of)
 
 
 # Visits over time
@@ -454,12 +455,12 @@ def encounter_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_location(spark, data_dir, "encounter_mart"), mart)
 
 
-def publish_hospital_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_hospital_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Run the twenty-two analyses, write each to its own table and list the row counts."""
     t = _t(spark, data_dir)
     return publishing.publish_hospital_report(
         spark, table_location(spark, data_dir, "hospital_report"),
-        t.encounters, t.patients, t.payers, t.procedures)
+        t.encounters, t.patients, t.payers, t.procedures, as_of)
 
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,3 +505,25 @@ def procedure_cost_share_by_class(spark: SparkSession, data_dir: str) -> DataFra
     """Per encounter class: billed cost, procedure list cost, and the list cost's share."""
     t = _t(spark, data_dir)
     return procedures_report.procedure_cost_share_by_class(t.encounters, t.procedures)
+
+
+def patient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first year's patients who come back in each later year."""
+    return utilization.patient_retention(_t(spark, data_dir).encounters)
+
+
+def high_cost_claimants_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients in the top percent of each year's billed cost."""
+    return revenue.high_cost_claimants_by_year(_t(spark, data_dir).encounters)
+
+
+def payer_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each patient's insurer changes between visits."""
+    t = _t(spark, data_dir)
+    return coverage.payer_switches(t.encounters, t.payers)
+
+
+def mortality_30d_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths within thirty days of admission, per diagnosis."""
+    t = _t(spark, data_dir)
+    return readmission.mortality_30d_by_diagnosis(t.encounters, t.patients)

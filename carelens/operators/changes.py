@@ -4,23 +4,23 @@ The feed holds full row images keyed by encounter id.  For every id the
 change with the greatest ``(changed_at, change_id)`` wins, whatever order
 the feed arrives in and however often a change is redelivered.
 
-``EncounterStore`` keeps the current encounters as a Parquet table
-hash-partitioned by id into a fixed number of buckets.  Each stored row
-carries the version of the change that produced it, and deletes stay as
-tombstones, so a change that arrives after a newer one loses.  A merge
-rewrites only the buckets that a batch touches: the affected buckets are
-pruned at the scan (dynamic partition pruning), merged, and written back
-with a dynamic partition overwrite that swaps them in at commit.
+``EncounterStore`` keeps the current encounters as a base table plus the
+winning changes of every batch merged since.  A merge only adds files, in
+proportion to its batch; reading resolves base and changes by version.  Nothing
+that was written is changed or deleted, so an interrupted merge leaves the
+table as it was, and repeating it is harmless.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.timeline import ScanAgg, prefix_scan, time_bucket
-from carelens.sources.schemas import ENCOUNTER_COLUMNS, IMAGE_COLUMNS
-from carelens.sources.storage import child_folders, make_marker, path_exists
+from carelens.sources.schemas import ENCOUNTER_COLUMNS, IMAGE_COLUMNS, SCHEMAS
+from carelens.sources.storage import child_folders, path_exists
 
 
 VERSION_COLUMNS = ["_changed_at", "_change_id", "_deleted"]
@@ -100,89 +100,89 @@ def encounter_versions(encounters: DataFrame, changes: DataFrame,
     )
 
 
-def id_bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+def resolve(base: DataFrame, winners: DataFrame) -> DataFrame:
+    """Versioned rows after newer winning changes have replaced older rows."""
+    joined = base.alias("s").join(winners.alias("w"), "id", "full_outer")
+    newer = F.col("w.change_id").isNotNull() & (
+        F.col("s._change_id").isNull()
+        | (F.struct("w.changed_at", "w.change_id") > F.struct("s._changed_at", "s._change_id")))
+    pairs = [*((c, F.col(f"w.{c}")) for c in IMAGE_COLUMNS), ("_changed_at", F.col("w.changed_at")),
+             ("_change_id", F.col("w.change_id")), ("_deleted", F.col("w.op") == "delete")]
+    return joined.select("id", *[F.when(newer, change).otherwise(F.col(f"s.{c}")).alias(c) for c, change in pairs])
 
 
 class EncounterStore:
-    """The current encounters kept in place at ``path``, bucketed by id."""
+    """The current encounters kept at ``path``.
+
+    ``path`` holds numbered generations, each a folder with ``base`` and
+    ``changes/<batch>``.  A folder counts once its ``_SUCCESS`` file is there,
+    and the newest generation with a complete base is the current one.  One
+    writer at a time.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._buckets = buckets
-
-    @property
-    def buckets(self) -> int:
-        """Bucket count: fixed when the table is created and stored beside it.
-
-        New tables default to the session's shuffle partition count, so a
-        bucket holds about as much as one shuffle partition of the table.
-        """
-        if self._buckets is None:
-            marks = [n for n in child_folders(self.spark, f"{self.path}/meta")
-                     if n.startswith("buckets-")]
-            if marks:
-                self._buckets = int(marks[0].split("-", 1)[1])
-            elif path_exists(self.spark, f"{self.path}/buckets"):
-                # Stores written before the marker kept the count in a table.
-                self._buckets = int(self.spark.read.parquet(f"{self.path}/buckets")
-                                    .first()["buckets"])
-            else:
-                self._buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._buckets
+
+    def _complete(self, folder: str) -> bool:
+        return path_exists(self.spark, f"{folder}/_SUCCESS")
+
+    def _generations(self) -> list[str]:
+        return [f"{self.path}/{n}" for n in child_folders(self.spark, self.path) if n.startswith("generation-")]
+
+    def _current(self) -> str | None:
+        return next((g for g in reversed(self._generations()) if self._complete(f"{g}/base")), None)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/table/_SUCCESS")
+        return self._current() is not None
 
-    def stored(self) -> DataFrame:
-        """Every stored row, tombstones and version columns included."""
-        return self.spark.read.parquet(f"{self.path}/table")
+    def _write_generation(self, rows: DataFrame) -> None:
+        number = len(self._generations())
+        rows.select(*ENCOUNTER_COLUMNS, *VERSION_COLUMNS).write.parquet(f"{self.path}/generation-{number:06d}/base")
 
     def initialise(self, encounters: DataFrame) -> None:
-        """Write the export as the starting table (identical copies collapse)."""
-        rows = encounters.select(*ENCOUNTER_COLUMNS).distinct().select(
-            *ENCOUNTER_COLUMNS,
-            F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
-            F.lit(None).cast("bigint").alias("_change_id"),
-            F.lit(False).alias("_deleted"),
-            id_bucket(self.buckets).alias("bucket"),
-        )
-        make_marker(self.spark, f"{self.path}/meta/buckets-{self.buckets}")
-        rows.repartition("bucket").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static") \
-            .partitionBy("bucket").parquet(f"{self.path}/table")
+        """Start from an export (identical copies collapse)."""
+        self._write_generation(encounters.select(*ENCOUNTER_COLUMNS).distinct().select(
+            "*", F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
+            F.lit(None).cast("bigint").alias("_change_id"), F.lit(False).alias("_deleted")))
+
+    def batches(self) -> list[str]:
+        """Names of all merged batches, those folded into a newer base included."""
+        return [n for g in self._generations() for n in child_folders(self.spark, f"{g}/changes")
+                if self._complete(f"{g}/changes/{n}")]
+
+    def _changes(self) -> DataFrame | None:
+        """The changes merged since the current base was written."""
+        top = f"{self._current()}/changes"
+        paths = [f"{top}/{n}" for n in child_folders(self.spark, top) if self._complete(f"{top}/{n}")]
+        return self.spark.read.schema(SCHEMAS["encounter_changes"]).parquet(*paths) if paths else None
+
+    def stored(self) -> DataFrame:
+        """The latest version of every id, deleted ones included."""
+        base = self.spark.read.parquet(f"{self._current()}/base")
+        changes = self._changes()
+        return base if changes is None else resolve(base, latest_changes(changes))
 
     def current(self) -> DataFrame:
-        """The live encounters: stored rows that are not tombstones."""
+        """The live encounters."""
         return self.stored().filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes; older or redelivered changes have no effect."""
-        winners = latest_changes(changes).withColumn("bucket", id_bucket(self.buckets))
-        affected = winners.select("bucket").distinct()
-        stored = self.stored().join(affected, "bucket", "left_semi")
-        joined = stored.alias("s").join(winners.alias("w"), ["id", "bucket"], "full_outer")
-        newer = F.col("w.change_id").isNotNull() & (
-            F.col("s._change_id").isNull()
-            | (F.struct(F.col("w.changed_at"), F.col("w.change_id"))
-               > F.struct(F.col("s._changed_at"), F.col("s._change_id"))))
-        merged = joined.select(
-            "id",
-            *[F.when(newer, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-              for c in IMAGE_COLUMNS],
-            F.when(newer, F.col("w.changed_at")).otherwise(F.col("s._changed_at"))
-            .alias("_changed_at"),
-            F.when(newer, F.col("w.change_id")).otherwise(F.col("s._change_id"))
-            .alias("_change_id"),
-            F.when(newer, F.col("w.op") == "delete").otherwise(F.col("s._deleted"))
-            .alias("_deleted"),
-            "bucket",
-        )
-        # A dynamic overwrite replaces exactly the buckets written, and only
-        # when the job commits, so the stored rows read above stay readable
-        # for every task (and every retried task) of this job.
-        (merged.select(*ENCOUNTER_COLUMNS, *VERSION_COLUMNS, "bucket")
-         .repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{self.path}/table"))
+    def fresh(self, changes: DataFrame) -> DataFrame:
+        """Winning changes of a batch that no merged change has overtaken."""
+        winners, merged = latest_changes(changes), self._changes()
+        if merged is None:
+            return winners
+        known = latest_changes(merged).select("id", F.struct("changed_at", "change_id").alias("version")).alias("k")
+        return winners.alias("w").join(
+            known, (F.col("w.id") == F.col("k.id")) & (F.col("k.version") >= F.struct("w.changed_at", "w.change_id")), "left_anti")
+
+    def merge(self, changes: DataFrame, name: str | None = None) -> None:
+        """Add a batch of changes; older or redelivered ones have no effect."""
+        columns = SCHEMAS["encounter_changes"].fieldNames()
+        self.fresh(changes).select(*columns).write.parquet(f"{self._current()}/changes/{name or uuid.uuid4().hex}")
+
+    def fold(self) -> None:
+        """Write a new base with all changes in it, which then takes over.
+
+        Call it now and then, when many changes make reading slow."""
+        self._write_generation(self.stored())

@@ -10,14 +10,14 @@ Two definitions are in use:
   an index stay, and the next admission of the same patient starting at or
   after that discharge decides whether it was followed within 30 days.
 
-Both are built from aggregates and joins keyed by patient, or from the
+The first is built from one summary per patient and day, the second from the
 bucketed timeline scan, so a patient with very many admissions never lands
 in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_admission
@@ -43,17 +43,14 @@ def patient_readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) ->
     Every stored admission row counts.  ``readmissions`` is 0 when all of the
     patient's admissions lack a stop.
     """
-    adm = admissions(encounters).select("patient", "start", "stop")
-    first = adm.groupBy("patient").agg(F.min("stop").alias("discharge_date"))
-    inside = F.col("start").between(F.col("discharge_date"),
-                                    days_after("discharge_date", days))
-    # discharge_date depends on patient alone, so grouping by both keeps one
-    # row per patient while carrying the date through the same aggregate.
-    return (
-        adm.join(first, "patient")
-        .groupBy("patient", "discharge_date")
-        .agg(F.count(F.lit(1)).alias("admissions"), F.count_if(inside).alias("readmissions"))
-    )
+    # One row per patient and day of admission: the window over a patient sees
+    # days, not admissions, however many of them one patient has.
+    days_of = admissions(encounters).groupBy("patient", F.to_date("start").alias("day")).agg(
+        F.min("stop").alias("stop"), F.collect_list("start").alias("starts"), F.count(F.lit(1)).alias("admissions"))
+    discharge = F.min("stop").over(Window.partitionBy("patient"))
+    inside = F.size(F.filter("starts", lambda s: s.between(F.col("discharge_date"), days_after("discharge_date", days))))
+    return days_of.withColumn("discharge_date", discharge).groupBy("patient", "discharge_date").agg(
+        F.sum("admissions").alias("admissions"), F.sum(inside.cast("bigint")).alias("readmissions"))
 
 
 def readmissions_each_stay(encounters: DataFrame, days: int = READMISSION_DAYS,

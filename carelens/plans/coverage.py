@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from carelens.functions.columns import start_year
 from carelens.functions.numeric import money, ratio
 from carelens.operators.measures import coverage_split
+from carelens.operators.timeline import ScanAgg, prefix_scan, time_bucket
 from carelens.plans import sqltext as q
 
 
@@ -230,3 +231,29 @@ SELECT year, name, CAST(encounters AS BIGINT) AS encounters, CAST(c AS DOUBLE) A
        CAST(u AS DOUBLE) AS uncovered, {q.percent_money('u', 'c')} AS uncovered_percent
 FROM n ORDER BY 1, 2
 """
+
+
+def payer_switches(encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """Per patient, how often the insurer's name changes from one visit to the next.
+
+    Visits without a known insurer are passed over.  The share of patients
+    who switch at least once stands on every row.
+    """
+    visits = encounters.select("id", "patient", "start", "payer").filter(F.col("patient").isNotNull()).distinct() \
+        .join(payers.select(F.col("id").alias("payer"), "name"), "payer") \
+        .withColumn("bucket", time_bucket("start"))
+    before = prefix_scan(visits, ["patient"], ["start", "id"], "bucket", [
+        ScanAgg("before", "max", F.struct("start", "id", "name"))])
+    found = before.groupBy("patient").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("before.name") != F.col("name")).alias("switches"))
+    share = found.agg(ratio(F.count_if(F.col("switches") > 0), F.count(F.lit(1)), scale=100, num="int", den="int"))
+    return found.withColumn("switcher_percent", share.scalar())
+
+
+PAYER_SWITCHES_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) id, patient, start, payer FROM encounters WHERE patient IS NOT NULL),
+v AS (SELECT patient, name, lag(name) OVER (PARTITION BY patient ORDER BY start, e.id) AS before
+      FROM e JOIN payers ON payers.id = e.payer),
+s AS (SELECT patient, count(*) AS visits, count(*) FILTER (name <> before) AS switches FROM v GROUP BY 1)
+SELECT *, round((SELECT count(*) FILTER (switches > 0) * 100.0 / count(*) FROM s), 2) AS switcher_percent FROM s
+"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,10 @@ from carelens.operators.changes import (
     EncounterStore,
     apply_changes,
     encounter_versions,
-    latest_changes,
+    resolve,
 )
 from carelens.sources.schemas import ENCOUNTER_COLUMNS
-from carelens.sources.storage import child_folders, make_marker, path_exists
+from carelens.sources.storage import path_exists
 
 _MERGED_CTE = """
 base AS (SELECT DISTINCT ON (id) * FROM encounters),
@@ -113,20 +112,14 @@ def _rollup(rows: DataFrame, sign: int = 1) -> DataFrame:
 class RevenueRollup:
     """Yearly revenue by class, maintained incrementally from change batches.
 
-    Layout under ``path``: ``store`` (the current encounters, see
-    :class:`EncounterStore`), ``rollup`` (sums per year and class,
-    partitioned by year), ``applied`` (change ids already applied, one
-    folder per batch) and ``batches`` (one staging folder per batch).
-
-    A batch is applied in two phases.  *Prepare* stages the new changes,
-    their effect on the sums (old rows subtracted, new rows added) and the
-    next state of the touched years, then marks the batch prepared.
-    *Commit* merges the changes into the store, swaps the touched year
-    partitions in, records the change ids and marks the batch committed;
-    each of these steps can be repeated without changing the result.  A run
-    first commits any batch an interrupted run left prepared, so a crash at
-    any point neither loses nor double-counts a change.  Only the year
-    partitions a batch changes are rewritten.  One writer at a time.
+    Layout under ``path``: ``store`` (the encounters, see
+    :class:`EncounterStore`), ``sums`` (per year and class when the roll-up
+    began) and ``effects/<batch>`` (what each batch added to or took from the
+    groups it affects).  The table is the sum of these.
+
+    A batch's effects are written before its changes, and count only once the
+    store has the changes.  So a run that stops anywhere in between neither
+    loses nor double-counts a change.  One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -135,95 +128,35 @@ class RevenueRollup:
         self.store = EncounterStore(spark, f"{self.path}/store")
 
     def initialised(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/rollup/_SUCCESS")
+        return path_exists(self.spark, f"{self.path}/sums/_SUCCESS")
 
     def initialise(self, encounters: DataFrame) -> None:
         self.store.initialise(encounters)
-        _rollup(self.store.current()).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("year") \
-            .parquet(f"{self.path}/rollup")
-
-    def applied(self) -> DataFrame | None:
-        if not child_folders(self.spark, f"{self.path}/applied"):
-            return None
-        return self.spark.read.schema("change_id bigint, batch string") \
-            .parquet(f"{self.path}/applied")
-
-    def _batch_folder(self, name: str) -> str:
-        return f"{self.path}/batches/{name}"
-
-    def pending(self) -> list[str]:
-        """Prepared batches whose commit has not finished, oldest first."""
-        names = child_folders(self.spark, f"{self.path}/batches")
-        return [n for n in names
-                if path_exists(self.spark, f"{self._batch_folder(n)}/prepared")
-                and not path_exists(self.spark, f"{self._batch_folder(n)}/committed")]
+        _rollup(self.store.current()).write.mode("overwrite").parquet(f"{self.path}/sums")
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply one batch; change ids applied before are skipped."""
-        for name in self.pending():
-            self.commit(name)
-        self.commit(self.prepare(changes))
-
-    def prepare(self, changes: DataFrame) -> str:
-        """Stage a batch and its effect on the touched years; return its name."""
-        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        folder = self._batch_folder(name)
-        fresh = changes.distinct()
-        done = self.applied()
-        if done is not None:
-            fresh = fresh.join(done.select("change_id"), "change_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{folder}/batch")
-        batch = self.spark.read.parquet(f"{folder}/batch")
-
-        winners = latest_changes(batch)
-        stored = self.store.stored().join(
-            winners.select("id"), "id", "left_semi").alias("s")
-        paired = winners.alias("w").join(stored, "id", "left")
-        newer = F.col("s._change_id").isNull() | (
-            F.struct(F.col("w.changed_at"), F.col("w.change_id"))
-            > F.struct(F.col("s._changed_at"), F.col("s._change_id")))
-        effective = paired.filter(newer)
-        old_rows = effective.filter(F.col("s.id").isNotNull() & ~F.col("s._deleted")) \
-            .select(*[F.col(f"s.{c}").alias(c) for c in ENCOUNTER_COLUMNS])
-        new_rows = effective.filter(F.col("w.op") != "delete") \
-            .select("id", *[F.col(f"w.{c}").alias(c) for c in ENCOUNTER_COLUMNS if c != "id"])
-        delta = _rollup(old_rows, -1).unionByName(_rollup(new_rows, 1))
-        delta.write.mode("overwrite").parquet(f"{folder}/delta")
-        delta = self.spark.read.parquet(f"{folder}/delta")
-
-        current = self.spark.read.parquet(f"{self.path}/rollup")
-        years = delta.select("year").distinct()
-        touched = current.join(years, "year", "left_semi")
-        combined = touched.unionByName(delta).groupBy("year", "encounterclass").agg(
+        """Apply one batch; changes applied before have no effect."""
+        name = uuid.uuid4().hex
+        fresh = self.store.fresh(changes)
+        versioned = self.store.stored().join(fresh.select("id"), "id", "left_semi")
+        before = versioned.filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
+        after = resolve(versioned, fresh).filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
+        self._sum(_rollup(before, -1).unionByName(_rollup(after))).write.parquet(f"{self.path}/effects/{name}")
+        self.store.merge(changes, name)
+
+    @staticmethod
+    def _sum(groups: DataFrame) -> DataFrame:
+        return groups.groupBy("year", "encounterclass").agg(
             F.sum("num_encounter").cast("bigint").alias("num_encounter"),
             F.sum("cost_sum").cast(_SUM).alias("cost_sum"),
             F.sum("coverage_sum").cast(_SUM).alias("coverage_sum"),
-            F.sum("coverage_rows").cast("bigint").alias("coverage_rows"),
-        )
-        combined.select(*current.columns).write.mode("overwrite") \
-            .parquet(f"{folder}/rollup")
-        make_marker(self.spark, f"{folder}/prepared")
-        return name
-
-    def commit(self, name: str) -> None:
-        """Make a prepared batch visible; safe to repeat after an interruption."""
-        folder = self._batch_folder(name)
-        batch = self.spark.read.parquet(f"{folder}/batch")
-        self.store.merge(batch)
-        # Groups emptied by the batch stay as zero rows so that their year
-        # partition is still rewritten; readers skip them.
-        self.spark.read.parquet(f"{folder}/rollup").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("year").parquet(f"{self.path}/rollup")
-        batch.select("change_id").write.mode("overwrite") \
-            .parquet(f"{self.path}/applied/batch={name}")
-        make_marker(self.spark, f"{folder}/committed")
+            F.sum("coverage_rows").cast("bigint").alias("coverage_rows"))
 
     def table(self) -> DataFrame:
         """The maintained report: counts and rounded sums per year and class."""
-        rollup = self.spark.read.parquet(f"{self.path}/rollup")
-        return rollup.filter(F.col("num_encounter") > 0).select(
+        effects = [f"{self.path}/effects/{name}" for name in self.store.batches()]
+        groups = self._sum(self.spark.read.parquet(f"{self.path}/sums", *effects))
+        return groups.filter(F.col("num_encounter") > 0).select(
             F.col("year").cast("bigint"), "encounterclass", "num_encounter",
             money("cost_sum").alias("cost"),
             F.when(F.col("coverage_rows") > 0, money("coverage_sum")).alias("coverage"),

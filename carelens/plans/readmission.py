@@ -269,3 +269,21 @@ SELECT month, CAST(index_stays AS BIGINT) AS index_stays, CAST(readmitted AS BIG
        {q.percent_count('readmitted', 'index_stays')} AS readmission_rate
 FROM s ORDER BY 1
 """
+
+
+def mortality_30d_by_diagnosis(encounters: DataFrame, patients: DataFrame, days: int = 30) -> DataFrame:
+    """Per diagnosis behind an admission, the percent whose patient died within ``days`` of it."""
+    stays = encounters.filter(is_admission("description")).select("id", "patient", "start", "reasoncode").distinct()
+    died = F.datediff("deathdate", F.to_date("start")).between(0, days)
+    return stays.join(patients.select(F.col("id").alias("patient"), "deathdate"), "patient").groupBy("reasoncode").agg(
+        F.count(F.lit(1)).alias("admissions"), F.count_if(died).alias("deaths"),
+    ).withColumn("mortality_rate", ratio("deaths", "admissions", scale=100, num="int", den="int"))
+
+
+MORTALITY_30D_BY_DIAGNOSIS_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM encounters WHERE lower(description) LIKE '%admission%'),
+n AS (SELECT reasoncode, count(*) AS admissions,
+             count(*) FILTER (date_diff('day', CAST(start AS DATE), deathdate) BETWEEN 0 AND 30) AS deaths
+      FROM e JOIN patients ON patients.id = e.patient GROUP BY 1)
+SELECT *, round(deaths * 100.0 / admissions, 2) AS mortality_rate FROM n
+"""

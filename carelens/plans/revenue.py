@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import start_year
 from carelens.functions.numeric import mean, money, ratio
 from carelens.operators.measures import revenue_summary
+from carelens.operators.timeline import ScanAgg, prefix_scan
 from carelens.plans import sqltext as q
 
 
@@ -184,3 +185,34 @@ def approx_cost_quantiles_by_description(encounters: DataFrame,
 
 
 STREAM_REVENUE_BY_CLASS_SQL = REVENUE_BY_ENCOUNTER_CLASS_SQL
+
+
+def high_cost_claimants_by_year(encounters: DataFrame, percent: int = 1) -> DataFrame:
+    """Per year, the patients in the top ``percent`` of billed cost, with their share of it.
+
+    A patient belongs to them when fewer than that share of the year's
+    patients cost more.  Equal costs are counted together and scanned in
+    ranges of cost, so no task sorts all patients of a year.
+    """
+    own = encounters.select("id", "patient", "start", "total_claim_cost").distinct() \
+        .groupBy(start_year("start").alias("year"), "patient") \
+        .agg(F.count(F.lit(1)).alias("encounters"), F.sum("total_claim_cost").cast("decimal(28,2)").alias("cost"))
+    totals = own.groupBy("year").agg(F.count("patient").alias("n"), F.sum("cost").alias("total"))
+    people = own.filter(F.col("patient").isNotNull())
+    costs = people.groupBy("year", "cost").agg(F.count(F.lit(1)).alias("same")) \
+        .withColumn("bucket", F.floor(F.col("cost") / 1000).cast("bigint"))
+    above = prefix_scan(costs, ["year"], ["cost"], "bucket", [ScanAgg("above", "sum", F.col("same"))], descending=True)
+    top = above.join(totals, "year").filter(F.col("above") * 100 < F.col("n") * percent).select("year", "cost", "total")
+    return people.join(top, ["year", "cost"]).select(
+        F.col("year").cast("bigint"), "patient", "encounters", "cost",
+        F.try_divide(F.col("cost").cast("double") * 100, F.col("total").cast("double")).alias("cost_share_percent"))
+
+
+HIGH_COST_CLAIMANTS_BY_YEAR_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) id, patient, year(start) AS year, total_claim_cost AS c FROM encounters),
+t AS (SELECT year, sum(c) AS total FROM e GROUP BY 1),
+p AS (SELECT year, patient, count(*) AS encounters, sum(c) AS cost FROM e WHERE patient IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY cost DESC) - 1 AS above, count(*) OVER (PARTITION BY year) AS n FROM p)
+SELECT r.year, patient, encounters, cost, CASE WHEN total <> 0 THEN CAST(cost AS DOUBLE) * 100 / CAST(total AS DOUBLE) END
+FROM r JOIN t ON r.year = t.year WHERE above * 100 < n
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_admission, start_year, stay_hours
-from carelens.functions.numeric import mean, money
+from carelens.functions.numeric import mean, money, ratio
 from carelens.operators.timeline import ScanAgg, prefix_scan, time_bucket
 from carelens.plans import sqltext as q
 
@@ -422,3 +422,29 @@ def length_of_stay_outliers(encounters: DataFrame, q: float = 0.99,
     return stays.join(limits, F.col("encounterclass").eqNullSafe(F.col("limit_class"))) \
         .filter(F.col("stay_hours") > F.col("threshold_hours")) \
         .select("id", "encounterclass", "patient", "start", "stay_hours", "threshold_hours")
+
+
+def patient_retention(encounters: DataFrame) -> DataFrame:
+    """Of the patients first seen in each year, how many come back in each later year.
+
+    A patient's years are gathered in one small set, which gives the first
+    year and every later one in a single pass over the encounters.
+    """
+    years = encounters.filter(F.col("patient").isNotNull()).groupBy("patient").agg(
+        F.collect_set(start_year("start")).alias("years"))
+    seen = years.select(F.array_min("years").alias("first_year"), F.explode("years").alias("year")) \
+        .groupBy("first_year", (F.col("year") - F.col("first_year")).alias("years_since")) \
+        .agg(F.count(F.lit(1)).alias("patients"))
+    began = seen.filter(F.col("years_since") == 0).select("first_year", F.col("patients").alias("began"))
+    return seen.join(began, "first_year").select(
+        F.col("first_year").cast("bigint"), F.col("years_since").cast("bigint"), "patients",
+        ratio("patients", "began", scale=100, num="int", den="int").alias("retention_percent"))
+
+
+PATIENT_RETENTION_SQL = """
+WITH y AS (SELECT DISTINCT patient, year(start) AS year FROM encounters WHERE patient IS NOT NULL),
+f AS (SELECT *, min(year) OVER (PARTITION BY patient) AS first_year FROM y),
+n AS (SELECT first_year, year - first_year AS years_since, count(*) AS patients FROM f GROUP BY 1, 2)
+SELECT a.first_year, a.years_since, a.patients, round(a.patients * 100.0 / b.patients, 2) AS retention_percent
+FROM n a JOIN n b ON a.first_year = b.first_year AND b.years_since = 0
+"""

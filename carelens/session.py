@@ -61,7 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     current = sc.getCheckpointDir()
     if current:
-        return current
+        # Spark made a subfolder for this application in the folder it was given.
+        return current.rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -89,7 +90,9 @@ def table_location(spark: SparkSession, data_dir: str, table: str) -> str:
     """Stable location of a written table for one input folder.
 
     The same input folder always maps to the same location, so a rerun
-    replaces or merges into what the previous run wrote.
+    replaces or merges into what the previous run wrote.  URIs are taken as
+    they are; a plain path means the same folder from any working directory.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    folder = data_dir.rstrip("/") if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{tag}/{table}"

@@ -87,11 +87,11 @@ def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str
                             checkpoint: str, available_now: bool = True) -> DataFrame:
     """Running daily admissions and distinct patients, late rows updating their day.
 
-    Each micro-batch keeps the admissions it has not seen before (by id,
-    checked against the stored facts of the months it touches, which
-    partition pruning reads alone), appends them to a facts table
-    partitioned by month and batch, and recounts only the touched months of
-    the daily table with a dynamic partition overwrite.
+    Each micro-batch keeps the admissions it has not seen before (by id),
+    appends them to a facts table partitioned by month and batch, and recounts
+    only the touched months of the daily table with a dynamic partition
+    overwrite.  Its months are few and are put into the plan as values, so
+    that only their partitions of the facts are read.
     """
     facts_path, daily_path = f"{path}/facts", f"{path}/daily"
     stream = source.read(spark, "encounters").filter(is_admission("description")) \
@@ -99,14 +99,14 @@ def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = df.distinct().withColumn("month", F.trunc("day", "month"))
-        months = fresh.select("month").distinct()
+        months = F.col("month").isin([r.month for r in fresh.select("month").distinct().collect()])
         schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if path_exists(spark, facts_path):
             seen = _read_batches(spark, facts_path, schema) \
-                .filter(F.col("batch_id") != batch_id).join(months, "month", "left_semi")
+                .filter(months & (F.col("batch_id") != batch_id))
             fresh = fresh.join(seen.select("id"), "id", "left_anti")
         _batch_write(fresh, facts_path, batch_id, ["month"])
-        facts = _read_batches(spark, facts_path, schema).join(months, "month", "left_semi")
+        facts = _read_batches(spark, facts_path, schema).filter(months)
         daily = facts.groupBy("month", "day").agg(
             F.countDistinct("id").alias("admissions"),
             F.countDistinct("patient").alias("patients"))
@@ -159,8 +159,7 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
     Admissions seen so far are kept in a state table bucketed by patient.
     Each batch adds its new admissions and recomputes the alerts of the
     patients it brought (so an alert appears even when the earlier stay
-    arrives after the readmission); only those patients' admissions are
-    read, through bucket pruning.  The touched buckets of the alert table
+    arrives after the readmission).  The touched buckets of the alert table
     are rebuilt from the untouched patients' alerts plus the recomputed
     ones, staged and swapped in, and alerts never raised before are
     appended to the alert log.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators.changes import EncounterStore, apply_changes, encounter_versions
@@ -24,7 +27,7 @@ def batches(changes):
 def test_store_merges_batches_in_any_order(spark, sf001, scratch):
     encounters = read_table(spark, sf001, "encounters")
     changes = read_table(spark, sf001, "encounter_changes")
-    store = EncounterStore(spark, f"{scratch}/store", buckets=5)
+    store = EncounterStore(spark, f"{scratch}/store")
     store.initialise(encounters)
     parts = batches(changes)
     for part in parts + [parts[1]]:
@@ -72,25 +75,63 @@ def test_revenue_after_merge_matches_a_fresh_computation(spark, sf001, scratch):
                      rows_of(revenue_by_encounter_class(apply_changes(encounters, changes))))
 
 
-def test_rollup_finishes_a_batch_left_prepared(spark, sf001, scratch):
-    """A run stopped after preparing a batch is completed by the next run, once."""
+def expected_revenue(encounters, changes):
+    return apply_changes(encounters, changes).groupBy(F.year("start").cast("bigint").alias("year"), "encounterclass").agg(
+        F.count(F.lit(1)).alias("num_encounter"),
+        F.round(F.sum("total_claim_cost"), 2).cast("double").alias("cost"),
+        F.round(F.sum("payer_coverage"), 2).cast("double").alias("coverage"))
+
+
+def test_interrupted_batch_counts_once(spark, sf001, scratch, monkeypatch):
+    """A run that stops before its changes are merged leaves the table as it was."""
     encounters = read_table(spark, sf001, "encounters")
     changes = read_table(spark, sf001, "encounter_changes")
     parts = batches(changes)
     rollup = RevenueRollup(spark, f"{scratch}/rollup")
     rollup.initialise(encounters)
     rollup.apply(parts[0])
-    name = rollup.prepare(parts[1])
-    assert rollup.pending() == [name]
-    # The interrupted run got as far as merging the store, no further.
-    rollup.store.merge(spark.read.parquet(f"{scratch}/rollup/batches/{name}/batch"))
+    before = rows_of(rollup.table())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(EncounterStore, "merge", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            rollup.apply(parts[1])
     again = RevenueRollup(spark, f"{scratch}/rollup")
+    assert same_rows(rows_of(again.table()), before)
     again.apply(parts[1])
     again.apply(parts[2])
-    assert again.pending() == []
-    current = apply_changes(encounters, changes)
-    expected = current.groupBy(F.year("start").cast("bigint").alias("year"), "encounterclass") \
-        .agg(F.count(F.lit(1)).alias("num_encounter"),
-             F.round(F.sum("total_claim_cost"), 2).cast("double").alias("cost"),
-             F.round(F.sum("payer_coverage"), 2).cast("double").alias("coverage"))
-    assert same_rows(rows_of(again.table()), rows_of(expected))
+    assert same_rows(rows_of(again.table()), rows_of(expected_revenue(encounters, changes)))
+
+
+def test_odd_changes_in_four_batches(spark, data_root, scratch):
+    """Groups without a start year survive changes that arrive in several runs."""
+    encounters = read_table(spark, f"{data_root}/odd", "encounters")
+    changes = read_table(spark, f"{data_root}/odd", "encounter_changes")
+    rollup = RevenueRollup(spark, f"{scratch}/rollup")
+    rollup.initialise(encounters)
+    for part in range(4):
+        rollup.apply(changes.filter(F.col("change_id") % 4 == part))
+    assert same_rows(rows_of(rollup.table()), rows_of(expected_revenue(encounters, changes)))
+    assert same_rows(rows_of(rollup.store.current()), rows_of(apply_changes(encounters, changes)))
+
+
+def test_merges_add_files_and_keep_old_ones(spark, sf001, scratch):
+    encounters = read_table(spark, sf001, "encounters")
+    changes = read_table(spark, sf001, "encounter_changes")
+    store = EncounterStore(spark, f"{scratch}/store")
+    store.initialise(encounters)
+    files = lambda: {p: (p.stat().st_size, p.stat().st_mtime_ns) for p in Path(scratch).rglob("*.parquet")}
+    before = files()
+    one = changes.orderBy("change_id").limit(1)
+    store.merge(one)
+    after = files()
+    assert before.items() <= after.items()
+    assert sum(size for p, (size, _) in after.items() if p not in before) < 30_000
+    # A merge that stopped halfway has no _SUCCESS file and is not seen.
+    halfway = Path(scratch, "store/generation-000000/changes/halfway")
+    changes.write.parquet(str(halfway))
+    (halfway / "_SUCCESS").unlink()
+    assert same_rows(rows_of(store.current()), rows_of(apply_changes(encounters, one)))
+    store.merge(changes)
+    store.fold()
+    store.merge(changes)
+    assert same_rows(rows_of(store.current()), rows_of(apply_changes(encounters, changes)))

@@ -46,8 +46,17 @@ def test_payer_reports_join_after_aggregating(spark, sf0001):
     assert "partial_sum" in text[join_at:]
 
 
-@pytest.mark.parametrize("name", ["readmission_rate_30d", "readmission_rate_by_age_group",
-                                  "patient_readmissions", "cost_by_patient", "cost_by_age_group"])
+@pytest.mark.parametrize("name", ["readmission_rate_30d", "readmission_rate_by_age_group", "patient_readmissions"])
+def test_readmission_windows_see_one_row_per_patient_and_day(spark, sf0001, name):
+    """Admissions are summed up per patient and day before a patient's rows meet; one scan feeds both."""
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    below = text[text.index("Window [min(stop"):]
+    aggregate = next(line for line in below.splitlines() if "Aggregate(keys=" in line)
+    assert "keys=[patient#" in aggregate and "_groupingexpression" in aggregate.split("]")[0]
+    assert text.count("FileScan parquet") == (2 if name == "readmission_rate_by_age_group" else 1)
+
+
+@pytest.mark.parametrize("name", ["cost_by_patient", "cost_by_age_group"])
 def test_patient_keyed_reports_use_no_per_patient_window(spark, sf0001, name):
     """These reports aggregate and join on patient; none holds a patient's rows in one window."""
     assert "Window" not in plan_text(getattr(jobs, name)(spark, sf0001))

@@ -16,3 +16,15 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     folder = checkpoint_dir(spark)
     assert folder
     assert spark.sparkContext.getCheckpointDir()
+
+
+def test_uris_give_one_location_from_any_folder(spark, scratch, monkeypatch):
+    before = table_location(spark, "s3a://bucket/hospital", "encounters_current")
+    monkeypatch.chdir(scratch)
+    assert before == table_location(spark, "s3a://bucket/hospital/", "encounters_current")
+
+
+def test_checkpoint_folder_outlives_the_application(spark):
+    """Spark adds a random subfolder for each application; tables lie above it."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        assert spark.sparkContext.getCheckpointDir().startswith(f"{checkpoint_dir(spark)}/")
