@@ -24,7 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE, MOST_EPOCHS = 1.5, 2.0
 BUCKETS, LAST_RANGE = 1000, 500
 
-#: White space between words.
+#: Words are what stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 

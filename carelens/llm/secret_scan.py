@@ -45,11 +45,11 @@ def _matches(kind: str) -> Column:
         (F.length(p["value"]) >= least).alias("counts"), F.xxhash64(p["value"]).alias("hash")))
 
 
-def find_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """Spans of every row of docs that has any: row, kind, start, end, hash, owners, repositories.
+def find_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Spans (row, kind, start, end, hash, owners, repositories, live), and the rows of docs.
 
-    ``row`` identifies the row in the second frame returned, which has row,
-    doc_id and text_hash for all rows.  Offsets are code points, the end
+    ``row`` identifies a row in the second frame, which has row, doc_id and
+    text_hash for all rows.  Offsets are code points, the end
     exclusive.  A null text has no spans; null owners count as one owner.
     """
     candidates = F.flatten(F.array(*(_matches(kind) for kind in KINDS)))

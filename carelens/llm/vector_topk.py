@@ -73,7 +73,7 @@ def integer_vectors(table: DataFrame, id_column: str, vector: str, scale: int) -
 
 
 def _block(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors; as floats where their products are exact, which is faster."""
+    """Ids and vectors of a block's rows."""
     ids = table["id"].to_numpy()
     vectors = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     return ids, vectors
@@ -100,7 +100,7 @@ def top_k(table: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
         if rows.num_rows and wanted.num_rows:
             (ids, vectors), (query_ids, query_vectors) = _block(rows), _block(wanted)
             largest = float(np.abs(vectors).max()) * float(np.abs(query_vectors).max()) * vectors.shape[1]
-            if largest < 2**53:
+            if largest < 2**53:  # floats are exact up to here, and faster
                 vectors, query_vectors = vectors.astype(float), query_vectors.astype(float)
             lists = SortedLists(ids, vectors)
             for query_id, query in zip(query_ids.tolist(), query_vectors, strict=True):

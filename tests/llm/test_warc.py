@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import json
 import os
 
 import pytest
@@ -51,7 +52,7 @@ def test_normalised_members_stand_alone(scratch):
     assert warc.normalise(whole, target) == 5
     assert gzip.decompress(open(target, "rb").read()) == b"".join(records)
     with pytest.raises(ValueError, match="damaged"), open_file(target) as archive:
-        warc.read_record(archive, __import__("json").loads(open(f"{target}.index").readline()))
+        warc.read_record(archive, json.loads(open(f"{target}.index").readline()))
     with open(whole, "wb") as out:
         out.write(gzip.compress(records[1][:-9]))
     with pytest.raises(ValueError, match="ends within a record"):
