@@ -4,7 +4,8 @@ Records that share a block key belong together, and togetherness is
 transitive.  Rather than materialising every pair of records inside a
 block, each record points at its blocks and labels are propagated in
 alternating steps: a block takes the smallest label of its members, a record
-the smallest label of its blocks.  Both steps are grouped minimums (partial
+the smallest label of its blocks.  The record then takes over the label that
+this label's own record has, which shortens long chains quickly.  Both steps are grouped minimums (partial
 aggregates) and joins on the block or record key, so a block holding a large
 share of all records is pre-aggregated before the shuffle and split by
 adaptive skew handling in the join.  The label table is checkpointed to the
@@ -39,11 +40,13 @@ def connected_components(spark: SparkSession, vertices: DataFrame, memberships:
             F.min("cluster_id").alias("block_label"))
         offered = edges.join(block_label, "block").groupBy("id").agg(
             F.min("block_label").alias("offered"))
-        updated = labels.join(offered, "id", "left").select(
+        nearest = labels.join(offered, "id", "left").select(
+            "id", "cluster_id", F.least("cluster_id", "offered").alias("nearest"))
+        ahead = labels.select(F.col("id").alias("nearest"), F.col("cluster_id").alias("ahead"))
+        updated = nearest.join(ahead, "nearest", "left").select(
             "id",
-            F.least(F.col("cluster_id"), F.coalesce(F.col("offered"), F.col("cluster_id")))
-            .alias("cluster_id"),
-            (F.col("offered") < F.col("cluster_id")).alias("_moved"),
+            F.least("nearest", "ahead").alias("cluster_id"),
+            (F.least("nearest", "ahead") < F.col("cluster_id")).alias("_moved"),
         ).checkpoint()
         moved = updated.filter(F.col("_moved")).count()
         labels = updated.select("id", "cluster_id")

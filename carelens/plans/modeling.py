@@ -2,7 +2,8 @@
 
 Both are Spark ML pipelines, so features are assembled and models are
 fitted by distributed jobs; nothing is pulled to the driver beyond the
-fitted coefficients or centres.
+fitted coefficients or centres.  The features are checkpointed first, because
+every fitted stage reads them again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_admission, patient_age, stay_hours
 from carelens.operators.readmission import readmissions_each_stay
+from carelens.session import checkpoint_dir
 
 HOLDOUT_BUCKETS = 5
 
@@ -51,8 +53,9 @@ def readmission_risk_model(encounters: DataFrame, patients: DataFrame, payers: D
     scored and flagged with whether it was held out, so held-out quality can
     be measured on the output.
     """
+    checkpoint_dir(encounters.sparkSession)
     data = admission_features(encounters, patients, payers, as_of) \
-        .withColumn("held_out", _holdout())
+        .withColumn("held_out", _holdout()).checkpoint()
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["encounterclass", "payer_name"],
                       outputCols=["class_ix", "payer_ix"], handleInvalid="keep"),
@@ -97,7 +100,8 @@ def patient_utilization_segments(encounters: DataFrame, patients: DataFrame, k:
     Segments are renumbered by ascending mean visits, so segment 0 is the
     lightest users and the numbering is stable across runs.
     """
-    data = utilization_features(encounters, patients)
+    checkpoint_dir(encounters.sparkSession)
+    data = utilization_features(encounters, patients).checkpoint()
     cols = ["visits", "admissions", "stay_hours", "out_of_pocket"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

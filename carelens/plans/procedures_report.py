@@ -98,26 +98,19 @@ def procedure_pairs(procedures: DataFrame) -> DataFrame:
     (bounded by the code vocabulary, however many rows the encounter has).
     Encounters with the same set are counted together first, so pairs are
     generated once per distinct set, weighted by its encounter count, rather
-    than once per encounter.
+    than once per encounter.  A set first becomes one row per code and then
+    one per later code, so its pairs are never held together.
     """
     sets = procedures.select("encounter", "code").filter(F.col("code").isNotNull()) \
         .distinct() \
         .groupBy("encounter").agg(F.array_sort(F.collect_list("code")).alias("codes")) \
         .filter(F.size("codes") > 1)
     weighted = sets.groupBy("codes").agg(F.count(F.lit(1)).alias("n"))
-    idx = F.sequence(F.lit(0), F.size("codes") - 2)
-    pairs = weighted.select(
-        "n",
-        F.explode(F.flatten(F.transform(
-            idx,
-            lambda i: F.transform(
-                F.slice("codes", i + 2, F.size("codes")),
-                lambda b: F.struct(F.element_at("codes", i + 1).alias("a"), b.alias("b")),
-            ),
-        ))).alias("pair"),
-    )
-    return pairs.groupBy(F.col("pair.a").alias("code_a"), F.col("pair.b").alias("code_b")) \
-        .agg(F.sum("n").alias("encounters"))
+    firsts = weighted.select("n", "codes", F.posexplode("codes").alias("at", "code_a"))
+    pairs = firsts.select(
+        "n", "code_a",
+        F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b"))
+    return pairs.groupBy("code_a", "code_b").agg(F.sum("n").alias("encounters"))
 
 
 PROCEDURE_PAIRS_SQL = """

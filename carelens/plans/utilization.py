@@ -188,20 +188,20 @@ def daily_inpatient_census(encounters: DataFrame) -> DataFrame:
     """Admitted stays present on each calendar day, with that day's admissions and discharges.
 
     A stay is present on every date from its start date to its stop date
-    inclusive.  Each stay expands to one row per date it covers, which is
-    the size of the census itself, and the dates are then counted with a
-    partial aggregate.
+    inclusive.  Stays are counted per first and last date, and only these
+    counts expand to one row per date, so the expanded rows depend on the
+    dates covered and not on the number of stays.
     """
     stays = _distinct_encounters(encounters, "start", "stop", "description").filter(
         is_admission("description") & F.col("stop").isNotNull()
         & (F.col("stop") >= F.col("start"))
     ).select(F.col("start").cast("date").alias("d0"), F.col("stop").cast("date").alias("d1"))
-    days = stays.select(
-        F.explode(F.sequence("d0", "d1")).alias("day"), "d0", "d1")
+    days = stays.groupBy("d0", "d1").agg(F.count(F.lit(1)).alias("n")).select(
+        F.explode(F.sequence("d0", "d1")).alias("day"), "d0", "d1", "n")
     return days.groupBy("day").agg(
-        F.count(F.lit(1)).alias("census"),
-        F.count_if(F.col("day") == F.col("d0")).alias("admissions"),
-        F.count_if(F.col("day") == F.col("d1")).alias("discharges"),
+        F.sum("n").alias("census"),
+        F.sum(F.when(F.col("day") == F.col("d0"), F.col("n")).otherwise(0)).alias("admissions"),
+        F.sum(F.when(F.col("day") == F.col("d1"), F.col("n")).otherwise(0)).alias("discharges"),
     ).orderBy("day")
 
 

@@ -93,6 +93,7 @@ def table_location(spark: SparkSession, data_dir: str, table: str) -> str:
     replaces or merges into what the previous run wrote.  URIs are taken as
     they are; a plain path means the same folder from any working directory.
     """
-    folder = data_dir.rstrip("/") if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
+    is_uri = "://" in data_dir or data_dir.startswith(("file:", "catalog:"))
+    folder = data_dir.rstrip("/") if is_uri else os.path.abspath(data_dir)
     tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{tag}/{table}"

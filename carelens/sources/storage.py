@@ -20,12 +20,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder the calling job created itself (staging areas)."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

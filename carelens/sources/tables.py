@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.sources.schemas import SCHEMAS
 
 
+#: Marks the name of a catalog schema where a folder is expected.
+CATALOG = "catalog:"
+
+
 class SchemaMismatch(ValueError):
     """A stored file does not have the declared column types."""
 
@@ -31,17 +35,22 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and check it against the declared schema.
 
-    The file footer's types are compared with the declared ones before any
+    A ``data_dir`` of the form ``catalog:<schema>`` names a schema of the
+    session's catalog instead, and the table ``<schema>.<name>`` is read.
+
+    The stored types are compared with the declared ones before any
     row is read, so a type mismatch fails fast; column selection and filters
     applied later still reach the Parquet scan.
     """
+    if data_dir.startswith(CATALOG):
+        return check_schema(spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}"), name)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     return check_schema(spark.read.parquet(path), name)
 
 
 @dataclass(frozen=True)
 class HospitalTables:
-    """The four analysis tables plus the change feed, read lazily from a folder."""
+    """The four analysis tables plus the change feed, read lazily from a folder or catalog schema."""
 
     spark: SparkSession
     data_dir: str

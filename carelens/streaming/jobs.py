@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.functions.columns import as_instant, as_wall_clock, is_admission
 from carelens.functions.numeric import money, ratio
 from carelens.operators.changes import EncounterStore
-from carelens.operators.readmission import readmission_alerts
+from carelens.operators.readmission import READMISSION_DAYS, readmission_alerts
 from carelens.sources.loaders import encounter_problems
 from carelens.sources.schemas import ENCOUNTER_COLUMNS, SCHEMAS
-from carelens.sources.storage import path_exists, remove_path
+from carelens.sources.storage import path_exists
 
 
 ALERTS_SCHEMA = ("id string, patient string, start timestamp_ntz, prior_id string, "
-                 "prior_stop timestamp_ntz, bucket int")
+                 "prior_stop timestamp_ntz, month date, batch_id bigint")
+CLEAN_SCHEMA = StructType([*SCHEMAS["encounters"].fields]).add("month", "date").add("batch_id", "long")
 HOURLY_SCHEMA = ("hour_start timestamp_ntz, hour_end timestamp_ntz, arrivals bigint, "
                  "total_claim_cost decimal(28,2)")
 
@@ -46,9 +49,13 @@ def _run(writer, available_now: bool = True):
 
 
 def _batch_write(df: DataFrame, path: str, batch_id: int, partition: list[str] | None = None):
-    """Write one micro-batch so that a replay of the same batch replaces it."""
+    """Write one micro-batch so that a replay of the same batch replaces it.
+
+    Rows are first gathered by partition, large ones being split, so that a
+    batch writes few files."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    gathered = out.hint("rebalance", *partition) if partition else out
+    writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*(partition or []), "batch_id").parquet(path)
     return out.schema
 
@@ -58,29 +65,38 @@ def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _month(column: str) -> Column:
+    return F.trunc(F.col(column).cast("date"), "month")
+
+
 def load_encounters_stream(spark: SparkSession, source: StreamSource, table_path: str,
                            quarantine_path: str, checkpoint: str,
                            available_now: bool = True) -> DataFrame:
     """Ingest encounter files into the clean table, exactly once across restarts.
 
-    Two queries share the source: valid rows pass a stateful de-duplication
-    on id (no watermark, so late rows are still accepted and copies seen in
-    any earlier batch are dropped) into a Parquet file sink; invalid rows go
-    to a quarantine file sink with their reason.  File sinks commit through
-    their metadata log, so replays never duplicate output.
+    Each micro-batch appends the valid rows whose id is not stored yet to the
+    clean table and the invalid ones, with their reason, to the quarantine.
+    Copies of a row start in the same month, so only the stored ids of the
+    batch's months are read; no id is kept in memory, and rows may come as late
+    as they like.  A replayed batch replaces what it wrote before.
     """
-    raw = source.read(spark, "encounters").withColumn("reason", encounter_problems())
-    valid = raw.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(["id"])
-    bad = raw.filter(F.col("reason").isNotNull())
-    q1 = _run(valid.writeStream.format("parquet").option("path", table_path)
-              .option("checkpointLocation", f"{checkpoint}/clean").outputMode("append"),
-              available_now)
-    q2 = _run(bad.writeStream.format("parquet").option("path", quarantine_path)
-              .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"),
-              available_now)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.withColumn("reason", encounter_problems())
+        _batch_write(rows.filter("reason is not null"), quarantine_path, batch_id)
+        fresh = rows.filter("reason is null").drop("reason").dropDuplicates(["id"]) \
+            .withColumn("month", _month("start"))
+        if path_exists(spark, table_path):
+            months = [r.month for r in fresh.select("month").distinct().collect()]
+            seen = _read_batches(spark, table_path, CLEAN_SCHEMA) \
+                .filter(F.col("month").isin(months) & (F.col("batch_id") != batch_id))
+            fresh = fresh.join(seen.select("id"), "id", "left_anti").select(*fresh.columns)
+        _batch_write(fresh, table_path, batch_id, ["month"])
+
+    query = _run(source.read(spark, "encounters").writeStream.foreachBatch(batch)
+                 .option("checkpointLocation", checkpoint), available_now)
     if not available_now:
-        return q1, q2
-    return spark.read.schema(SCHEMAS["encounters"]).parquet(table_path)
+        return query
+    return _read_batches(spark, table_path, CLEAN_SCHEMA).select(*ENCOUNTER_COLUMNS)
 
 
 def daily_admissions_stream(spark: SparkSession, source: StreamSource, path: str,
@@ -152,64 +168,53 @@ def revenue_by_class_stream(spark: SparkSession, source: StreamSource, path: str
 
 
 def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: str,
-                              checkpoint: str, buckets: int = 64,
-                              available_now: bool = True) -> DataFrame:
+                              checkpoint: str, available_now: bool = True) -> DataFrame:
     """Alerts for admissions within 30 days after another admission's discharge.
 
-    Admissions seen so far are kept in a state table bucketed by patient.
-    Each batch adds its new admissions and recomputes the alerts of the
-    patients it brought (so an alert appears even when the earlier stay
-    arrives after the readmission).  The touched buckets of the alert table
-    are rebuilt from the untouched patients' alerts plus the recomputed
-    ones, staged and swapped in, and alerts never raised before are
-    appended to the alert log.
+    Admissions seen so far are stored under the months in which they start and
+    end.  A new one can change alerts of its own month and of those up to 30
+    days after its discharge.  The batch works these out again for its patients,
+    from the stays of these months and the 30 days before, so an alert appears
+    even when the earlier stay arrives last.
+
+    Tables are only appended to: the latest batch tells an alert's prior stay,
+    and the log takes each alert once, when it is first raised.  A replayed
+    batch replaces what it wrote before.
     """
-    state_path, alerts_path, log_path = f"{path}/admissions", f"{path}/alerts", f"{path}/log"
+    stays_path, alerts_path, log_path = f"{path}/admissions", f"{path}/alerts", f"{path}/log"
+    columns = ["id", "patient", "start", "stop", "description"]
     stream = source.read(spark, "encounters").filter(
-        is_admission("description") & F.col("patient").isNotNull()
-    ).select("id", "patient", "start", "stop", "description")
-    bucket_of = F.pmod(F.xxhash64("patient"), F.lit(buckets)).cast("int")
+        is_admission("description") & F.col("patient").isNotNull()).select(*columns)
+    own_months = F.array_distinct(F.array_compact(F.array(_month("start"), _month("stop"))))
+    last_month = F.trunc(F.date_add(F.col("stop").cast("date"), READMISSION_DAYS), "month")
+    months_after = F.coalesce(F.sequence(_month("stop"), last_month, F.expr("interval 1 month")),
+                              F.array().cast("array<date>"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.distinct().withColumn("bucket", bucket_of)
-        touched = fresh.select("bucket").distinct()
-        patients = fresh.select("patient").distinct()
-        schema = fresh.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        if path_exists(spark, state_path):
-            seen = _read_batches(spark, state_path, schema) \
-                .filter(F.col("batch_id") != batch_id).join(touched, "bucket", "left_semi")
-            fresh = fresh.join(seen.select("id"), "id", "left_anti")
-        _batch_write(fresh, state_path, batch_id, ["bucket"])
-        known = _read_batches(spark, state_path, schema).join(touched, "bucket", "left_semi") \
-            .join(patients, "patient", "left_semi")
-        recomputed = readmission_alerts(
-            known.select("id", "patient", "start", "stop", "description")
-        ).withColumn("bucket", bucket_of)
-        rebuilt = recomputed
-        if path_exists(spark, alerts_path):
-            kept = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path) \
-                .join(touched, "bucket", "left_semi").join(patients, "patient", "left_anti")
-            rebuilt = kept.unionByName(recomputed)
-        staging = f"{path}/_staging/{batch_id}"
-        rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = spark.read.schema(ALERTS_SCHEMA).parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(alerts_path)
-        current = staged.join(patients, "patient", "left_semi").drop("bucket")
-        log_schema = current.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        if path_exists(spark, log_path):
-            raised = _read_batches(spark, log_path, log_schema) \
-                .filter(F.col("batch_id") != batch_id)
-            current = current.join(raised.select("id"), "id", "left_anti")
-        _batch_write(current, log_path, batch_id)
-        remove_path(spark, staging)
+        stays = df.distinct().withColumn("month", F.explode(own_months))
+        schema = _batch_write(stays, stays_path, batch_id, ["month"])
+        changed = {r.month for r in df.select(
+            F.explode(F.concat(own_months, months_after)).alias("month")).distinct().collect()}
+        needed = changed | {(month - timedelta(days=days)).replace(day=1)
+                            for month in changed for days in (1, READMISSION_DAYS)}
+        in_changed = F.col("month").isin(list(changed))
+        known = _read_batches(spark, stays_path, schema).filter(F.col("month").isin(list(needed))) \
+            .join(df.select("patient").distinct(), "patient", "left_semi").select(*columns)
+        alerts = readmission_alerts(known).withColumn("month", _month("start")).filter(in_changed)
+        _batch_write(alerts, alerts_path, batch_id, ["month"])
+        stored = _read_batches(spark, alerts_path, ALERTS_SCHEMA).filter(in_changed)
+        raised = stored.filter(F.col("batch_id") < batch_id).select("id")
+        first = stored.filter(F.col("batch_id") == batch_id).drop("batch_id") \
+            .join(raised, "id", "left_anti")
+        _batch_write(first, log_path, batch_id, ["month"])
 
     query = _run(stream.writeStream.foreachBatch(batch)
                  .option("checkpointLocation", checkpoint), available_now)
     if not available_now:
         return query
-    return spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path).select(
-        "id", "patient", "start", "prior_id", "prior_stop")
+    latest = F.max_by(F.struct("patient", "start", "prior_id", "prior_stop"), "batch_id")
+    return _read_batches(spark, alerts_path, ALERTS_SCHEMA).groupBy("id") \
+        .agg(latest.alias("alert")).select("id", "alert.*")
 
 
 def encounter_changes_stream(spark: SparkSession, source: StreamSource, store_path: str,

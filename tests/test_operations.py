@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens import jobs
 from carelens.functions.columns import stay_hours
+from carelens.operators.identity import connected_components
 from carelens.plans.operations import patient_identity_clusters, stratified_encounter_sample
 from carelens.sources.schemas import PATIENTS
 from carelens.sources.tables import read_table
@@ -74,6 +75,15 @@ def test_identity_clusters_are_transitive(spark):
                    "e": ("e", 1), "f": ("f", 1)}
 
 
+def test_long_chains_settle_in_few_rounds(spark):
+    # Record i shares a block with record i + 1; the last record has no block.
+    ids = [f"{i:03}" for i in range(65)]
+    chain = [(ids[i + j], i) for i in range(63) for j in range(2)]
+    labels = connected_components(spark, spark.createDataFrame([(i,) for i in ids], "id string"),
+                                  spark.createDataFrame(chain, "id string, block int"), max_rounds=9)
+    assert dict(labels.collect()) == {i: "000" if i < "064" else "064" for i in ids}
+
+
 def test_risk_model_scores_every_admission(spark, sf001):
     scored = jobs.readmission_risk_model(spark, sf001)
     stays = jobs.readmissions_each_stay(spark, sf001)

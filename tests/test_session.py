@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from carelens import jobs
 from carelens.session import checkpoint_dir, output_root, table_location
+from carelens.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def test_table_locations_are_stable_per_input_folder(spark, sf0001, sf001):
@@ -28,3 +31,10 @@ def test_checkpoint_folder_outlives_the_application(spark):
     """Spark adds a random subfolder for each application; tables lie above it."""
     if not spark.conf.get("spark.checkpoint.dir", None):
         assert spark.sparkContext.getCheckpointDir().startswith(f"{checkpoint_dir(spark)}/")
+
+
+def test_reports_read_catalog_tables(spark, sf0001, scratch):
+    read_table(spark, sf0001, "encounters").write.parquet(f"{scratch}/encounters")
+    spark.sql(f"CREATE DATABASE ward LOCATION '{scratch}/ward'")
+    spark.sql(f"CREATE TABLE ward.encounters USING parquet LOCATION '{scratch}/encounters'")
+    assert rows_of(jobs.revenue_totals(spark, "catalog:ward")) == rows_of(jobs.revenue_totals(spark, sf0001))

@@ -70,6 +70,29 @@ def test_revenue_and_alert_streams_match_batch(spark, sf0001, scratch):
     assert log.count() == log.select("id").distinct().count()
 
 
+def test_alert_names_the_latest_earlier_stay_whatever_comes_last(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from carelens.sources.schemas import ENCOUNTERS
+
+    # Made-up admissions of one patient; the stay right before the last one arrives at the end.
+    def stay(i, start, stop):
+        return (i, dt.datetime.fromisoformat(start), stop and dt.datetime.fromisoformat(stop), "p", "y",
+                "inpatient", 1, "Hospital admission", Decimal("1.00"), Decimal("1.00"), None, None)
+
+    arrivals = [[stay("c", "2023-03-01", None)], [stay("a", "2022-11-05", "2023-01-30")],
+                [stay("b", "2023-02-02", "2023-02-03"), stay("d", "2023-06-01", "2023-06-02")]]
+    prior = []
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, ENCOUNTERS).coalesce(1).write.parquet(f"{scratch}/inbox/{n}")
+        alerts = streams.readmission_alerts_stream(
+            spark, streams.StreamSource(f"{scratch}/inbox/*"), f"{scratch}/out", f"{scratch}/ckpt")
+        prior.append({r.id: r.prior_id for r in alerts.collect()})
+    assert prior == [{}, {"c": "a"}, {"c": "b", "b": "a"}]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out/log").collect()) == ["b", "c"]
+
+
 def test_change_stream_lets_late_changes_lose(spark, sf0001, scratch):
     encounters = read_table(spark, sf0001, "encounters")
     changes = read_table(spark, sf0001, "encounter_changes")
