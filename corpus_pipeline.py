@@ -27,10 +27,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    """Keep one document of each group of near copies: that of the smallest id,
+    nulls last.  Rows are told apart by a number of their own, so of repeated
+    rows one stays, and documents without an id aren't lost."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    best = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    first = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id").agg(best.alias("best"))
+    return rows.join(first.select("best.row"), "row", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

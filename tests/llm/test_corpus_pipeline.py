@@ -31,3 +31,14 @@ def test_every_stage_takes_effect(spark, scratch):
     assert sorted(r.doc_id for r in found) == ids[3]
     expected = texts | {5: texts[5].replace("password = hunter22x", MASK)}
     assert all(r.token_ids == list(coder.encode(expected[r.doc_id])) for r in found)
+
+
+def test_one_row_stays_of_repeated_rows_and_missing_ids(spark, scratch):
+    rows = [(i, prose(seed), "en", None, row) for row, (i, seed) in enumerate([(5, 1), (5, 1), (5, 2), (None, 3), (None, 3), (None, 4), (4, 4)])]
+    rows += [(None, None, None, None, 7), (9, "", None, None, 8)]
+    docs = spark.createDataFrame(rows, SCHEMA.replace("n_chars long", "row long"))
+    kept = corpus_pipeline.keep_one_copy(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(5, prose(1)), (5, prose(2)), (0, prose(3)), (4, prose(4)), (9, "")])
+    assert corpus_pipeline.keep_one_copy(spark, docs.limit(0), scratch).count() == 0
