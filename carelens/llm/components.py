@@ -3,8 +3,9 @@
 Each round hangs every node's larger neighbours, then its smaller ones, on its
 smallest neighbour, until all links point from a node to the smallest of its
 component.  Rounds grow with the logarithm of the number of nodes.  Both steps
-are a grouped minimum, combined before the shuffle, and a join on the node,
-which adaptive execution splits where one node has very many links.
+are a grouped minimum, combined before the shuffle, and a join on the node.
+The minimums are stored in between: a join that reused their partitioning could
+not be split where one node has very many links.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
         links = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a"))
     else:
         links = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    least = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = stored(links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "smallest-neighbours")
     joined = links.join(least, "u")
     if larger:
         moved = joined.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))

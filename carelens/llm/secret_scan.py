@@ -62,11 +62,11 @@ def find_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id
     reached = Window.partitionBy("row", "kind").orderBy("at")
     spans = each.withColumn("end", F.sum(F.col("between") + F.col("length")).over(reached)).filter("counts").select(
         "row", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "hash")
-    known = (
+    # Stored, so that the join with it can split a string that very many texts hold.
+    known = stored(
         each.filter("counts").groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    )
+        .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "known-strings")
     live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
     marked = spans.join(known, "hash").withColumn("live", live).filter((F.col("kind") < KINDS.index("mixed")) | F.col("live"))
     return marked, rows.select("row", "doc_id", "text_hash")
@@ -103,8 +103,8 @@ def redacted(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
     Overlapping spans are masked as one.  Repeated rows are masked alike."""
     spans, rows = find_spans(docs, owner, repository)
     one = rows.groupBy("text_hash").agg(F.min("row").alias("row"))
-    by_text = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).join(one, "row").select(
-        F.col("text_hash").alias("_key"), F.col("spans").alias("_spans"))
+    by_text = stored(spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).join(one, "row").select(
+        F.col("text_hash").alias("_key"), F.col("spans").alias("_spans")), "text-spans")
     whole = docs.select(text_key().alias("_text"), F.struct("*").alias("_document")).join(by_text, F.col("_text") == F.col("_key"), "left")
     text = F.col("_document.text")
     masked = F.aggregate(

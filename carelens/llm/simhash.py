@@ -120,7 +120,8 @@ def near_links(points: DataFrame, max_bits: int) -> DataFrame:
                     ["kind", "cell", "fp"])
 
     members = points.select("fp").mapInArrow(cells, "kind int, cell long, fp long")
-    crowded = members.groupBy("kind", "cell").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that the join below can split a cell with very many members.
+    crowded = stored(members.groupBy("kind", "cell").agg(F.count("*").alias("n")).filter("n > 1"), "crowded-cells")
     # A member of a cell with b blocks takes part in b comparisons.
     dealt = (
         members.join(crowded, ["kind", "cell"])
@@ -188,6 +189,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = points.join(component, points.fp == component.node, "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "root").select("fp", "component_id")
+    # Stored, so that the last join can split a fingerprint that very many documents share.
+    labels = stored(named.join(smallest, "root").select("fp", "component_id"), "components")
     return marked.join(labels, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
