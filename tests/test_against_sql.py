@@ -44,3 +44,12 @@ def test_stateful_jobs_match_sql_and_rerun(spark, sf0001, name):
     assert same_rows(first, again)
     if name in SQL:
         assert same_rows(first, expected_rows(sf0001, name))
+
+
+@pytest.mark.parametrize("name", sorted(STATEFUL & SQL.keys()))
+def test_stateful_jobs_match_sql_on_odd_tables(spark, data_root, name):
+    """NULLs, repeated rows and repeated keys also survive the stored tables."""
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the test data")
+    assert same_rows(rows_of(getattr(jobs, name)(spark, folder)), expected_rows(folder, name))
