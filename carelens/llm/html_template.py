@@ -1,22 +1,26 @@
 """Main text of web pages, by deducing the template of each site.
 
-Pages of one host come from one template.  Its elements and fixed texts are
-tokens that occur in the same pages the same number of times.  The vector of a
-token's occurrences over all pages is summed up in one number (the sum of page
-hashes, each times the occurrences there), so that equal vectors are found by
-grouping, whatever the number of pages.  Tokens that share the vector of the
-page itself, once on each, make up the outer template; elements that repeat
-within them nest inside.  What the template leaves open are its slots, named by
-the innermost template element around them.  The slots that hold the article
-are extracted, the others (menus, adverts, comments and so on) are not.
+Pages of one host come from one or a few templates.  Elements and fixed texts
+of a template are tokens that occur in the same pages the same number of times.
+The vector of a token's occurrences over all pages is summed up in one number
+(the sum of page hashes, each times the occurrences there), so that equal
+vectors are found by grouping, whatever the number of pages.  Tokens with equal
+vectors are a class.  Classes that stand on a fair share of a host's pages make
+up its templates; a page has those classes whose elements it holds, so every
+layout of a host gets its own, and odd pages change nothing for the others.
+What a template leaves open are its slots, named by the innermost template
+element around them.  The slots that hold the article are extracted, the others
+(menus, adverts, comments and so on) are not.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -43,12 +47,19 @@ NEVER = set("head script style textarea title noscript iframe template nav foote
 ASIDE = set("ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
             "header footer cookie cookies consent notice newsletter subscribe subscription popup modal overlay comment comments respond "
             "disqus share sharing social related recommended login signup search toolbar widget complementary contentinfo".split())
+#: Tokens and words on a smaller share of a host's pages belong to single pages and not to a template.
+SHARE = 0.1
 
 
-def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str]]]:
+def name_words(values: list[str]) -> set[str]:
+    return {w.lower() for value in values for w in re.findall(r"[^\W\d_]+", value)}
+
+
+def page_blocks(page: str, known: frozenset[str] | None = None) -> tuple[list[str], list[tuple[str, str]]]:
     """All elements of a page as paths, and its text blocks, each with the path
     around it.  A path names every element with the words of its class, id and
-    role, less their digits."""
+    role, less their digits; of these only the ``known`` ones, if given, and
+    those that tell what isn't part of an article."""
     stack: list[tuple[str, str]] = [("", "")]
     paths: list[str] = []
     blocks: list[tuple[str, str]] = []
@@ -93,7 +104,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str]]]:
             close(ENDS[name], {"ul", "ol", "dl", "table", "select"})
         elif name not in INLINE:
             close({"p"}, {"table", "button", "object"})
-        words = sorted({w.lower() for value in NAMES.findall(found[3]) for w in re.findall(r"[^\W\d_]+", value)})
+        words = sorted(w for w in name_words(NAMES.findall(found[3])) if known is None or w in known or w in ASIDE)
         path = f"{stack[-1][1]}/{'.'.join([name, *words])}"
         if name not in INLINE:
             paths.append(path)
@@ -134,34 +145,105 @@ def content_slots(template: list[tuple[str, int, bool]]) -> list[str]:
     return [max(large, key=lambda path: (path.count("/"), path))] if large else [""]
 
 
-def article(page: str, template: list[tuple[str, int, bool]], fixed: set[int]) -> str:
-    """The text in the content slots of a page.  A page without any of them
-    has a template of its own."""
-    paths, blocks = page_blocks(page)
-    slots = content_slots(template)
-    inside = lambda path: any((path + "/").startswith(slot + "/") for slot in slots)
-    if not any(inside(path) for path, _ in blocks):
-        times, sizes = Counter(paths), Counter()
+class Template:
+    """What the pages of a host have in common, from the JSON text that
+    ``deduce_templates`` makes."""
+
+    def __init__(self, description: str):
+        found = json.loads(description)
+        self.words = frozenset(found["words"])
+        self.classes = [(c["pages"], c["times"] == c["pages"], [(e["path"], e["size"]) for e in c["elements"]]) for c in found["classes"]]
+        self.pages = {path: pages for pages, _, elements in self.classes for path, _ in elements}
+        self.texts = {text: c["pages"] for c in found["classes"] for text in c["texts"]}
+        self.layouts: dict[tuple[int, ...], list[str]] = {}
+
+    def slots(self, paths: list[str]) -> list[str]:
+        """The content slots of a page with these elements.  Elements of a
+        class stand on the same pages, so one of them tells for all."""
+        there = {"", *paths}
+        layout = tuple(n for n, (_, _, elements) in enumerate(self.classes) if elements and elements[0][0] in there)
+        if layout not in self.layouts:
+            self.layouts[layout] = content_slots([(path, size, self.classes[n][1]) for n in layout for path, size in self.classes[n][2]])
+        return self.layouts[layout]
+
+    def is_fixed(self, text: str, slot: str) -> bool:
+        """Whether a text stands on most pages that have the slot."""
+        while slot not in self.pages:
+            slot = slot.rpartition("/")[0]
+        return 2 * self.texts.get(token_hash(text), 0) > self.pages[slot]
+
+
+@lru_cache(256)
+def read_template(description: str) -> Template:
+    return Template(description)
+
+
+def article(page: str, template: Template | None) -> str:
+    """The text in the content slots of a page.  A page without any of them,
+    or of a host whose template has none, has a template of its own."""
+
+    def within(slots: list[str], blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+        found = [(next((slot for slot in slots if (path + "/").startswith(slot + "/")), None), path, text) for path, text in blocks]
+        return [(slot, text) for slot, path, text in found if slot is not None and not is_aside(path)]
+
+    name = lambda path: path.rpartition("/")[2].split(".")[0]
+    found: list[tuple[str, str]] = []
+    if template:
+        paths, blocks = page_blocks(page, template.words)
+        slots = template.slots(paths)
+        if not {"", "html", "body"}.intersection(map(name, slots)):
+            found = within(slots, blocks)
+    if not found:
+        paths, blocks = page_blocks(page)
+        times, sizes = Counter(["", *paths]), Counter()
         for path, text in blocks:
             sizes[path] += len(text)
-        slots = content_slots([(path, sizes[path], n == 1) for path, n in times.items()])
-    named = any(slot.rpartition("/")[2].split(".")[0] in MAIN for slot in slots)
-    return "\n\n".join(text for path, text in blocks if inside(path) and not is_aside(path) and (named or token_hash(text) not in fixed))
+        found = within(content_slots([(path, sizes[path], n == 1) for path, n in times.items()]), blocks)
+    return "\n\n".join(text for slot, text in found if name(slot) in MAIN or not template or not template.is_fixed(text, slot))
 
 
 def token_hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) >> 1
 
 
+def common_words(pages: DataFrame) -> DataFrame:
+    """The words in classes, ids and roles that a fair share of a host's pages
+    have, as one text per host (``site``) of several pages with elements."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter[tuple[str, str]] = Counter()
+            for host, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if text and re.search("<[a-zA-Z]", text):
+                    seen.update((host, word) for word in name_words(NAMES.findall(text)) | {""})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([h for h, _ in seen], pa.string()), pa.array([w for _, w in seen], pa.string()), pa.array(seen.values(), pa.int64())],
+                ["host", "word", "pages"])
+
+    words = stored(pages.select(host_of().alias("host"), "html").mapInArrow(count, "host string, word string, pages long")
+                   .groupBy("host", "word").agg(F.sum("pages").alias("pages")).filter("pages > 1"), "site-words")
+    whole = words.filter("word = ''").select("host", F.col("pages").alias("all_pages"))
+    return stored(words.join(whole, "host").filter(F.col("pages") >= SHARE * F.col("all_pages")).groupBy(F.col("host").alias("site")).agg(
+        F.array_join(F.sort_array(F.collect_list("word")), " ").alias("words")), "site-words")
+
+
+@lru_cache(256)
+def word_set(words: str) -> frozenset[str]:
+    return frozenset(words.split())
+
+
 def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
-    """The outer template of each host: elements (path and mean characters of
+    """The templates of each host (``site``) of several pages, as a JSON text:
+    its common words and its classes of elements (path and mean characters of
     its own text) and fixed texts (hashes, from ``least_pages`` pages on)."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             host, page, path, fixed, times, size = [], [], [], [], [], []
-            for at, (name, key, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-                paths, blocks = page_blocks(text or "")
+            for name, key, text, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                paths, blocks = page_blocks(text or "", word_set(words))
+                if not paths:
+                    continue
                 seen: dict[tuple, list[int]] = {("", None): [1, 0]}
                 for p in paths:
                     seen.setdefault((p, None), [0, 0])[0] += 1
@@ -179,20 +261,22 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
                 [pa.array(host, pa.string()), pa.array(page, pa.int64()), pa.array(path, pa.string()), pa.array(fixed, pa.int64()),
                  pa.array(times, pa.int64()), pa.array(size, pa.int64())], ["host", "page", "path", "fixed", "times", "size"])
 
+    words = common_words(pages)
     page_hash = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 32))
     vectors = stored(
         pages.select(host_of().alias("host"), page_hash.alias("page"), "html")
+        .join(words, F.col("host") == F.col("site")).select("host", "page", "html", "words")
         .mapInArrow(tokens, "host string, page long, path string, fixed long, times long, size long")
         .groupBy("host", "path", "fixed").agg(
             F.sum(F.col("page") * F.col("times")).alias("vector"), F.sum("times").alias("times"), F.count("*").alias("pages"), F.sum("size").alias("size"))
-        .filter(F.col("path").isNotNull() | (F.col("pages") >= least_pages)), "page-tokens")
-    # The page itself has the empty path; its class is the outer template, and
-    # elements that stand on every page more often nest inside.
-    whole = vectors.filter("path = ''").select("host", F.struct("vector", "times").alias("once"), F.col("pages").alias("all_pages"))
-    once = F.struct("vector", "times") == F.col("once")
-    return vectors.join(whole, "host").filter(F.col("pages") == F.col("all_pages")).groupBy("host").agg(
-        F.collect_list(F.when(F.col("path").isNotNull(), F.struct("path", F.ceil(F.col("size") / F.col("pages")).alias("size"), once.alias("once")))).alias("elements"),
-        F.collect_list(F.when(once, F.col("fixed"))).alias("texts"))
+        .filter((F.col("pages") > 1) & (F.col("path").isNotNull() | (F.col("pages") >= least_pages))), "page-tokens")
+    # The page itself has the empty path.
+    whole = vectors.filter("path = ''").select("host", F.col("pages").alias("all_pages"))
+    classes = vectors.join(whole, "host").filter(F.col("pages") >= SHARE * F.col("all_pages")).groupBy("host", "vector", "times", "pages").agg(
+        F.collect_list(F.when(F.col("path").isNotNull(), F.struct("path", F.ceil(F.col("size") / F.col("pages")).alias("size")))).alias("elements"),
+        F.collect_list("fixed").alias("texts"))
+    return classes.groupBy("host").agg(F.collect_list(F.struct("pages", "times", "elements", "texts")).alias("classes")).join(
+        words, F.col("host") == F.col("site")).select("site", F.to_json(F.struct(F.split("words", " ").alias("words"), "classes")).alias("template"))
 
 
 def host_of() -> Column:
@@ -205,17 +289,16 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space, and blocks are joined by an
     empty line.  A null or empty page gives an empty text; pages without a
     host share one template."""
-    templates = stored(deduce_templates(pages), "templates").withColumnRenamed("host", "site")
+    templates = stored(deduce_templates(pages), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, elements, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "elements", "texts")), strict=True):
-                texts.append(article(page or "", [tuple(e.values()) for e in elements or []], set(fixed or [])))
+            texts = [article(page or "", read_template(template) if template else None)
+                     for page, template in zip(*(batch.column(c).to_pylist() for c in ("html", "template")), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
     return pages.select(F.col("page_id").cast("long"), "url", "html", host_of().alias("host")).join(
-        templates, F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "elements", "texts").mapInArrow(
+        templates, F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "template").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")

@@ -45,3 +45,22 @@ def test_odd_pages(spark):
     found = sorted((r.page_id or 0, r.text) for r in html_template.extract_articles(pages).collect())
     assert found == [(0, "plain words"), (1, ""), (2, ""), (3, "only this"), (3, "only this"), (4, ""), (5, "a < b <3 A"), (6, "\n\n".join(["w"] * 20_000))]
     assert html_template.extract_articles(pages.limit(0)).count() == 0
+
+
+def texts_of(spark, pages):
+    rows = [(n, f"http://h/{n}", page) for n, page in enumerate(pages)]
+    return [r.text for r in html_template.extract_articles(spark.createDataFrame(rows, SCHEMA)).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_odd_pages_layouts_and_words_of_single_pages_leave_the_template_whole(spark, element):
+    first = ('<body><div class="top">Latest offers of today</div><{e} class="post category-{w}"><p>Long story number {n} about the town.</p>'
+             "<p>Told by the same people.</p></{e}><div class='more'>Teaser {n}</div></body>")
+    second = "<body><div class='top'>Latest offers of today</div><section id='text'><p>Quite another text {n} in its own layout.</p></section><div>Tip {n}</div></body>"
+    words = ["".join(chr(97 + int(d)) for d in str(n)) for n in range(40)]
+    pages = [first.format(e=element, w=words[n], n=n) for n in range(30)] + [second.format(n=n) for n in range(12)]
+    found = texts_of(spark, [*pages, None, "", "Not found", "<h1>Error</h1>"])
+    ending = "\n\nTold by the same people." if element == "article" else ""
+    assert found[:30] == [f"Long story number {n} about the town.{ending}" for n in range(30)]
+    assert found[30:42] == [f"Quite another text {n} in its own layout." for n in range(12)]
+    assert found[42:] == ["", "", "Not found", "Error"]
