@@ -117,31 +117,69 @@ def page_blocks(page: str, known: frozenset[str] | None = None) -> tuple[list[st
     return paths, blocks
 
 
-def is_aside(path: str) -> bool:
-    """Whether any element of a path is no part of an article."""
-    inside = False
-    for element in path.split("/")[1:]:
+def aside_at(path: str, wrappers: set[str] = frozenset(), slot: str = "") -> str | None:
+    """The outermost element of a path, below a content slot if given, that is
+    no part of an article.  Wrappers hold the article whatever their name."""
+    at, inside = slot, any(element.split(".")[0] in MAIN for element in slot.split("/"))
+    for element in path[len(slot):].split("/")[1:]:
+        at += "/" + element
         name, *words = element.split(".")
         if name in MAIN:
             inside = True
-        if name in NEVER or name == "header" and not inside or name not in ("html", "body") and ASIDE.intersection(words):
-            return True
-    return False
-
-
-def content_slots(template: list[tuple[str, int, bool]]) -> list[str]:
+        if name in NEVER and name != "form":
+            return at
+        told = ASIDE.intersection(words) - ({"header"} if inside else set())
+        if (name == "form" or name == "header" and not inside or name not in ("html", "body") and told) and at not in wrappers:
+            return at
+    return None
+
+
+def element_name(path: str) -> str:
+    return path.rpartition("/")[2].split(".")[0]
+
+
+def article_wrappers(template: list[tuple[str, int, bool]]) -> set[str]:
+    """Elements named like something beside the article (has-sidebar,
+    comments-open) or forms that yet enclose it: they are or hold the main
+    element, or the only article element, with more text than all that is
+    surely usable, or nearly all text of the page."""
+    hidden = lambda path: any(element.split(".")[0] in NEVER - {"form"} for element in path.split("/"))
+    seen = [element for element in template if not hidden(element[0])]
+    articles = [path + "/" for path, _, once in seen if once and element_name(path) == "article"]
+    wrappers: set[str] = set()
+    while True:
+        usable, whole, named, main, found_article = 0, Counter(), Counter(), set(), False
+        for path, size, _ in seen:
+            at = aside_at(path, wrappers)
+            if at is None:
+                usable += size
+                found_article |= element_name(path) in MAIN
+                continue
+            whole[at] += size
+            if element_name(path) == "main":
+                main.add(at)
+            if size and any(f"{path}/".startswith(a) and a.startswith(at + "/") for a in articles):
+                named[at] += size
+        holds_article = {at for at, size in named.items() if size > usable and not found_article}
+        found = main or holds_article or {at for at, size in whole.items() if size > 10 * usable}
+        if not found:
+            return wrappers
+        # The largest first: what it holds then counts as usable.
+        wrappers.add(max(found, key=lambda at: (whole[at], at)))
+
+
+def content_slots(template: list[tuple[str, int, bool]], wrappers: set[str]) -> list[str]:
     """Template elements that hold the article, from the path of each element,
     the characters in its own blocks, and whether it stands once on a page:
     those named so, else the innermost one that stands once and holds more than
     half of the text that could belong to an article."""
-    usable = [element for element in template if not is_aside(element[0])]
-    name = lambda path: path.rpartition("/")[2].split(".")[0]
-    named = [path for path, _, _ in usable if name(path) in MAIN]
+    usable = [element for element in template if not aside_at(element[0], wrappers)]
+    named = [path for path, _, _ in usable if element_name(path) in MAIN]
     if named:
         return [path for path in named if not any(path.startswith(other + "/") for other in named)]
     inside = lambda path: sum(size for other, size, _ in usable if (other + "/").startswith(path + "/"))
     total = sum(size for _, size, _ in usable)
-    large = [path for path, _, once in usable if once and name(path) not in TEXT and 2 * inside(path) > total]
+    large = [path for path, _, once in usable if once and element_name(path) not in TEXT and 2 * inside(path) > total]
     return [max(large, key=lambda path: (path.count("/"), path))] if large else [""]
 
 
@@ -155,15 +193,18 @@ class Template:
         self.classes = [(c["pages"], c["times"] == c["pages"], [(e["path"], e["size"]) for e in c["elements"]]) for c in found["classes"]]
         self.pages = {path: pages for pages, _, elements in self.classes for path, _ in elements}
         self.texts = {text: c["pages"] for c in found["classes"] for text in c["texts"]}
-        self.layouts: dict[tuple[int, ...], list[str]] = {}
+        self.layouts: dict[tuple[int, ...], tuple[list[str], set[str]]] = {}
 
-    def slots(self, paths: list[str]) -> list[str]:
-        """The content slots of a page with these elements.  Elements of a
-        class stand on the same pages, so one of them tells for all."""
+    def slots(self, paths: list[str]) -> tuple[list[str], set[str]]:
+        """The content slots of a page with these elements, and the wrappers.
+        Elements of a class stand on the same pages, so one of them tells for
+        all."""
         there = {"", *paths}
         layout = tuple(n for n, (_, _, elements) in enumerate(self.classes) if elements and elements[0][0] in there)
         if layout not in self.layouts:
-            self.layouts[layout] = content_slots([(path, size, self.classes[n][1]) for n in layout for path, size in self.classes[n][2]])
+            elements = [(path, size, self.classes[n][1]) for n in layout for path, size in self.classes[n][2]]
+            wrappers = article_wrappers(elements)
+            self.layouts[layout] = content_slots(elements, wrappers), wrappers
         return self.layouts[layout]
 
     def is_fixed(self, text: str, slot: str) -> bool:
@@ -182,24 +223,25 @@ def article(page: str, template: Template | None) -> str:
     """The text in the content slots of a page.  A page without any of them,
     or of a host whose template has none, has a template of its own."""
 
-    def within(slots: list[str], blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    def within(slots: list[str], wrappers: set[str], blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
         found = [(next((slot for slot in slots if (path + "/").startswith(slot + "/")), None), path, text) for path, text in blocks]
-        return [(slot, text) for slot, path, text in found if slot is not None and not is_aside(path)]
+        return [(slot, text) for slot, path, text in found if slot is not None and not aside_at(path, wrappers, slot)]
 
-    name = lambda path: path.rpartition("/")[2].split(".")[0]
     found: list[tuple[str, str]] = []
     if template:
         paths, blocks = page_blocks(page, template.words)
-        slots = template.slots(paths)
-        if not {"", "html", "body"}.intersection(map(name, slots)):
-            found = within(slots, blocks)
+        slots, wrappers = template.slots(paths)
+        if not {"", "html", "body"}.intersection(map(element_name, slots)):
+            found = within(slots, wrappers, blocks)
     if not found:
         paths, blocks = page_blocks(page)
         times, sizes = Counter(["", *paths]), Counter()
         for path, text in blocks:
             sizes[path] += len(text)
-        found = within(content_slots([(path, sizes[path], n == 1) for path, n in times.items()]), blocks)
-    return "\n\n".join(text for slot, text in found if name(slot) in MAIN or not template or not template.is_fixed(text, slot))
+        elements = [(path, sizes[path], n == 1) for path, n in times.items()]
+        wrappers = article_wrappers(elements)
+        found = within(content_slots(elements, wrappers), wrappers, blocks)
+    return "\n\n".join(text for slot, text in found if element_name(slot) in MAIN or not template or not template.is_fixed(text, slot))
 
 
 def token_hash(text: str) -> int:

@@ -64,3 +64,19 @@ def test_odd_pages_layouts_and_words_of_single_pages_leave_the_template_whole(sp
     assert found[:30] == [f"Long story number {n} about the town.{ending}" for n in range(30)]
     assert found[30:42] == [f"Quite another text {n} in its own layout." for n in range(12)]
     assert found[42:] == ["", "", "Not found", "Error"]
+
+
+STORY = "<div class='entry-header'><h1>Title</h1></div><p>The story as it was told in the town that evening.</p>"
+ASIDES = "<div class='sidebar'><p>Side</p></div><div id='comments'><p>Nice</p><p>Well said, and thank you for this story, which I liked.</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'><main>{STORY}</main>{ASIDES}</div>",
+    f"<div id='page' class='has-sidebar'><article>{STORY}</article>{ASIDES}</div>",
+    f"<div>Menu</div><article class='post comments-open'>{STORY}</article>{ASIDES}",
+    f"<form action='page.aspx'><nav>Menu</nav><article>{STORY}</article>{ASIDES}</form>",
+    f"<body><header>Site</header><div class='has-sidebar'>{STORY.replace('entry-header', 'entry')}{ASIDES}</div>",
+    f"<body><form action='page.aspx'><main class='has-sidebar'>{STORY}{ASIDES}</main></form>",
+])
+def test_names_of_elements_around_the_article_dont_remove_it(spark, page):
+    assert set(texts_of(spark, [page])) == set(texts_of(spark, [page] * 4)) == {"Title\n\nThe story as it was told in the town that evening."}
