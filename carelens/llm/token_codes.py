@@ -50,17 +50,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {b"": b""}
+        self.letters: dict[str, bool] = {}
 
     @staticmethod
     def _words(text: str) -> list[bytes]:
         data = text.encode()
         return (data if b"<|" in data else data.lower()).split()  # names of special tokens keep their case
 
-    @staticmethod
-    def _cut(word: bytes) -> tuple[bytes, bytes]:
+    def _stays_letter(self, char: str) -> bool:
+        """Whether a letter still ends in one when the tokenizer has normalised
+        it.  Some end in a mark then, which joins the signs after it."""
+        if char not in self.letters:
+            normalizer = self.tokenizer.normalizer
+            self.letters[char] = char.isalpha() and (normalizer.normalize_str(char) if normalizer else char)[-1:].isalpha()
+        return self.letters[char]
+
+    def _cut(self, word: bytes) -> tuple[bytes, bytes]:
         """A word and the signs at its end, where they are encoded apart."""
         bare = word.rstrip(SIGNS)
-        if not bare or b"<|" in word or not bare.decode()[-1].isalpha():
+        if not bare or b"<|" in word or not self._stays_letter(bare.decode()[-1]):
             return word, b""
         return bare, word[len(bare):]
 

@@ -39,6 +39,15 @@ def test_odd_rows_and_several_files_per_task(spark, monkeypatch):
     assert [r[0] for r in got] == [r[0] for r in want]
 
 
+def test_letters_that_end_in_a_mark_once_normalised():
+    words = ["CUMHURİYETİ", "पढ\u095c", "\u05d0\ufb2a", "café", "cafe\u0301", "ΟΔΟΣ", "한국", "\u1112\u1161", "naïve", "ǅ", "ŉ", "word"]
+    texts = [f"{word}{signs} {word}" for word in words for signs in (",", ".", "...", "!?", "1", "(2)", "-")]
+    name = tokenizer_file("word_bpe_49k.json")
+    whole = Tokenizer.from_file(name)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in token_codes.WordEncoder(name).encode(texts)]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_no_documents(spark):
     assert token_codes.encode_to_files(spark.createDataFrame([], SCHEMA), tokenizer_file("word_bpe_49k.json")).count() == 0
 
