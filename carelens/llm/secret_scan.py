@@ -4,9 +4,9 @@ Patterns for passwords in assignments, access keys and long hexadecimal
 strings mark their matches in any case.  A further pattern finds long strings
 of mixed letters and digits, which may be keys of any service.  Their hashes
 are counted over the whole corpus, by distinct repositories and distinct
-owners.  A string that several owners share is an example from a manual or a
-public file; one that a single owner has, in few repositories, looks live and
-is marked too.
+owners.  A string that many owners share is an example from a manual or a
+public file; one that few owners have looks live and is marked too, in however
+many repositories they use it.
 
 All work is done with Spark's own functions.  Matches become rows as soon as
 they are found, so a text with very many of them is no longer one row.
@@ -26,8 +26,8 @@ HEX = r"[0-9a-f]{24,}"
 MIXED = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{24})(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Za-z+/_-]*+[0-9])"
          r"[A-Za-z0-9+/_-]+")
 KINDS = ("assign", "access", "hex", "mixed")
-#: A live string is known to this many owners, and repositories, at most.
-LIVE_OWNERS, LIVE_REPOSITORIES = 1, 3
+#: A string that more owners have is widely copied and not live.
+LIVE_OWNERS = 3
 MASK = "[REDACTED]"
 
 
@@ -67,8 +67,7 @@ def find_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id
         each.filter("counts").groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "known-strings")
-    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
-    marked = spans.join(known, "hash").withColumn("live", live).filter((F.col("kind") < KINDS.index("mixed")) | F.col("live"))
+    marked = spans.join(known, "hash").withColumn("live", F.col("owners") <= LIVE_OWNERS).filter((F.col("kind") < KINDS.index("mixed")) | F.col("live"))
     return marked, rows.select("row", "doc_id", "text_hash")
 
 
