@@ -47,6 +47,9 @@ NEVER = set("head script style textarea title noscript iframe template nav foote
 ASIDE = set("ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
             "header footer cookie cookies consent notice newsletter subscribe subscription popup modal overlay comment comments respond "
             "disqus share sharing social related recommended login signup search toolbar widget complementary contentinfo".split())
+#: On hosts of fewer pages than the first, texts that most pages share may be a copied article.  They are if
+#: a page has less text of its own than the shared ones, and fewer characters than the second.
+FEW_PAGES, OWN_TEXT = 10, 200
 #: Tokens and words on a smaller share of a host's pages belong to single pages and not to a template.
 SHARE = 0.1
 
@@ -241,7 +244,11 @@ def article(page: str, template: Template | None) -> str:
         elements = [(path, sizes[path], n == 1) for path, n in times.items()]
         wrappers = article_wrappers(elements)
         found = within(content_slots(elements, wrappers), wrappers, blocks)
-    return "\n\n".join(text for slot, text in found if element_name(slot) in MAIN or not template or not template.is_fixed(text, slot))
+    own = [text for slot, text in found if element_name(slot) in MAIN or not template or not template.is_fixed(text, slot)]
+    texts = [text for _, text in found]
+    size = sum(map(len, own))
+    copied = template and template.pages[""] < FEW_PAGES and size < min(OWN_TEXT, sum(map(len, texts)) - size)
+    return "\n\n".join(texts if copied else own)
 
 
 def token_hash(text: str) -> int:
@@ -274,10 +281,10 @@ def word_set(words: str) -> frozenset[str]:
     return frozenset(words.split())
 
 
-def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+def deduce_templates(pages: DataFrame) -> DataFrame:
     """The templates of each host (``site``) of several pages, as a JSON text:
     its common words and its classes of elements (path and mean characters of
-    its own text) and fixed texts (hashes, from ``least_pages`` pages on)."""
+    its own text) and fixed texts (hashes)."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,7 +318,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
         .mapInArrow(tokens, "host string, page long, path string, fixed long, times long, size long")
         .groupBy("host", "path", "fixed").agg(
             F.sum(F.col("page") * F.col("times")).alias("vector"), F.sum("times").alias("times"), F.count("*").alias("pages"), F.sum("size").alias("size"))
-        .filter((F.col("pages") > 1) & (F.col("path").isNotNull() | (F.col("pages") >= least_pages))), "page-tokens")
+        .filter("pages > 1"), "page-tokens")
     # The page itself has the empty path.
     whole = vectors.filter("path = ''").select("host", F.col("pages").alias("all_pages"))
     classes = vectors.join(whole, "host").filter(F.col("pages") >= SHARE * F.col("all_pages")).groupBy("host", "vector", "times", "pages").agg(

@@ -66,6 +66,15 @@ def test_odd_pages_layouts_and_words_of_single_pages_leave_the_template_whole(sp
     assert found[42:] == ["", "", "Not found", "Error"]
 
 
+@pytest.mark.parametrize("pages", [2, 3, 9, 10])
+def test_fixed_texts_of_small_sites_go_and_copied_articles_stay(spark, pages):
+    page = "<div id='text'><p>{}</p><p>Call us any day.</p></div>"
+    stories = [f"Story {n} of the town, as it was told that evening." for n in range(pages)]
+    assert texts_of(spark, [page.format(story) for story in stories]) == stories
+    copies = [f"<div id='text'><p>Seen {n} times</p><p>{stories[0]}</p></div>" for n in range(min(pages, 9))]
+    assert texts_of(spark, copies) == [f"Seen {n} times\n\n{stories[0]}" for n in range(min(pages, 9))]
+
+
 STORY = "<div class='entry-header'><h1>Title</h1></div><p>The story as it was told in the town that evening.</p>"
 ASIDES = "<div class='sidebar'><p>Side</p></div><div id='comments'><p>Nice</p><p>Well said, and thank you for this story, which I liked.</p></div>"
 
