@@ -18,6 +18,7 @@ from carelens.llm import (
     token_codes,
     vector_topk,
     warc,
+    whitening,
 )
 
 
@@ -80,3 +81,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """What WARC archives of all web pages hold for each of them."""
     return warc.archive_and_read(_table(spark, data_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every vector."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
