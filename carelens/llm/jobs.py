@@ -13,6 +13,7 @@ from carelens.llm import (
     kneser_ney,
     line_crf,
     mixing,
+    private_data,
     secret_scan,
     simhash,
     token_codes,
@@ -86,3 +87,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen leading whitened components of every vector."""
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return private_data.private_spans(_table(spark, data_dir, "documents"))
