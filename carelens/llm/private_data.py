@@ -116,11 +116,9 @@ def patterns_before(text: str, start: int) -> list[int]:
     before = text[max(0, start - WINDOW):start].rstrip(OPENING)
     if not before or not before[-1].isspace():
         return []
-    words = before.encode().lower().split()
-    if start > WINDOW:
-        del words[0]  # perhaps cut
+    words = before.encode().lower().split()[start > WINDOW:]  # the window may cut its first word
     hashes = list(map(crc32, words[-2:]))
-    return hashes[-1:] + [_signed(hashes[0] << 32 | hashes[1])] * (len(hashes) == 2)
+    return hashes[-1:] + ([_signed(hashes[0] << 32 | hashes[1])] if len(hashes) == 2 else [])
 
 
 def _signed(number: int) -> int:

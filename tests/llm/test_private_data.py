@@ -82,6 +82,7 @@ def test_contexts_lead_to_unseen_identifiers(spark):
 def test_odd_documents_and_many_values(spark):
     many = " ".join(f"mail a{i}@b.example.com or {i:07d}" for i in range(3000))
     rows = odd_documents() + [(5000, many, "en", "a", 0)] * 2
+    rows += [(6000 + i, f"{before}1234567 x@a.com", "en", "a", 0) for i, before in enumerate(["", " ", "word ", " " * 500, "x" * 500 + " ", "\"", "( \""])]
     got = private_data.private_spans(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
     assert [r.n_email for r in got if r.doc_id == 5000] == [3000, 3000]
