@@ -31,6 +31,8 @@ from carelens.llm.storage import open_file, scratch_folder, stored, write_file
 FILE_TOKENS = 8_000_000
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 800_000
+#: New words that are encoded in one call, and the sign that keeps them apart.
+JOINED_WORDS, BORDER = 1000, b"|"
 RANK_BLOCK = 512
 SIGNS = b"!#$%&()*+,-./0123456789:;=?@[]^_{}~"
 MAGIC = b"CLTOKEN1"
@@ -68,24 +70,40 @@ class WordEncoder:
     def _cut(self, word: bytes) -> tuple[bytes, bytes]:
         """A word and the signs at its end, where they are encoded apart."""
         bare = word.rstrip(SIGNS)
-        if not bare or b"<|" in word or not self._stays_letter(bare.decode()[-1]):
+        if len(bare) == len(word) or not bare or b"<|" in word or not self._stays_letter(bare.decode()[-1]):
             return word, b""
         return bare, word[len(bare):]
 
+    def _ids(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of each part.  One call for many costs far less than many calls, so
+        they are encoded as one text, with a sign between them that none holds."""
+        border = self._ids(BORDER)
+        apart = [part for part in parts if BORDER not in part and b"<|" not in part]
+        ids = np.frombuffer(self._ids(b" ".join(part + b" " + BORDER for part in apart)), "<u4")
+        ends = np.flatnonzero(ids == np.frombuffer(border, "<u4")[0]) if len(border) == 4 else np.empty(0, "i8")
+        if len(ends) != len(apart):  # the tokenizer has no id of its own for the sign
+            return [self._ids(part) for part in parts]
+        found = {part: ids[start:end].tobytes() for part, start, end in zip(apart, [0, *(ends[:-1] + 1)], ends)}
+        return [found[part] if part in found else self._ids(part) for part in parts]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [self._words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {b"": b""}
         known = self.known
-        cuts = {word: self._cut(word) for words in split for word in words if word not in known}
+        cuts = {word: self._cut(word) for word in set().union(*split) - known.keys()}
         new = list({part for cut in cuts.values() for part in cut if part not in known})
-        found = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-        for part, encoding in zip(new, found, strict=True):
-            known[part] = np.array(encoding.ids, "<u4").tobytes()
+        for at in range(0, len(new), JOINED_WORDS):
+            parts = new[at:at + JOINED_WORDS]
+            known.update(zip(parts, self._encode_parts(parts), strict=True))
         for word, (bare, signs) in cuts.items():
             known[word] = known[bare] + known[signs]
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -1,6 +1,7 @@
 """Token files hold what the tokenizer gives, and any token can be read alone."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -63,3 +64,13 @@ def test_single_tokens_without_decoding(scratch):
     assert doc_ids[0] == 4 and missing.tolist() == [False, True] and sizes.tolist() == [1234, 3766]
     with pytest.raises(IndexError):
         file.token(5000)
+
+
+def test_random_words_are_encoded_as_the_library_does():
+    rng = random.Random(4)
+    letters = "ab| |́é'sÀß漢1.,!?İक़-|<>  😀\n"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(4000)] + ["|", "a |", "| |", "<|endoftext|> a"]
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = token_codes.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
