@@ -16,12 +16,14 @@ from carelens.plans import (
     coverage,
     demographics,
     history,
+    master,
     modeling,
     operations,
     procedures_report,
     publishing,
     quality,
     readmission,
+    research,
     revenue,
     utilization,
 )
@@ -527,3 +529,35 @@ def mortality_30d_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths within thirty days of admission, per diagnosis."""
     t = _t(spark, data_dir)
     return readmission.mortality_30d_by_diagnosis(t.encounters, t.patients)
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and patients by year, class and insurer, with all subtotals."""
+    t = _t(spark, data_dir)
+    return revenue.revenue_cube(t.encounters, t.payers)
+
+
+def encounter_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the change feed did to each encounter, and its cost before and after."""
+    t = _t(spark, data_dir)
+    return history.encounter_change_audit(t.encounters, t.encounter_changes)
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str, as_of=None, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Write an extract of encounters for research, without identities."""
+    t = _t(spark, data_dir)
+    return research.write_extract(spark, table_location(spark, data_dir, "deidentified_extract"),
+                                  research.deidentified_extract(t.encounters, t.patients, as_of, k, secret))
+
+
+def merge_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the records of one person, move their encounters, and sum each person up."""
+    t = _t(spark, data_dir)
+    return master.merge_duplicate_patients(spark, table_location(spark, data_dir, "merged_patients"), t.patients, t.encounters)
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str, schema: str = "hospital") -> DataFrame:
+    """Save the hospital tables in the catalog, where reports find them as ``catalog:<schema>``."""
+    t = _t(spark, data_dir)
+    tables = {name: t.table(name) for name in ("encounters", "patients", "payers", "procedures")}
+    return publishing.publish_catalog_tables(spark, table_location(spark, data_dir, f"catalog/{schema}"), tables, schema)

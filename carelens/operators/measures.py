@@ -28,12 +28,17 @@ def revenue_summary(encounters: DataFrame, by: list[str | Column]) -> DataFrame:
     )
     return totals.select(
         *[c for c in totals.columns if not c.startswith("_") and c != "num_encounter"],
-        "num_encounter",
-        money("_cost").alias("cost"),
-        money("_coverage").alias("coverage"),
-        money(F.col("_cost") - F.col("_coverage")).alias("patient_payment"),
-        ratio("_coverage", "_cost", scale=100).alias("cover_percent"),
-    )
+        "num_encounter", *revenue_columns("_cost", "_coverage"))
+
+
+def revenue_columns(cost: str, coverage: str) -> list[Column]:
+    """The reported amounts of a group, from its summed cost and coverage."""
+    return [
+        money(cost).alias("cost"),
+        money(coverage).alias("coverage"),
+        money(F.col(cost) - F.col(coverage)).alias("patient_payment"),
+        ratio(coverage, cost, scale=100).alias("cover_percent"),
+    ]
 
 
 def patient_cost_totals(encounters: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

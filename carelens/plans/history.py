@@ -13,9 +13,10 @@ from carelens.operators.changes import (
     EncounterStore,
     apply_changes,
     encounter_versions,
+    latest_changes,
     resolve,
 )
-from carelens.sources.schemas import ENCOUNTER_COLUMNS
+from carelens.sources.schemas import ENCOUNTER_COLUMNS, IMAGE_COLUMNS
 from carelens.sources.storage import path_exists
 
 _MERGED_CTE = """
@@ -164,3 +165,39 @@ class RevenueRollup:
 
 
 STREAM_ENCOUNTER_CHANGES_SQL = MERGE_ENCOUNTER_CHANGES_SQL
+
+
+def encounter_change_audit(encounters: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every encounter that the change feed added, removed or altered.
+
+    ``changed_columns`` names the columns whose values differ, text compared
+    exactly and NULL equal to NULL.  Encounters that end as they began are
+    left out, however often they changed.  Only ids in the feed can differ, so
+    all other encounters are dropped as they are read.
+    """
+    winners = latest_changes(changes)
+    touched = encounters.select(*ENCOUNTER_COLUMNS).join(changes.select("id"), "id", "left_semi").distinct()
+    both = winners.alias("w").join(touched.withColumn("stored", F.lit(True)).alias("b"), "id", "left")
+    before, after = F.coalesce("b.stored", F.lit(False)), F.col("w.op") != "delete"
+    differing = F.filter(F.array(*[F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"w.{c}")), F.lit(c)) for c in IMAGE_COLUMNS]), lambda c: c.isNotNull())
+    outcome = F.when(~before & after, "added").when(before & ~after, "removed").when(before & after & (F.size(differing) > 0), "changed")
+    amounts = [F.when(there, F.col(f"{side}.{column}")).alias(f"{name}_{when}")
+               for name, column in (("cost", "total_claim_cost"), ("coverage", "payer_coverage"))
+               for when, side, there in (("before", "b", before), ("after", "w", after))]
+    return both.select(
+        "id", outcome.alias("outcome"), F.when(before & after, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        *amounts).filter(F.col("outcome").isNotNull())
+
+
+_DIFFERING = ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in IMAGE_COLUMNS)
+
+ENCOUNTER_CHANGE_AUDIT_SQL = f"""
+WITH {_MERGED_CTE},
+j AS (SELECT coalesce(b.id, c.id) AS id,
+             CASE WHEN b.id IS NULL THEN 'added' WHEN c.id IS NULL THEN 'removed' ELSE 'changed' END AS outcome,
+             CASE WHEN b.id IS NULL OR c.id IS NULL THEN [] ELSE list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS changed_columns,
+             b.total_claim_cost AS cost_before, c.total_claim_cost AS cost_after,
+             b.payer_coverage AS coverage_before, c.payer_coverage AS coverage_after
+      FROM base b FULL JOIN cur c ON b.id = c.id)
+SELECT * FROM j WHERE outcome <> 'changed' OR len(changed_columns) > 0
+"""

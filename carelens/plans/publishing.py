@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,3 +122,27 @@ def publish_hospital_report(spark: SparkSession, root: str, encounters: DataFram
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         counts = list(pool.map(publish, analyses.items()))
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
+
+
+def publish_catalog_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], schema: str = "hospital") -> DataFrame:
+    """Save tables unchanged in a schema of the catalog, and count what it then holds.
+
+    Reports read them with the folder name ``catalog:<schema>``.  Their files lie in
+    ``<root>/<table>``, so they can also be replaced when the session's catalog
+    has forgotten them.  A rerun replaces the tables.
+    """
+    quoted = f"`{schema.replace('`', '``')}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
+    counts = []
+    for name, table in tables.items():
+        full = f"{quoted}.`{name}`"
+        table.write.mode("overwrite").format("parquet").option("path", f"{root}/{name}").saveAsTable(full)
+        stored = spark.table(full)
+        counts.append(stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.lit(len(stored.columns)).cast("bigint").alias("column_count")))
+    return reduce(DataFrame.unionAll, counts)
+
+
+PUBLISH_CATALOG_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, "
+    f"(SELECT count(*) FROM duckdb_columns() WHERE table_name = '{name}') AS column_count"
+    for name in ("encounters", "patients", "payers", "procedures"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import start_year
 from carelens.functions.numeric import mean, money, ratio
-from carelens.operators.measures import revenue_summary
+from carelens.operators.measures import revenue_columns, revenue_summary
 from carelens.operators.timeline import ScanAgg, prefix_scan
 from carelens.plans import sqltext as q
 
@@ -216,3 +216,41 @@ r AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY cost DESC) - 1 AS above,
 SELECT r.year, patient, encounters, cost, CASE WHEN total <> 0 THEN CAST(cost AS DOUBLE) * 100 / CAST(total AS DOUBLE) END
 FROM r JOIN t ON r.year = t.year WHERE above * 100 < n
 """
+
+
+CUBE = ["year", "encounterclass", "payer_name"]
+
+
+def revenue_cube(encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """Revenue and distinct patients by year, class and insurer, with all subtotals.
+
+    ``by_year``, ``by_class`` and ``by_payer`` say which dimensions split a row;
+    a dimension that doesn't is NULL, and so is a NULL value of one that does.
+    Subtotals of patients can't be added up from finer rows, because a patient
+    may be in several of them.  So encounters are first summed per patient and
+    combination, which reads them once; these far fewer rows are then summed for
+    each subset of the dimensions, still per patient, and only then counted.
+    """
+    per_patient = encounters.groupBy(start_year("start").alias("year"), "encounterclass", "payer", "patient").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_claim_cost").alias("c"), F.sum("payer_coverage").alias("v"))
+    named = per_patient.join(payers.select(F.col("id").alias("payer"), F.col("name").alias("payer_name")), "payer", "left")
+    subsets = [[d for i, d in enumerate(CUBE) if mask >> i & 1] for mask in range(8)]
+    split = [F.grouping(d) == 0 for d in CUBE]
+    patients = named.groupingSets([[*s, "patient"] for s in subsets], *CUBE, "patient").agg(
+        *[s.alias(name) for s, name in zip(split, ["by_year", "by_class", "by_payer"], strict=True)],
+        F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum("v").alias("v"))
+    groups = patients.groupBy("by_year", "by_class", "by_payer", *CUBE).agg(
+        F.sum("n").alias("num_encounter"), F.count("patient").alias("patients"), F.sum("c").alias("_cost"), F.sum("v").alias("_coverage"))
+    return groups.select("by_year", "by_class", "by_payer", *CUBE, "num_encounter", "patients", *revenue_columns("_cost", "_coverage"))
+
+
+REVENUE_CUBE_SQL = f"""
+WITH e AS (SELECT e.*, year(e.start) AS year, y.name AS payer_name FROM encounters e LEFT JOIN payers y ON y.id = e.payer)
+SELECT grouping(year) = 0 AS by_year, grouping(encounterclass) = 0 AS by_class, grouping(payer_name) = 0 AS by_payer,
+       year, encounterclass, payer_name, CAST(count(*) AS BIGINT) AS num_encounter,
+       CAST(count(DISTINCT patient) AS BIGINT) AS patients,
+       {q.money('sum(total_claim_cost)')} AS cost, {q.money('sum(payer_coverage)')} AS coverage,
+       {q.money('sum(total_claim_cost) - sum(payer_coverage)')} AS patient_payment,
+       {q.percent_money('sum(payer_coverage)', 'sum(total_claim_cost)')} AS cover_percent
+FROM e GROUP BY CUBE (year, encounterclass, payer_name)
+"""

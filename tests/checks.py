@@ -15,6 +15,7 @@ MODULES = [
     "carelens.plans.quality",
     "carelens.plans.operations",
     "carelens.plans.publishing",
+    "carelens.plans.master",
     "carelens.sources.loaders",
 ]
 
@@ -33,6 +34,7 @@ ORDERED = {
 STATEFUL = {
     "merge_encounter_changes", "encounter_versions", "incremental_revenue_refresh",
     "load_encounters", "load_patients", "load_payers", "load_procedures", "encounter_mart",
+    "merge_duplicate_patients", "publish_catalog_tables",
     "stream_load_encounters", "stream_daily_admissions", "stream_revenue_by_class",
     "stream_readmission_alerts", "stream_encounter_changes",
 }

@@ -78,3 +78,16 @@ def test_stay_scans_read_encounters_once(spark, sf0001, name):
     df.collect()
     final_plan = plan_text(df).split("Initial Plan")[0]
     assert final_plan.count("FileScan parquet") == 1
+
+
+def test_the_cube_reads_encounters_once_and_sums_per_patient_first(spark, sf0001):
+    text = plan_text(jobs.revenue_cube(spark, sf0001))
+    assert text.count("encounters.parquet") == text.count("payers.parquet") == 1
+    assert "partial_sum" in text[text.index("Expand"):]
+
+
+def test_the_change_audit_drops_unchanged_encounters_before_the_shuffle(spark, sf0001):
+    """Between the scan of encounters and the removal of copies lies the join with the feed's ids."""
+    text = plan_text(jobs.encounter_change_audit(spark, sf0001))
+    above = text[:text.index("encounters.parquet")]
+    assert above.rindex("LeftSemi") > above.rindex("Aggregate(keys=")
