@@ -28,6 +28,7 @@ from carelens.plans import (
     utilization,
 )
 from carelens.operators import readmission as readmission_ops
+from carelens.operators.monthly_patients import MonthlyPatients
 from carelens.session import table_location
 from carelens.streaming import jobs as streams
 from carelens.sources import loaders
@@ -561,3 +562,39 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str, schema: str = "ho
     t = _t(spark, data_dir)
     tables = {name: t.table(name) for name in ("encounters", "patients", "payers", "procedures")}
     return publishing.publish_catalog_tables(spark, table_location(spark, data_dir, f"catalog/{schema}"), tables, schema)
+
+
+def forecast_monthly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected admissions per class for the twelve months after the data ends."""
+    return modeling.forecast_monthly_admissions(_t(spark, data_dir).encounters)
+
+
+def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of discharged patients not yet readmitted, per class and day."""
+    t = _t(spark, data_dir)
+    return readmission.time_to_readmission(t.encounters, t.patients)
+
+
+def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue as it was known at the end of every month with changes."""
+    t = _t(spark, data_dir)
+    return history.revenue_as_known(t.encounters, t.encounter_changes)
+
+
+def similar_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of patient names that differ by at most two typing steps."""
+    return operations.similar_patient_names(_t(spark, data_dir).patients)
+
+
+def active_patients_12_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each month's patients, and estimate those of every twelve months."""
+    store = MonthlyPatients(spark, table_location(spark, data_dir, "monthly_patients"))
+    store.rebuild(_t(spark, data_dir).encounters)
+    return store.active()
+
+
+def stream_time_to_first_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each admission's wait for its first procedure, kept current from two streams."""
+    out, ckpt = _stream_paths(spark, data_dir, "time_to_first_procedure")
+    return streams.time_to_first_procedure_stream(
+        spark, _encounter_files(spark, data_dir), _table_files(spark, data_dir, "procedures"), out, ckpt)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import start_year
@@ -201,3 +202,57 @@ j AS (SELECT coalesce(b.id, c.id) AS id,
       FROM base b FULL JOIN cur c ON b.id = c.id)
 SELECT * FROM j WHERE outcome <> 'changed' OR len(changed_columns) > 0
 """
+
+
+def revenue_as_known(encounters: DataFrame, changes: DataFrame) -> DataFrame:
+    """Revenue per start year as it was known at the end of every month with changes.
+
+    The first row of a year shows the export alone, ``cost_change`` what the month's
+    changes did to it since.  Each version of an encounter adds its amounts in
+    the month that it becomes valid and takes them back in the month that it ends, so
+    a year's revenue is a running sum over months.  Only encounters in the feed have
+    such versions; all others are summed once.
+    """
+    month_end = lambda time: F.last_day(F.col(time).cast("date"))
+    # One value per calendar month, at most.
+    ends = sorted(r.as_of for r in changes.select(month_end("changed_at").alias("as_of")).distinct().collect())
+    first = ends[0].replace(day=1) - dt.timedelta(days=1) if ends else None
+
+    def moves(rows: DataFrame, as_of, sign: int) -> DataFrame:
+        amounts = [F.coalesce(F.sum(F.col(c) * sign), F.lit(0)).cast(_SUM).alias(name) for c, name in (("total_claim_cost", "cost"), ("payer_coverage", "coverage"))]
+        return rows.groupBy(as_of.alias("as_of"), start_year("start").alias("year")).agg(F.sum(F.lit(sign)).cast("bigint").alias("encounters"), *amounts)
+
+    export = encounters.select("id", "start", "total_claim_cost", "payer_coverage").distinct()
+    touched = encounters.join(changes.select("id"), "id", "left_semi")
+    versions = encounter_versions(touched, changes)
+    known = moves(export, F.lit(first).cast("date"), 1) \
+        .unionByName(moves(versions.filter("valid_from is not null"), month_end("valid_from"), 1)) \
+        .unionByName(moves(versions.filter("valid_to is not null"), month_end("valid_to"), -1)).filter("as_of is not null")
+    # A year without changes in a month is known as before.
+    still = known.select("year").distinct().select(
+        F.explode(F.array(*map(F.lit, [first, *ends])).cast("array<date>")).alias("as_of"), "year", F.lit(0).cast("bigint").alias("encounters"),
+        *[F.lit(0).cast(_SUM).alias(c) for c in ("cost", "coverage")])
+    amounts = ["encounters", "cost", "coverage"]
+    by_month = known.unionByName(still).groupBy("as_of", "year").agg(*[F.sum(c).alias(c) for c in amounts])
+    so_far = Window.partitionBy("year").orderBy("as_of")
+    running = by_month.select("as_of", "year", *[F.sum(c).over(so_far).alias(c) for c in amounts])
+    return running.withColumn("cost_change", F.col("cost") - F.lag("cost").over(so_far)).filter("encounters > 0").select(
+        "as_of", "year", "encounters", *[F.col(c).cast(_SUM).alias(c) for c in ("cost", "coverage", "cost_change")])
+
+
+REVENUE_AS_KNOWN_SQL = """
+WITH m AS (SELECT DISTINCT last_day(CAST(changed_at AS DATE)) AS as_of FROM encounter_changes),
+a AS (SELECT as_of FROM m UNION SELECT last_day(min(as_of) - INTERVAL 1 MONTH) FROM m HAVING count(*) > 0),
+base AS (SELECT DISTINCT ON (id) * FROM encounters),
+w AS (SELECT as_of, c.*, row_number() OVER (PARTITION BY as_of, id ORDER BY changed_at DESC, change_id DESC) AS rn
+      FROM a JOIN encounter_changes c ON c.changed_at < a.as_of + INTERVAL 1 DAY),
+known AS (SELECT as_of, start, total_claim_cost, payer_coverage FROM w WHERE rn = 1 AND op <> 'delete'
+          UNION ALL
+          SELECT as_of, start, total_claim_cost, payer_coverage FROM a CROSS JOIN base
+          WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.as_of = a.as_of AND w.id = base.id)),
+r AS (SELECT as_of, year(start) AS year, count(*) AS encounters, CAST(sum(total_claim_cost) AS DECIMAL(28, 2)) AS cost,
+             CAST(coalesce(sum(payer_coverage), 0) AS DECIMAL(28, 2)) AS coverage FROM known GROUP BY 1, 2),
+b AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS before FROM a)
+SELECT r.*, CASE WHEN b.before IS NOT NULL THEN r.cost - coalesce(o.cost, 0) END AS cost_change
+FROM r JOIN b ON b.as_of = r.as_of LEFT JOIN r o ON o.as_of = b.before AND o.year IS NOT DISTINCT FROM r.year
+"""

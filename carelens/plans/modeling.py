@@ -8,11 +8,14 @@ every fitted stage reads them again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, RFormula, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +117,52 @@ def patient_utilization_segments(encounters: DataFrame, patients: DataFrame, k:
         Window.orderBy("m", "cluster")) - 1).cast("int"))
     return assigned.join(ranked.select("cluster", "segment"), "cluster").select(
         "patient", "segment", *cols)
+
+
+def monthly_admissions(encounters: DataFrame, ahead: int = 0) -> tuple[DataFrame, dt.date, dt.date]:
+    """Admissions per class and month, the last month that is complete, and the last with data.
+
+    Every class has a row for every month since the first, months without
+    admissions included, and for ``ahead`` months after the last one.  An export often
+    ends in a few stray encounters, so months at its end with less than half of a usual
+    month's encounters don't count as complete.
+    """
+    month = F.trunc("start", "month")
+    per_month = encounters.groupBy(month.alias("month")).agg(F.count("*").alias("n"))
+    usual = per_month.select(F.median("n")).scalar()
+    first, complete, last = per_month.agg(
+        F.min("month"), F.max(F.when(F.col("n") * 2 >= usual, F.col("month"))), F.max("month")).first()
+    counts = encounters.filter(is_admission("description")).groupBy("encounterclass", month.alias("month")).agg(
+        F.count_distinct("id").alias("admissions"))
+    months = F.explode(F.sequence(F.lit(first), F.add_months(F.lit(last), ahead), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = counts.select("encounterclass").distinct().select(F.col("encounterclass").alias("class"), months)
+    same = F.col("class").eqNullSafe(F.col("encounterclass")) & (grid.month == counts.month)
+    return grid.join(counts, same, "left").select(
+        F.col("class").alias("encounterclass"), grid.month, F.coalesce("admissions", F.lit(0)).alias("admissions")), complete, last
+
+
+def forecast_monthly_admissions(encounters: DataFrame, months: int = 12, half_life_years: float = 3.0) -> DataFrame:
+    """Expected admissions per class in each of the months after the data ends.
+
+    A Poisson regression gives each class a level, a trend and a factor per calendar
+    month, for the admissions of a day; recent years weigh more.  ``low`` and
+    ``high`` enclose four of five months.  It is fitted on one row per class and
+    month, however many encounters there are.
+    """
+    schema = "encounterclass string, month date, expected double, low double, high double"
+    if encounters.filter(is_admission("description")).isEmpty():
+        return encounters.sparkSession.createDataFrame([], schema)
+    series, complete, last = monthly_admissions(encounters, months)
+    checkpoint_dir(encounters.sparkSession)
+    years = F.months_between("month", F.lit(complete)) / 12
+    rows = series.select(
+        "encounterclass", "month", F.col("admissions").cast("double"), years.alias("years"),
+        F.concat(F.lit("class "), F.coalesce("encounterclass", F.lit(""))).alias("class"), F.date_format("month", "MM").alias("season"),
+        F.log(F.day(F.last_day("month"))).alias("days"), F.pow(F.lit(0.5), -F.least(years, F.lit(0)) / half_life_years).alias("weight")).checkpoint()
+    terms = RFormula(formula="admissions ~ class + class:years + class:season").fit(rows)
+    model = GeneralizedLinearRegression(
+        family="poisson", link="log", offsetCol="days", weightCol="weight", regParam=1e-5, maxIter=50, predictionCol="expected")
+    fitted = model.fit(terms.transform(rows.filter(F.col("month") <= F.lit(complete))))
+    spread = 1.2816 * F.sqrt("expected")
+    return fitted.transform(terms.transform(rows.filter(F.col("month") > F.lit(last)))).select(
+        "encounterclass", "month", "expected", F.greatest(F.col("expected") - spread, F.lit(0.0)).alias("low"), (F.col("expected") + spread).alias("high"))

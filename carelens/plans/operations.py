@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import patient_age
 from carelens.operators.identity import connected_components
+from carelens.operators.similarity import similar_texts
 
 
 def stratified_encounter_sample(encounters: DataFrame, fraction: float = 0.01,
@@ -132,3 +133,23 @@ def patient_identity_clusters(spark: SparkSession, patients: DataFrame,
     labels = connected_components(spark, people.select("id"), memberships, max_rounds)
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+
+
+def similar_patient_names(patients: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of different patient names that a typing slip may have caused.
+
+    Only the ASCII letters of first and last name count, in any case.  Records
+    that lack either are passed over.
+    """
+    names = patients.select(_clean_part("first").alias("f"), _clean_part("last").alias("l")).filter("f != '' AND l != ''") \
+        .groupBy(F.concat_ws(" ", "f", "l").alias("text")).agg(F.count("*").alias("n"))
+    return similar_texts(names, max_edits).select(
+        F.col("a").alias("name_a"), F.col("b").alias("name_b"), "edits", F.col("n_a").alias("patients_a"), F.col("n_b").alias("patients_b"))
+
+
+SIMILAR_PATIENT_NAMES_SQL = """
+WITH p AS (SELECT lower(regexp_replace(first, '[^a-zA-Z]', '', 'g')) AS f, lower(regexp_replace(last, '[^a-zA-Z]', '', 'g')) AS l FROM patients),
+n AS (SELECT f || ' ' || l AS name, count(*) AS n FROM p WHERE f <> '' AND l <> '' GROUP BY 1)
+SELECT a.name AS name_a, b.name AS name_b, levenshtein(a.name, b.name) AS edits, a.n AS patients_a, b.n AS patients_b
+FROM n a JOIN n b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 2 AND levenshtein(a.name, b.name) <= 2
+"""

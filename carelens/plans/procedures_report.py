@@ -170,3 +170,11 @@ SELECT encounterclass, CAST(encounters AS BIGINT) AS encounters, CAST(billed AS
        {q.percent_money('listed', 'billed')} AS procedure_share_percent
 FROM g ORDER BY 3 DESC, 1
 """
+
+
+STREAM_TIME_TO_FIRST_PROCEDURE_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (id) id, start FROM encounters WHERE {q.is_admission()}),
+w AS (SELECT a.id, count(*) AS n, min(p.start) AS first FROM a JOIN (SELECT DISTINCT * FROM procedures) p ON p.encounter = a.id AND p.start >= a.start GROUP BY 1)
+SELECT a.id, a.start, coalesce(n, 0) AS procedures, first AS first_procedure, (epoch_us(first) - epoch_us(a.start)) // 60000000 AS wait_minutes
+FROM a LEFT JOIN w ON w.id = a.id
+"""

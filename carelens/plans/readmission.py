@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_admission, start_year
@@ -287,3 +287,41 @@ n AS (SELECT reasoncode, count(*) AS admissions,
       FROM e JOIN patients ON patients.id = e.patient GROUP BY 1)
 SELECT *, round(deaths * 100.0 / admissions, 2) AS mortality_rate FROM n
 """
+
+
+def time_to_readmission(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """Share of discharged patients not yet readmitted after each day (Kaplan-Meier).
+
+    Each stay is followed until its patient's death or the last start in the
+    table.  Until then a patient who hasn't come back counts as at risk, and after
+    that no longer, so open follow-ups neither raise nor lower the curve.  There is
+    one row per encounter class and day with a readmission.
+    """
+    last_day = encounters.select(F.max(F.to_date("start"))).scalar()
+    stays = readmissions_each_stay(encounters, carry=("encounterclass",))
+    deaths = patients.filter("deathdate is not null").groupBy(F.col("id").alias("patient")).agg(F.min("deathdate").alias("death"))
+    left = F.to_date("stop")
+    followed = stays.join(deaths, "patient", "left").withColumn("until", F.least("death", last_day)).filter(F.col("until") >= left)
+    back = F.coalesce(F.to_date("next_start") <= F.col("until"), F.lit(False))
+    days = followed.groupBy("encounterclass", F.datediff(F.when(back, F.to_date("next_start")).otherwise(F.col("until")), left).alias("day")).agg(
+        F.count("*").alias("n"), F.count_if(back).alias("readmitted"))
+    later = Window.partitionBy("encounterclass").orderBy(F.desc("day"))
+    until_now = Window.partitionBy("encounterclass").orderBy("day")
+    at_risk = days.withColumn("at_risk", F.sum("n").over(later)).filter("readmitted > 0")
+    return at_risk.select(
+        "encounterclass", F.col("day").cast("bigint").alias("day"), "at_risk", "readmitted",
+        F.product(1 - F.col("readmitted") / F.col("at_risk")).over(until_now).alias("not_readmitted"))
+
+
+TIME_TO_READMISSION_SQL = f"""
+WITH s AS ({READMISSIONS_EACH_STAY_SQL}),
+f AS (SELECT e.encounterclass, CAST(s.stop AS DATE) AS d0, CAST(s.next_start AS DATE) AS d1,
+             least(p.deathdate, (SELECT CAST(max(start) AS DATE) FROM encounters)) AS until
+      FROM s JOIN (SELECT DISTINCT ON (id) * FROM encounters) e ON e.id = s.id
+      LEFT JOIN (SELECT id, min(deathdate) AS deathdate FROM patients GROUP BY 1) p ON p.id = s.patient),
+g AS (SELECT encounterclass, coalesce(d1 <= until, false) AS back, CASE WHEN d1 <= until THEN d1 ELSE until END - d0 AS day FROM f WHERE until >= d0),
+r AS (SELECT encounterclass, day, count(*) AS readmitted FROM g WHERE back GROUP BY 1, 2),
+a AS (SELECT r.*, (SELECT count(*) FROM g WHERE g.encounterclass IS NOT DISTINCT FROM r.encounterclass AND g.day >= r.day) AS at_risk FROM r)
+SELECT encounterclass, day, at_risk, readmitted, product(1 - readmitted / at_risk) OVER (PARTITION BY encounterclass ORDER BY day) AS not_readmitted
+FROM a
+"""

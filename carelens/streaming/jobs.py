@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelens.functions.columns import as_instant, as_wall_clock, is_admission
+from carelens.functions.columns import as_instant, as_wall_clock, is_admission, micros_between
 from carelens.functions.numeric import money, ratio
 from carelens.operators.changes import EncounterStore
 from carelens.operators.readmission import READMISSION_DAYS, readmission_alerts
@@ -23,6 +23,8 @@ ALERTS_SCHEMA = ("id string, patient string, start timestamp_ntz, prior_id strin
 CLEAN_SCHEMA = StructType([*SCHEMAS["encounters"].fields]).add("month", "date").add("batch_id", "long")
 HOURLY_SCHEMA = ("hour_start timestamp_ntz, hour_end timestamp_ntz, arrivals bigint, "
                  "total_claim_cost decimal(28,2)")
+WAITS_SCHEMA = ("id string, start timestamp_ntz, procedures bigint, first_procedure timestamp_ntz, "
+                "wait_minutes bigint, batch_id bigint")
 
 
 @dataclass(frozen=True)
@@ -264,3 +266,38 @@ def emergency_arrivals_windowed(spark: SparkSession, source: StreamSource, path:
     if not available_now:
         return query
     return spark.read.schema(HOURLY_SCHEMA).parquet(path)
+
+
+def time_to_first_procedure_stream(spark: SparkSession, encounters: StreamSource, procedures: StreamSource,
+                                   path: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """Each admission's wait for its first procedure, from two separate streams.
+
+    A join of the streams would need a limit on lateness, and drop what comes
+    after it.  Instead both go into one aggregation by encounter: its state holds the
+    admission's start, if it has come, and the starts of the encounter's different
+    procedures so far.  So either may come first, however late, and a batch costs
+    what it brings.  For very many encounters, keep the state in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).
+
+    Each batch adds the rows of the admissions that it touched, and the latest row
+    of an admission counts.  A replayed batch replaces what it wrote before.
+    """
+    work = procedures.read(spark, "procedures")
+    done = F.struct("start", F.xxhash64(*work.columns).alias("row"))
+    admitted = encounters.read(spark, "encounters").filter(is_admission("description")).select(
+        "id", F.col("start").alias("admitted"), F.lit(None).cast("struct<start:timestamp_ntz,row:bigint>").alias("procedure"))
+    events = admitted.unionByName(work.select(
+        F.col("encounter").alias("id"), F.lit(None).cast("timestamp_ntz").alias("admitted"), done.alias("procedure")))
+    known = events.groupBy("id").agg(F.max("admitted").alias("start"), F.collect_set("procedure").alias("seen"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        counted = df.filter("start is not null").withColumn("seen", F.filter("seen", lambda p: p["start"] >= F.col("start")))
+        first = counted.select("id", "start", F.size("seen").cast("bigint").alias("procedures"), F.array_min("seen")["start"].alias("first_procedure"))
+        _batch_write(first.withColumn("wait_minutes", F.floor(micros_between("start", "first_procedure") / 60_000_000).cast("bigint")), path, batch_id)
+
+    query = _run(known.writeStream.outputMode("update").foreachBatch(batch)
+                 .option("checkpointLocation", checkpoint), available_now)
+    if not available_now:
+        return query
+    latest = F.max_by(F.struct("start", "procedures", "first_procedure", "wait_minutes"), "batch_id")
+    return _read_batches(spark, path, WAITS_SCHEMA).groupBy("id").agg(latest.alias("wait")).select("id", "wait.*")

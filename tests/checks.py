@@ -36,7 +36,7 @@ STATEFUL = {
     "load_encounters", "load_patients", "load_payers", "load_procedures", "encounter_mart",
     "merge_duplicate_patients", "publish_catalog_tables",
     "stream_load_encounters", "stream_daily_admissions", "stream_revenue_by_class",
-    "stream_readmission_alerts", "stream_encounter_changes",
+    "stream_readmission_alerts", "stream_encounter_changes", "stream_time_to_first_procedure",
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from carelens import jobs
 from carelens.functions.columns import stay_hours
 from carelens.operators.identity import connected_components
+from carelens.operators.similarity import similar_texts
 from carelens.plans.operations import patient_identity_clusters, stratified_encounter_sample
 from carelens.sources.schemas import PATIENTS
 from carelens.sources.tables import read_table
@@ -150,3 +152,22 @@ def test_stay_outliers_lie_above_a_high_rank_threshold(spark, sf001):
         assert sum(x <= t for x in xs) >= 0.98 * len(xs)
         flagged = sum(1 for r in outliers if r.encounterclass == cls)
         assert flagged == sum(x > t for x in xs)
+
+
+def test_similar_names_are_those_that_comparing_all_finds(spark):
+    rng = random.Random(8)
+    names = {"".join(rng.choices("abc ", k=rng.randint(1, 7))) for _ in range(300)} | {"", "a"}
+    texts = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "text string, n long")
+
+    def distance(a: str, b: str) -> int:
+        before = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            now = [i]
+            for j, y in enumerate(b, 1):
+                now.append(min(before[j] + 1, now[-1] + 1, before[j - 1] + (x != y)))
+            before = now
+        return before[-1]
+
+    for most in (1, 2, 3):
+        expected = sorted((a, b, distance(a, b)) for a in names for b in names if a < b and distance(a, b) <= most)
+        assert sorted((r.a, r.b, r.edits) for r in similar_texts(texts, most).collect()) == expected

@@ -13,6 +13,7 @@ from carelens.sources.loaders import clean_encounters
 from carelens.sources.tables import read_table
 from carelens.streaming import jobs as streams
 from tests.conftest import rows_of, same_rows
+from tests.test_against_sql import expected_rows
 
 
 def split_into_files(df, folder, parts):
@@ -140,3 +141,22 @@ def test_windowed_arrivals_drop_rows_after_the_hour_closed(spark, scratch):
     hours = {r.hour_start.hour: r.arrivals for r in out.collect()}
     assert hours[8] == 2
     assert hours[12] == 1
+
+
+def test_waits_for_procedures_whichever_stream_comes_first(spark, sf0001, scratch):
+    tables = {}
+    for name in ("encounters", "procedures"):
+        raw = read_table(spark, sf0001, name)
+        tables[name] = split_into_files(raw, f"{scratch}/{name}", 3), f"{scratch}/inbox-{name}"
+        os.makedirs(tables[name][1])
+    sources = [streams.StreamSource(inbox, files_per_batch=2) for _, inbox in tables.values()]
+
+    def run():
+        return streams.time_to_first_procedure_stream(spark, *sources, f"{scratch}/waits", f"{scratch}/waits-ckpt")
+
+    # Procedures of admissions that come later, then the other way round; some rows come twice.
+    for name, first, last in [("procedures", 0, 2), ("encounters", 0, 2), ("procedures", 1, 3), ("encounters", 1, 3)]:
+        land(*tables[name], first, last)
+        got = run()
+    assert same_rows(rows_of(got), expected_rows(sf0001, "stream_time_to_first_procedure"))
+    assert same_rows(rows_of(run()), rows_of(got))
