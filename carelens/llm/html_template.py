@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from carelens.llm.storage import stored
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.S)
+#: What can follow the last > of a page.
+TAIL = re.compile(r"<!--.*|[^<]+|<", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,6 +49,16 @@ NEVER = set("head script style textarea title noscript iframe template nav foote
 ASIDE = set("ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
             "header footer cookie cookies consent notice newsletter subscribe subscription popup modal overlay comment comments respond "
             "disqus share sharing social related recommended login signup search toolbar widget complementary contentinfo".split())
+#: Those of them that also name what an article is about.  They only tell if the words beside them do
+#: too, or belong to a layout: related-posts is no part of an article, but related-work may be.
+ORDINARY = set("ad ads banner comment comments complementary consent header menu navigation notice promo recommended related respond "
+               "search share sharing social subscribe subscription sponsor sponsored toolbar".split())
+LAYOUT = set("area article articles bar block body bottom box btn button buttons card col column container content desktop entry form group "
+             "head icons inner item items left link links list main mobile outer page panel post posts region right row section site slot "
+             "stories story text thread title top unit widget widgets wrap wrapper".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested more deeply count as part of the one around them.
+DEEPEST = 200
 #: On hosts of fewer pages than the first, texts that most pages share may be a copied article.  They are if
 #: a page has less text of its own than the shared ones, and fewer characters than the second.
 FEW_PAGES, OWN_TEXT = 10, 200
@@ -58,6 +70,15 @@ def name_words(values: list[str]) -> set[str]:
     return {w.lower() for value in values for w in re.findall(r"[^\W\d_]+", value)}
 
 
+def telling_words(values: list[str]) -> set[str]:
+    """The words of classes, ids and roles that tell what isn't part of an article."""
+    told: set[str] = set()
+    for name in " ".join(value.strip("\"'") for value in values).split():
+        words = name_words([name])
+        told |= (ASIDE if words <= ASIDE | LAYOUT else ASIDE - ORDINARY) & words
+    return told
+
+
 def page_blocks(page: str, known: frozenset[str] | None = None) -> tuple[list[str], list[tuple[str, str]]]:
     """All elements of a page as paths, and its text blocks, each with the path
     around it.  A path names every element with the words of its class, id and
@@ -67,6 +88,7 @@ def page_blocks(page: str, known: frozenset[str] | None = None) -> tuple[list[st
     paths: list[str] = []
     blocks: list[tuple[str, str]] = []
     parts: list[str] = []
+    opened: Counter[str] = Counter()
     around = ""
 
     def end_block() -> None:
@@ -77,19 +99,22 @@ def page_blocks(page: str, known: frozenset[str] | None = None) -> tuple[list[st
             parts.clear()
 
     def close(names: set[str], within: set[str] = frozenset()) -> None:
+        if not any(opened[name] for name in names):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] in names:
+                opened.subtract(tag for tag, _ in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth][0] in within:
                 return
 
-    at = 0
-    while found := TOKEN.match(page, at):
+    at, last = 0, page.rfind(">")
+    while found := (TOKEN if at <= last else TAIL).match(page, at):
         at = found.end()
-        name = found[2]
+        name = found[2] if found.re is TOKEN else None
         if name is None:
-            if page[found.start()] != "<" or found[0] == "<":
+            if found[0][0] != "<" or found[0] == "<":
                 if not parts:
                     around = next(path for tag, path in reversed(stack) if tag not in INLINE)
                 parts.append(found[0])
@@ -107,15 +132,17 @@ def page_blocks(page: str, known: frozenset[str] | None = None) -> tuple[list[st
             close(ENDS[name], {"ul", "ol", "dl", "table", "select"})
         elif name not in INLINE:
             close({"p"}, {"table", "button", "object"})
-        words = sorted(w for w in name_words(NAMES.findall(found[3])) if known is None or w in known or w in ASIDE)
-        path = f"{stack[-1][1]}/{'.'.join([name, *words])}"
-        if name not in INLINE:
+        names = NAMES.findall(found[3])
+        words = sorted(telling_words(names) | {w for w in name_words(names) - ASIDE if known is None or w in known})
+        path = f"{stack[-1][1]}/{'.'.join([name, *words])}" if len(stack) <= DEEPEST else stack[-1][1]
+        if name not in INLINE and len(stack) <= DEEPEST:
             paths.append(path)
         if name in RAW:
             ended = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = ended.end() if ended else len(page)
         elif name not in VOID and not found[3].endswith("/"):
             stack.append((name, path))
+            opened[name] += 1
     end_block()
     return paths, blocks
 
@@ -131,7 +158,7 @@ def aside_at(path: str, wrappers: set[str] = frozenset(), slot: str = "") -> str
             inside = True
         if name in NEVER and name != "form":
             return at
-        told = ASIDE.intersection(words) - ({"header"} if inside else set())
+        told = set() if name in HEADINGS else ASIDE.intersection(words) - ({"header"} if inside else set())
         if (name == "form" or name == "header" and not inside or name not in ("html", "body") and told) and at not in wrappers:
             return at
     return None
@@ -317,7 +344,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         .join(words, F.col("host") == F.col("site")).select("host", "page", "html", "words")
         .mapInArrow(tokens, "host string, page long, path string, fixed long, times long, size long")
         .groupBy("host", "path", "fixed").agg(
-            F.sum(F.col("page") * F.col("times")).alias("vector"), F.sum("times").alias("times"), F.count("*").alias("pages"), F.sum("size").alias("size"))
+            F.sum((F.col("page") * F.col("times")).cast("decimal(20,0)")).alias("vector"), F.sum("times").alias("times"), F.count("*").alias("pages"), F.sum("size").alias("size"))
         .filter("pages > 1"), "page-tokens")
     # The page itself has the empty path.
     whole = vectors.filter("path = ''").select("host", F.col("pages").alias("all_pages"))

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -89,3 +90,21 @@ ASIDES = "<div class='sidebar'><p>Side</p></div><div id='comments'><p>Nice</p><p
 ])
 def test_names_of_elements_around_the_article_dont_remove_it(spark, page):
     assert set(texts_of(spark, [page])) == set(texts_of(spark, [page] * 4)) == {"Title\n\nThe story as it was told in the town that evening."}
+
+
+@pytest.mark.parametrize("part", [
+    '<h2 id="social-history">Social history</h2>', '<p class="related-work">Work two.</p>', '<section id="comments-on-method"><p>A remark.</p></section>',
+    '<h3 class="menu">Menu of the day</h3>', '<div id="search-for-gold"><p>They searched.</p></div>', '<section id="notice-of-1850">A notice.</section>',
+])
+@pytest.mark.parametrize("pages", [1, 4, 15])
+def test_parts_of_an_article_named_by_their_subject_stay(spark, part, pages):
+    page = "<body><nav>Menu</nav><article><h1>Title {n}</h1><p>Story {n} of the town.</p>{part}<div class='related-posts'>More</div><div class='cookie-notice'>Yes</div></article></body>"
+    text = re.sub("<[^>]*>", "", part)
+    assert texts_of(spark, [page.format(n=n, part=part) for n in range(pages)]) == [f"Title {n}\n\nStory {n} of the town.\n\n{text}" for n in range(pages)]
+
+
+@pytest.mark.parametrize("page", ["<div>" * 20_000 + "deep" + "</div>" * 20_000, "<div>" * 20_000 + "deep", "deep" + "<a " * 100_000, "<p>deep" + "<b>" * 20_000])
+def test_broken_pages_take_little_time(page):
+    began = time.process_time()
+    assert html_template.article(page, None).startswith("deep")
+    assert time.process_time() - began < 5
