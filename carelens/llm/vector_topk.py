@@ -85,10 +85,11 @@ def top_k(table: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
 
     A query is never its own result.  Ties go to the smaller id.  Vectors are
     compared with those of their own length only; a query with fewer than k
-    candidates gets all of them.  Scores must fit in 64 bits.
+    candidates gets all of them.  Of queries with the same id one counts.  Scores
+    must fit in 64 bits.
     """
     candidates = integer_vectors(table, id_column, vector, scale)
-    asked = integer_vectors(queries, id_column, vector, scale)
+    asked = integer_vectors(queries, id_column, vector, scale).dropDuplicates(["id"])
     blocks, groups = max(1, -(-candidates.count() // BLOCK)), max(1, -(-asked.count() // GROUP))
 
     def deal(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:

@@ -34,3 +34,11 @@ def test_ties_small_blocks_and_odd_vectors(spark, monkeypatch):
     found = vector_topk.top_k(table, table.filter(F.col("id") % 5 == 0), "id", "v")
     assert sorted(map(tuple, found.collect())) == brute(rows, lambda i: i % 5 == 0)
     assert vector_topk.top_k(table.limit(0), table.limit(0), "id", "v").count() == 0
+
+
+def test_repeated_queries_give_k_different_results(spark):
+    rows = [(i, [float(i * 7 % 11), float(i % 3)]) for i in range(40)]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    asked = table.filter(F.col("id") % 5 == 0)
+    found = vector_topk.top_k(table, asked.union(asked), "id", "v").collect()
+    assert sorted(map(tuple, found)) == brute(rows, lambda i: i % 5 == 0)
