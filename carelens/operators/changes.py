@@ -157,11 +157,15 @@ class EncounterStore:
         paths = [f"{top}/{n}" for n in child_folders(self.spark, top) if self._complete(f"{top}/{n}")]
         return self.spark.read.schema(SCHEMAS["encounter_changes"]).parquet(*paths) if paths else None
 
-    def stored(self) -> DataFrame:
-        """The latest version of every id, deleted ones included."""
-        base = self.spark.read.parquet(f"{self._current()}/base")
+    def stored(self, ids: DataFrame | None = None) -> DataFrame:
+        """The latest version of every id, deleted ones included.
+
+        With ``ids`` (a column ``id``), only of these; all other rows are dropped
+        as they are read, before anything is shuffled."""
+        own = (lambda rows: rows) if ids is None else lambda rows: rows.join(ids.select("id"), "id", "left_semi")
+        base = own(self.spark.read.parquet(f"{self._current()}/base"))
         changes = self._changes()
-        return base if changes is None else resolve(base, latest_changes(changes))
+        return base if changes is None else resolve(base, latest_changes(own(changes)))
 
     def current(self) -> DataFrame:
         """The live encounters."""
@@ -172,7 +176,7 @@ class EncounterStore:
         winners, merged = latest_changes(changes), self._changes()
         if merged is None:
             return winners
-        known = latest_changes(merged).select("id", F.struct("changed_at", "change_id").alias("version")).alias("k")
+        known = latest_changes(merged.join(changes.select("id"), "id", "left_semi")).select("id", F.struct("changed_at", "change_id").alias("version")).alias("k")
         return winners.alias("w").join(
             known, (F.col("w.id") == F.col("k.id")) & (F.col("k.version") >= F.struct("w.changed_at", "w.change_id")), "left_anti")
 
@@ -186,3 +190,9 @@ class EncounterStore:
 
         Call it now and then, when many changes make reading slow."""
         self._write_generation(self.stored())
+
+    def fold_if_due(self, batches: int) -> None:
+        """Fold once so many batches were merged since the base was written."""
+        changes = f"{self._current()}/changes"
+        if len(child_folders(self.spark, changes)) >= batches:
+            self.fold()

@@ -140,7 +140,7 @@ class RevenueRollup:
         """Apply one batch; changes applied before have no effect."""
         name = uuid.uuid4().hex
         fresh = self.store.fresh(changes)
-        versioned = self.store.stored().join(fresh.select("id"), "id", "left_semi")
+        versioned = self.store.stored(fresh)
         before = versioned.filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
         after = resolve(versioned, fresh).filter(~F.col("_deleted")).select(*ENCOUNTER_COLUMNS)
         self._sum(_rollup(before, -1).unionByName(_rollup(after))).write.parquet(f"{self.path}/effects/{name}")

@@ -221,12 +221,14 @@ def readmission_alerts_stream(spark: SparkSession, source: StreamSource, path: s
 
 def encounter_changes_stream(spark: SparkSession, source: StreamSource, store_path: str,
                              encounters: DataFrame, checkpoint: str,
-                             available_now: bool = True) -> DataFrame:
+                             available_now: bool = True, fold_after: int = 100) -> DataFrame:
     """Keep the stored encounters current from the change feed as a stream.
 
     The store keeps each id's applied (changed_at, change_id), so a change
     arriving after a later one of the same id loses and a redelivered
-    change has no effect; a replayed batch is therefore harmless.
+    change has no effect; a replayed batch is therefore harmless.  After every
+    ``fold_after`` batches the changes are folded into a new base table, so that
+    later ones don't read them all again.
     """
     store = EncounterStore(spark, store_path)
     if not store.exists():
@@ -235,6 +237,7 @@ def encounter_changes_stream(spark: SparkSession, source: StreamSource, store_pa
 
     def batch(df: DataFrame, batch_id: int) -> None:
         store.merge(df)
+        store.fold_if_due(fold_after)
 
     query = _run(stream.writeStream.foreachBatch(batch)
                  .option("checkpointLocation", checkpoint), available_now)

@@ -135,3 +135,32 @@ def test_merges_add_files_and_keep_old_ones(spark, sf001, scratch):
     store.fold()
     store.merge(changes)
     assert same_rows(rows_of(store.current()), rows_of(apply_changes(encounters, changes)))
+
+
+def test_a_small_batch_leaves_other_rows_out_of_every_shuffle(spark, sf001, scratch):
+    encounters, changes = read_table(spark, sf001, "encounters"), read_table(spark, sf001, "encounter_changes")
+    store = EncounterStore(spark, f"{scratch}/store")
+    store.initialise(encounters)
+    store.merge(changes.filter("change_id % 2 = 0"))
+    few = changes.filter("change_id % 97 = 1").select("id")
+    rows = store.stored(few)
+    wanted = {r.id for r in few.collect()}
+    assert same_rows(rows_of(rows), [r for r in rows_of(store.stored()) if r[0] in wanted])
+    lines = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    for place in ("/base", "/changes"):
+        scan = next(i for i, line in enumerate(lines) if "FileScan" in line and f"store/generation-000000{place}" in line)
+        above = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "LeftSemi" in line)
+        assert "LeftSemi" in above
+
+
+def test_folding_when_due_changes_no_row(spark, sf001, scratch):
+    encounters, changes = read_table(spark, sf001, "encounters"), read_table(spark, sf001, "encounter_changes")
+    store = EncounterStore(spark, f"{scratch}/store")
+    store.initialise(encounters)
+    bases = set()
+    for part in batches(changes) * 2:
+        store.merge(part)
+        store.fold_if_due(2)
+        bases.add(store._current())
+    assert len(bases) == 4  # the first one, and one after every second of six merges
+    assert same_rows(rows_of(store.current()), rows_of(apply_changes(encounters, changes)))
