@@ -126,6 +126,11 @@ def met_times(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
+def as_counts(stored: np.ndarray, n: int) -> np.ndarray:
+    """The bytes of n counts, of 8 bytes each where a shard has any that need them, else of 4."""
+    return stored.view("<u8" if len(stored) == 8 * n else "<u4")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Where a model's arrays lie, and its few global numbers."""
@@ -206,7 +211,8 @@ class ModelReader:
             if not len(own):
                 continue
             total, left_over = self.array("context-totals", s, "<u8")[at], self.array("context-left-over", s, "<f8")[at]
-            pairs, counts = self.array("pairs", s, "<u8"), self.array("pair-counts", s, "<u4")
+            pairs = self.array("pairs", s, "<u8")
+            counts = as_counts(self.array("pair-counts", s, "u1"), len(pairs))
             key = pair_keys(context[own], np.maximum(word[own], 0))
             where = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
             count = np.where((pairs[where] == key) & (word[own] >= 0), counts[where], 0).astype(float)
@@ -223,6 +229,8 @@ def reader(model: LanguageModel) -> ModelReader:
     if model.folder not in _readers:
         _readers.clear()
         _readers[model.folder] = ModelReader(model)
+    # Workers that opened the files during training don't know the model's last numbers yet.
+    _readers[model.folder].model = model
     return _readers[model.folder]
 
 
@@ -263,6 +271,8 @@ def train(docs: DataFrame, folder: str | None = None) -> LanguageModel:
     model = LanguageModel(folder, bits, starts, sum(r.tokens for r in found), 0, discounts(np.zeros(4)), discounts(np.zeros(4)), 1.0)
     if not found:
         return model
+    if model.words >> int(WORD_BITS):
+        raise OverflowError(f"{model.words} different words, but pairs of words have room for {1 << int(WORD_BITS)}")
 
     def count_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         codes, _, words = texts_to_words(batch.column(0).to_pylist())
@@ -273,7 +283,7 @@ def train(docs: DataFrame, folder: str | None = None) -> LanguageModel:
     def keep_pairs(table: pa.Table) -> pa.Table:
         shard, keys, counts = gathered(table)
         write_file(f"{folder}/pairs-{shard:05d}", [keys.tobytes()])
-        write_file(f"{folder}/pair-counts-{shard:05d}", [np.minimum(counts, 2**32 - 1).astype("<u4").tobytes()])
+        write_file(f"{folder}/pair-counts-{shard:05d}", [counts.astype("<u8" if counts.max() >> WORD_BITS else "<u4").tobytes()])
         return pa.table({"shard": [shard], "pairs": [len(keys)], "met": [met_times(counts)]})
 
     kept = tally(texts, count_pairs, lambda key: (key >> WORD_BITS).astype("i8") % (1 << bits)).groupBy("shard").applyInArrow(
@@ -286,7 +296,7 @@ def train(docs: DataFrame, folder: str | None = None) -> LanguageModel:
         words = []
         for shard in batch.column(0).to_pylist():
             keys = map_array(f"{folder}/pairs-{shard:05d}", "<u8")
-            counts = map_array(f"{folder}/pair-counts-{shard:05d}", "<u4")
+            counts = as_counts(map_array(f"{folder}/pair-counts-{shard:05d}", "u1"), len(keys))
             context = keys >> WORD_BITS
             first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
             total = np.add.reduceat(counts.astype("<u8"), first)
