@@ -11,6 +11,10 @@ share of all records is pre-aggregated before the shuffle and split by
 adaptive skew handling in the join.  The label table is checkpointed to the
 cluster's checkpoint folder every round so the plan does not grow with the
 number of rounds.
+
+All joined tables grow with the number of records, and Spark underestimates
+the checkpointed ones, so the joins are told to merge: a broadcast would
+gather such a table in the driver.
 """
 
 from __future__ import annotations
@@ -36,14 +40,14 @@ def connected_components(spark: SparkSession, vertices: DataFrame, memberships:
     rounds = 0
     while True:
         rounds += 1
-        block_label = edges.join(labels, "id").groupBy("block").agg(
+        block_label = edges.join(labels.hint("merge"), "id").groupBy("block").agg(
             F.min("cluster_id").alias("block_label"))
-        offered = edges.join(block_label, "block").groupBy("id").agg(
+        offered = edges.join(block_label.hint("merge"), "block").groupBy("id").agg(
             F.min("block_label").alias("offered"))
-        nearest = labels.join(offered, "id", "left").select(
+        nearest = labels.join(offered.hint("merge"), "id", "left").select(
             "id", "cluster_id", F.least("cluster_id", "offered").alias("nearest"))
         ahead = labels.select(F.col("id").alias("nearest"), F.col("cluster_id").alias("ahead"))
-        updated = nearest.join(ahead, "nearest", "left").select(
+        updated = nearest.join(ahead.hint("merge"), "nearest", "left").select(
             "id",
             F.least("nearest", "ahead").alias("cluster_id"),
             (F.least("nearest", "ahead") < F.col("cluster_id")).alias("_moved"),

@@ -132,7 +132,7 @@ def patient_identity_clusters(spark: SparkSession, patients: DataFrame,
     memberships = by_name.unionByName(by_zip)
     labels = connected_components(spark, people.select("id"), memberships, max_rounds)
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+    return labels.join(sizes.hint("merge"), "cluster_id").select("id", "cluster_id", "cluster_size")
 
 
 def similar_patient_names(patients: DataFrame, max_edits: int = 2) -> DataFrame:

@@ -91,3 +91,13 @@ def test_the_change_audit_drops_unchanged_encounters_before_the_shuffle(spark, s
     text = plan_text(jobs.encounter_change_audit(spark, sf0001))
     above = text[:text.index("encounters.parquet")]
     assert above.rindex("LeftSemi") > above.rindex("Aggregate(keys=")
+
+
+@pytest.mark.parametrize("name", ["patient_identity_clusters"])
+def test_tables_that_grow_with_the_patients_are_not_broadcast(spark, sf0001, monkeypatch, name):
+    """Neither in the result nor in what is checkpointed on the way to it."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: plans.append(plan_text(self)) or checkpoint(self))
+    plans.append(plan_text(getattr(jobs, name)(spark, sf0001)))
+    assert "Join" in plans[-1] and "Broadcast" not in "".join(plans)
