@@ -30,8 +30,9 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
 
     ``texts`` has text (every one once) and n.  Returned are a, b, edits, n_a and n_b.
     """
-    filed = texts.select("text", "n", F.explode(F.transform(shortened(F.col("text"), max_edits), lambda s: F.xxhash64(s))).alias("hash"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = texts.repartition(tasks, "text").select("text", "n", F.explode(F.transform(shortened(F.col("text"), max_edits), lambda s: F.xxhash64(s))).alias("hash"))
     a, b = (filed.select("hash", F.col("text").alias(side), F.col("n").alias(f"n_{side}")) for side in "ab")
     edits = F.levenshtein("a", "b", max_edits)  # -1 beyond the limit
-    return a.join(b, "hash").filter(F.col("a") < F.col("b")).withColumn("edits", edits.cast("bigint")).filter("edits >= 0") \
+    return a.join(b.hint("merge"), "hash").filter(F.col("a") < F.col("b")).withColumn("edits", edits.cast("bigint")).filter("edits >= 0") \
         .select("a", "b", "edits", "n_a", "n_b").distinct()
