@@ -17,7 +17,7 @@ def master_patients(patients: DataFrame, masters: DataFrame) -> DataFrame:
     """
     columns = patients.columns
     filled = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
-    best = patients.join(masters, "id").groupBy("master_id").agg(
+    best = patients.join(masters.hint("merge"), "id").groupBy("master_id").agg(
         F.max_by(F.struct(*columns), F.struct(filled, F.col("id"))).alias("best"), F.min("deathdate").alias("death"))
     fields = {"id": F.col("master_id"), "deathdate": F.coalesce("best.deathdate", "death")}
     return best.select(*[fields.get(c, F.col(f"best.{c}")).alias(c) for c in columns])
@@ -36,6 +36,9 @@ def moved_encounters(encounters: DataFrame, masters: DataFrame) -> DataFrame:
 def merge_duplicate_patients(spark: SparkSession, root: str, patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Write ``patient_masters`` (id to master_id), ``patients`` and ``encounters`` below
     ``root`` in place of those of the run before, and sum up each master patient.
+
+    Patients, masters and their visits all grow with the hospital, so their joins are
+    told to merge; a broadcast would gather them in the driver.
     """
     def write(table: DataFrame, name: str) -> DataFrame:
         table.write.mode("overwrite").parquet(f"{root}/{name}")
@@ -46,11 +49,11 @@ def merge_duplicate_patients(spark: SparkSession, root: str, patients: DataFrame
     write(master_patients(patients, masters), "patients")
     moved = write(moved_encounters(encounters, masters), "encounters")
 
-    people = patients.join(masters, "id").groupBy("master_id").agg(
+    people = patients.join(masters.hint("merge"), "id").groupBy("master_id").agg(
         F.count("*").alias("records"), F.max("birthdate").alias("birthdate"), F.max(F.col("deathdate").isNotNull()).alias("deceased"))
     visits = moved.select("id", "patient", "start", "total_claim_cost").distinct().groupBy(F.col("patient").alias("master_id")).agg(
         F.count("*").alias("encounters"), F.min("start").alias("first_start"), F.max("start").alias("last_start"), F.sum("total_claim_cost").alias("cost"))
-    return people.join(visits, "master_id", "left").select(
+    return people.join(visits.hint("merge"), "master_id", "left").select(
         "master_id", "records", "birthdate", "deceased", F.coalesce("encounters", F.lit(0)).cast("bigint").alias("encounters"),
         "first_start", "last_start", F.coalesce("cost", F.lit(0)).cast("decimal(28,2)").alias("total_cost"))
 

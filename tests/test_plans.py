@@ -93,7 +93,7 @@ def test_the_change_audit_drops_unchanged_encounters_before_the_shuffle(spark, s
     assert above.rindex("LeftSemi") > above.rindex("Aggregate(keys=")
 
 
-@pytest.mark.parametrize("name", ["patient_identity_clusters", "similar_patient_names"])
+@pytest.mark.parametrize("name", ["merge_duplicate_patients", "patient_identity_clusters", "similar_patient_names"])
 def test_tables_that_grow_with_the_patients_are_not_broadcast(spark, sf0001, monkeypatch, name):
     """Neither in the result nor in what is checkpointed on the way to it."""
     frame, plans = type(spark.range(0)), []
