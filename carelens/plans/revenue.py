@@ -228,20 +228,36 @@ def revenue_cube(encounters: DataFrame, payers: DataFrame) -> DataFrame:
     a dimension that doesn't is NULL, and so is a NULL value of one that does.
     Subtotals of patients can't be added up from finer rows, because a patient
     may be in several of them.  So encounters are first summed per patient and
-    combination, which reads them once; these far fewer rows are then summed for
-    each subset of the dimensions, still per patient, and only then counted.
+    combination, which reads them once.  Of a patient's few rows, one is then marked
+    for each subset and each combination of its values; in any sum of rows, the marks of
+    its subset count every patient once.  The rows can thus be summed over all patients
+    before they are summed for each subset.
     """
     per_patient = encounters.groupBy(start_year("start").alias("year"), "encounterclass", "payer", "patient").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_claim_cost").alias("c"), F.sum("payer_coverage").alias("v"))
-    named = per_patient.join(payers.select(F.col("id").alias("payer"), F.col("name").alias("payer_name")), "payer", "left")
+    # Dealt out by number, as Spark would otherwise join parts until each takes much memory to sort.
+    marked = per_patient.join(payers.select(F.col("id").alias("payer"), F.col("name").alias("payer_name")), "payer", "left") \
+        .repartition(int(encounters.sparkSession.conf.get("spark.sql.shuffle.partitions")), "patient")
     subsets = [[d for i, d in enumerate(CUBE) if mask >> i & 1] for mask in range(8)]
+    marks = {}
+    for turn in range(3):  # three sort orders have every subset at their start
+        order = [*CUBE[turn:], *CUBE[:turn]]
+        before = Window.partitionBy("patient").orderBy(*order)
+        for size in range(4):
+            subset = tuple(d for d in CUBE if d in order[:size])
+            if subset not in marks:
+                values = F.struct(F.lit(0), *order[:size])
+                marks[subset] = f"first_{len(marks)}"
+                marked = marked.withColumn(marks[subset], (F.col("patient").isNotNull() & ~F.lag(values).over(before).eqNullSafe(values)).cast("int"))
+    sums = marked.groupBy(*CUBE).agg(*[F.sum(x).alias(x) for x in ("n", "c", "v", *marks.values())])
     split = [F.grouping(d) == 0 for d in CUBE]
-    patients = named.groupingSets([[*s, "patient"] for s in subsets], *CUBE, "patient").agg(
+    groups = sums.groupingSets(subsets, *CUBE).agg(
         *[s.alias(name) for s, name in zip(split, ["by_year", "by_class", "by_payer"], strict=True)],
-        F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum("v").alias("v"))
-    groups = patients.groupBy("by_year", "by_class", "by_payer", *CUBE).agg(
-        F.sum("n").alias("num_encounter"), F.count("patient").alias("patients"), F.sum("c").alias("_cost"), F.sum("v").alias("_coverage"))
-    return groups.select("by_year", "by_class", "by_payer", *CUBE, "num_encounter", "patients", *revenue_columns("_cost", "_coverage"))
+        F.sum("n").alias("num_encounter"), F.sum("c").alias("_cost"), F.sum("v").alias("_coverage"),
+        *[F.sum(x).alias(x) for x in marks.values()])
+    patients = F.coalesce(*[F.when(F.array(*[F.col(f"by_{k}") for k in ("year", "class", "payer")]) == F.array(*[F.lit(d in subset) for d in CUBE]), F.col(x))
+                            for subset, x in marks.items()])
+    return groups.select("by_year", "by_class", "by_payer", *CUBE, "num_encounter", patients.alias("patients"), *revenue_columns("_cost", "_coverage"))
 
 
 REVENUE_CUBE_SQL = f"""

@@ -86,6 +86,12 @@ def test_the_cube_reads_encounters_once_and_sums_per_patient_first(spark, sf0001
     assert "partial_sum" in text[text.index("Expand"):]
 
 
+def test_the_cube_copies_no_patients_for_its_subsets(spark, sf0001):
+    """Rows are multiplied for the subsets only when they are summed over all patients."""
+    text = plan_text(jobs.revenue_cube(spark, sf0001))
+    assert "patient#" not in text[text.index("Expand"):].splitlines()[0]
+
+
 def test_the_change_audit_drops_unchanged_encounters_before_the_shuffle(spark, sf0001):
     """Between the scan of encounters and the removal of copies lies the join with the feed's ids."""
     text = plan_text(jobs.encounter_change_audit(spark, sf0001))
