@@ -64,17 +64,14 @@ def clean_payers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def clean_procedures(raw: DataFrame, encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) procedures: identical copies collapse, orphans quarantine.
 
-    The known encounter ids are projected and de-duplicated before a left
-    join, so the check costs one shuffle of procedure rows and one of ids.
+    Procedures are shuffled once for each of the two tables: copies name the same
+    encounter, so they already lie together after the join and collapse there.  The
+    join holds a part of the encounter ids in memory, not of the wider procedures.
     """
-    raw = check_schema(raw, "procedures").distinct()
-    known = encounters.select(F.col("id").alias("encounter")).distinct() \
-        .withColumn("_known", F.lit(True))
-    flagged = raw.join(known, "encounter", "left")
-    reason = F.when(F.col("_known").isNull(), F.lit("unknown encounter"))
-    columns = [f.name for f in SCHEMAS["procedures"].fields]
-    clean, bad = _split(flagged, reason)
-    return clean.select(*columns), bad.select(*columns, "reason")
+    raw = check_schema(raw, "procedures")
+    known = encounters.select(F.col("id").alias("encounter")).hint("shuffle_hash")
+    clean, bad = (raw.join(known, "encounter", kind).distinct() for kind in ("left_semi", "left_anti"))
+    return clean, bad.withColumn("reason", F.lit("unknown encounter"))
 
 
 def load(spark: SparkSession, clean: DataFrame, bad: DataFrame, out_path: str,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from carelens import jobs
+from carelens.sources.loaders import clean_procedures
+from carelens.sources.tables import HospitalTables
 from tests.checks import STATEFUL, statements
 
 PURE = sorted(n for n in statements() if n not in STATEFUL and hasattr(jobs, n)) + [
@@ -92,6 +94,19 @@ def test_the_cube_copies_no_patients_for_its_subsets(spark, sf0001):
     assert "patient#" not in text[text.index("Expand"):].splitlines()[0]
 
 
+def test_procedures_are_shuffled_once_for_each_table(spark, sf0001):
+    """The other shuffle is that of the encounter ids, which are too many to broadcast."""
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    t = HospitalTables(spark, sf0001)
+    spark.conf.set(broadcast, "-1")
+    try:
+        plans = [plan_text(table) for table in clean_procedures(t.procedures, t.encounters)]
+    finally:
+        spark.conf.set(broadcast, before)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2]
+
+
 def test_the_change_audit_drops_unchanged_encounters_before_the_shuffle(spark, sf0001):
     """Between the scan of encounters and the removal of copies lies the join with the feed's ids."""
     text = plan_text(jobs.encounter_change_audit(spark, sf0001))
